@@ -1,0 +1,65 @@
+"""Heavy hitters in one pass: mergeable frequent-item summaries per task.
+
+Each task keeps at most ``k`` counters per field (Misra-Gries, updated a pandas batch at a time),
+so what crosses the shuffle is bounded by ``k`` rows per field and task, however many distinct
+values the field has. Summaries merge by addition; an estimate never exceeds the true count and
+falls short by at most ``n / (k + 1)`` for a field of ``n`` rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "field string, value string, n bigint, is_total boolean"
+
+
+def _prune(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {v: c - cut for v, c in counts.items() if c > cut}
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict[str, dict] = {}
+        totals: dict[str, int] = {}
+        for pdf in batches:
+            for field, grp in pdf.groupby("field", sort=False):
+                totals[field] = totals.get(field, 0) + len(grp)
+                cur = counters.setdefault(field, {})
+                for v, c in grp["value"].value_counts(dropna=False).items():
+                    cur[v] = cur.get(v, 0) + int(c)
+                if len(cur) > 2 * k:
+                    counters[field] = _prune(cur, k)
+        rows = []
+        for field, cur in counters.items():
+            for v, c in _prune(cur, k).items():
+                rows.append((field, v, c, False))
+            rows.append((field, None, totals[field], True))
+        yield pd.DataFrame(rows, columns=["field", "value", "n", "is_total"])
+
+    return run
+
+
+def heavy_hitters(current: DataFrame, min_share: float = 0.02, max_error: float = 0.0025) -> DataFrame:
+    """Values holding at least ``min_share`` of their field's rows, with estimated shares.
+
+    ``current`` has ``field, value``. With ``k = ceil(1 / max_error)`` counters the estimate is
+    within ``max_error`` of the true share; a value is reported when its estimate reaches
+    ``min_share - max_error``, so every value at ``min_share`` is reported and none below
+    ``min_share - 2 * max_error``.
+    """
+    import math
+
+    k = int(math.ceil(1.0 / max_error))
+    summaries = current.select("field", "value").mapInPandas(_summaries(k), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("field", "value", "is_total").agg(F.sum("n").alias("n"))
+    totals = merged.where("is_total").select("field", F.col("n").alias("n_field"))
+    counts = merged.where(~F.col("is_total")).select("field", "value", "n")
+    est = counts.join(totals, "field").select("field", "value", (F.col("n") / F.col("n_field")).alias("est_share"))
+    return est.where(F.col("est_share") >= F.lit(min_share - max_error))

@@ -286,16 +286,24 @@ def _campaigns_from_rules(rows: list) -> list[Campaign]:
 def load_campaign(docs: DataFrame, path: str) -> Campaign:
     """Validate and load one campaign file; raise :class:`CampaignError` before any scan.
 
-    Only this campaign's rule rows (its declared checks) are brought to the driver.
+    One small job brings this campaign's problems and rule rows (its declared checks) to the
+    driver, where they become literal Columns.
     """
     one = docs.where(F.col("path") == path)
-    if not one.where(F.col("file_name").startswith(CAMPAIGN_PREFIX)).limit(1).collect():
-        raise CampaignError(f"no campaign file {path!r}")
-    problems = campaign_problems(one).collect()
-    if problems:
-        listed = ", ".join(f"{p['problem']}" + (f" (check {p['check_id']})" if p["check_id"] else "") for p in problems)
+    problems = campaign_problems(one).select(
+        F.lit("problem").alias("kind"), "problem", F.col("check_id").alias("problem_check")
+    )
+    rules = campaign_rules(one).withColumn("kind", F.lit("rule"))
+    rows = problems.unionByName(rules, allowMissingColumns=True).collect()
+    bad = [r for r in rows if r["kind"] == "problem"]
+    if bad:
+        listed = ", ".join(
+            r["problem"] + (f" (check {r['problem_check']})" if r["problem_check"] is not None else "") for r in bad
+        )
         raise CampaignError(f"campaign {path} rejected: {listed}")
-    (campaign,) = _campaigns_from_rules(campaign_rules(one).collect())
+    if not rows:
+        raise CampaignError(f"no campaign file {path!r}")
+    (campaign,) = _campaigns_from_rules([r.asDict() for r in rows])
     return campaign
 
 
@@ -308,4 +316,4 @@ def load_campaigns(docs: DataFrame) -> tuple[list[Campaign], DataFrame]:
     rejected = campaign_problems(docs)
     valid = valid_campaign_paths(docs).select("campaign")
     rules = campaign_rules(docs).join(valid, "campaign", "left_semi").collect()
-    return _campaigns_from_rules(rules), rejected
+    return _campaigns_from_rules([r.asDict() for r in rules]), rejected
