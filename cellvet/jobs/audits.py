@@ -94,7 +94,7 @@ def verdict_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_verdicts(cells, camp)
 
 
-def failure_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed verdicts per check id of the user campaign, without collecting keys."""
     camp, cells, _ = campaign_and_cells(spark, data_dir, USER_PHONE)
     return failure_counts(audit_failures(cells, camp))
@@ -124,7 +124,7 @@ __all__ = [
     "audit_report_lines",
     "audit_summary",
     "contact_name_audit",
-    "failure_counts_job",
+    "user_failure_counts",
     "failure_sample_report",
     "optional_field_audit",
     "print_report",
@@ -136,3 +136,285 @@ __all__ = [
     "user_phone_audit",
     "verdict_table",
 ]
+
+
+def check_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check of the site format campaign, clean ones included: verdicts, failures, rate.
+
+    One aggregation by row key, then one global aggregation of per-check counters.
+    """
+    from cellvet.operators.audit import cell_rows
+    from cellvet.plans.checks import check_column
+
+    camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    rv = cell_rows(cells, camp)
+    groups: dict[tuple[str, str], list] = {}
+    for c in camp.checks:
+        groups.setdefault((c.field, c.check_id), []).append(c)
+    keys = sorted(groups)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, k in enumerate(keys):
+        cs = groups[k]
+        aggs.append(F.sum(sum((F.when(~check_column(c, rv.value_of), 1).otherwise(0) for c in cs), F.lit(0))).alias(f"f{i}"))
+        aggs.append(F.sum(sum((F.when(rv.value_of(c.field).isNull(), 1).otherwise(0) for c in cs), F.lit(0))).alias(f"a{i}"))
+    totals = rv.df.agg(*aggs)
+    stacked = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(k[0]).alias("field"),
+                    F.lit(k[1]).alias("check_id"),
+                    (F.col("n") * len(groups[k])).cast("bigint").alias("n_rows"),
+                    F.col(f"a{i}").cast("bigint").alias("n_absent"),
+                    F.col(f"f{i}").cast("bigint").alias("n_failed"),
+                )
+                for i, k in enumerate(keys)
+            ]
+        )
+    )
+    return totals.select(stacked).withColumn("pass_rate", F.lit(1.0) - F.col("n_failed") / F.col("n_rows"))
+
+
+def anchoring_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present values where whole-value and substring matching of a site rule disagree."""
+    from cellvet.functions.regex import anchored
+    from cellvet.operators.audit import cell_rows
+
+    camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    rv = cell_rows(cells, camp)
+    items = []
+    for c in camp.checks:
+        if c.kind != "regex":
+            continue
+        v = rv.value_of(c.field)
+        whole = v.rlike(anchored(c.regex))
+        found = v.rlike(c.regex)
+        items.append(
+            F.when(
+                v.isNotNull() & (whole != found),
+                F.struct(
+                    F.lit(c.check_id).alias("check_id"),
+                    F.lit(c.field).alias("field"),
+                    v.alias("value"),
+                    whole.alias("whole"),
+                    found.alias("found"),
+                ),
+            )
+        )
+    return rv.df.select("row_key", F.explode(F.array_compact(F.array(*items))).alias("d")).select(
+        "d.check_id", "d.field", "row_key", "d.value", "d.whole", "d.found"
+    )
+
+
+def _failing_ids(camp: Campaign, value_of):
+    from cellvet.plans.checks import check_column
+
+    return F.array_compact(F.array(*[F.when(~check_column(c, value_of), F.lit(c.check_id)) for c in camp.checks]))
+
+
+def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site as clean or quarantined, with its distinct failing check ids."""
+    from cellvet.operators.audit import cell_rows
+
+    camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    rv = cell_rows(cells, camp)
+    failed = F.array_sort(F.array_distinct(_failing_ids(camp, rv.value_of)))
+    return rv.df.select("row_key", failed.alias("failed_checks")).select(
+        "row_key",
+        F.when(F.size("failed_checks") == 0, "clean").otherwise("quarantine").alias("status"),
+        "failed_checks",
+    )
+
+
+def row_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact failing any check: how many verdicts failed, which checks, absent fields."""
+    from cellvet.operators.audit import cell_rows
+
+    camp, cells, _ = campaign_and_cells(spark, data_dir, CONTACT_NAMES)
+    rv = cell_rows(cells, camp)
+    failed = F.array_sort(_failing_ids(camp, rv.value_of))
+    absent = sum((F.when(rv.value_of(f).isNull(), 1).otherwise(0) for f in camp.checked_fields), F.lit(0))
+    return (
+        rv.df.select("row_key", failed.alias("failed_checks"), absent.cast("bigint").alias("n_absent"))
+        .where(F.size("failed_checks") > 0)
+        .select("row_key", F.size("failed_checks").cast("bigint").alias("n_failed"), "failed_checks", "n_absent")
+    )
+
+
+def failing_value_top(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per contact check, the five present values that fail most often."""
+    from pyspark.sql import Window
+
+    from cellvet.operators.audit import cell_rows
+    from cellvet.plans.checks import check_column
+
+    camp, cells, _ = campaign_and_cells(spark, data_dir, CONTACT_NAMES)
+    rv = cell_rows(cells, camp)
+    items = [
+        F.when(
+            ~check_column(c, rv.value_of) & rv.value_of(c.field).isNotNull(),
+            F.struct(F.lit(c.check_id).alias("check_id"), rv.value_of(c.field).alias("value")),
+        )
+        for c in camp.checks
+    ]
+    fails = rv.df.select(F.explode(F.array_compact(F.array(*items))).alias("f")).select("f.check_id", "f.value")
+    counts = fails.groupBy("check_id", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    w = Window.partitionBy("check_id").orderBy(F.desc("n_rows"), F.asc("value"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("check_id", F.col("rank").cast("int").alias("rank"), "value", "n_rows")
+    )
+
+
+# Sample size that keeps a failure-rate estimate within 10 % relative (rate >= 0.01) or 0.001
+# absolute (smaller rates) with probability 0.99: 2.576^2 * 0.99 / (0.1^2 * 0.01) ~ 65,700 rows.
+SAMPLE_ROWS = 70_000
+
+
+def sampled_failure_rates(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    """Failure rate of each site check estimated from a uniform sample of sites.
+
+    The table's row count is estimated from the row-key column alone (HyperLogLog); sites are
+    then drawn by a seeded hash of the row key *before* the reduction, so only the sampled
+    sites' cells are shuffled and checked. All sites are used when there are few.
+    """
+    from cellvet.operators.audit import cell_rows
+    from cellvet.plans.checks import check_column
+
+    camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    est_rows = cells.agg(F.approx_count_distinct("row_key", 0.02)).first()[0] or 0
+    fraction = 1.0 if est_rows <= SAMPLE_ROWS else SAMPLE_ROWS / est_rows
+    if fraction < 1.0:
+        bucket = F.abs(F.xxhash64(F.lit(seed), "row_key")) % F.lit(1_000_000_007)
+        cells = cells.where(bucket < F.lit(int(fraction * 1_000_000_007)))
+    rv = cell_rows(cells, camp)
+    ids = sorted({c.check_id for c in camp.checks})
+    aggs = [F.count(F.lit(1)).alias("n_sampled")]
+    for i, cid in enumerate(ids):
+        cs = [c for c in camp.checks if c.check_id == cid]
+        aggs.append(F.sum(sum((F.when(~check_column(c, rv.value_of), 1).otherwise(0) for c in cs), F.lit(0))).alias(f"f{i}"))
+    totals = rv.df.agg(*aggs)
+    stacked = F.inline(
+        F.array(*[F.struct(F.lit(cid).alias("check_id"), F.col(f"f{i}").alias("n_failed")) for i, cid in enumerate(ids)])
+    )
+    return totals.select("n_sampled", stacked).select(
+        "check_id", (F.col("n_failed") / F.col("n_sampled")).alias("est_rate"), F.col("n_sampled").cast("bigint")
+    )
+
+
+def audit_against_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fresh site format audit against the last saved result of each check.
+
+    Keys are compared row by row through a join (never as two in-memory lists): new keys fail
+    now but were not listed, fixed keys were listed but pass now.
+    """
+    from cellvet.operators import history as H
+
+    camp, cells, cat = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    fails = audit_failures(cells, camp)
+    now_counts = failure_counts(fails).withColumnRenamed("n_failed", "n_now")
+    saved = H.latest_results(
+        H.parse_results(cat.cells(spark, "result_cells"), with_keys=False).where(F.col("table_name") == camp.table)
+    )
+    saved_counts = saved.select("check_id", F.col("n_failed").alias("n_saved"))
+    now_keys = fails.select("check_id", "row_key").distinct().withColumn("now", F.lit(True))
+    saved_keys = saved.select("check_id", F.explode("keys").alias("row_key")).distinct().withColumn("was", F.lit(True))
+    diff = now_keys.join(saved_keys, ["check_id", "row_key"], "full_outer").where(
+        F.col("now").isNull() | F.col("was").isNull()
+    )
+    lists = diff.groupBy("check_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("was").isNull(), F.col("row_key")))).alias("new_keys"),
+        F.sort_array(F.collect_list(F.when(F.col("now").isNull(), F.col("row_key")))).alias("fixed_keys"),
+    )
+    empty = F.array().cast("array<string>")
+    return (
+        now_counts.join(saved_counts, "check_id", "full_outer")
+        .join(lists, "check_id", "left")
+        .select(
+            "check_id",
+            F.coalesce("n_now", F.lit(0)).cast("bigint").alias("n_now"),
+            F.coalesce("n_saved", F.lit(0)).cast("bigint").alias("n_saved"),
+            F.coalesce("new_keys", empty).alias("new_keys"),
+            F.coalesce("fixed_keys", empty).alias("fixed_keys"),
+        )
+    )
+
+
+def wide_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user campaign run on a wide table of current values (same result as on cells).
+
+    The wide table has one column per field stored in the user export (the field names are
+    the export's schema, a small set read from the data).
+    """
+    from cellvet.functions.text import field_name
+    from cellvet.operators.audit import wide_failures
+    from cellvet.operators.current import cells_to_wide
+
+    camp, cells, _ = campaign_and_cells(spark, data_dir, USER_PHONE)
+    fields = sorted(r["f"] for r in cells.select(field_name().alias("f")).distinct().collect())
+    wide = cells_to_wide(cells, {f: f for f in fields})
+    return failure_summary(wide_failures(wide, camp)).select("check_id", "n_failed", "failed_keys")
+
+
+# Reference SQL (DuckDB, over views named like the exports) for the site format audit: the
+# newest version of each field, every distinct row key, whole-value matches of the four rules.
+# Values that are not UTF-8 cannot match these ASCII patterns, so try(decode()) is exact here.
+SITE_FORMAT_FAILURES_SQL = r"""
+WITH cur AS (
+  SELECT row_key, family || ':' || qualifier AS field, value FROM (
+    SELECT row_key, family, qualifier, value,
+           row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+    FROM site_cells) WHERE rn = 1),
+v AS (
+  SELECT k.row_key,
+         max(CASE WHEN c.field = 'd:Siret' THEN try(decode(c.value)) END) AS siret,
+         max(CASE WHEN c.field = 'd:tGerance' THEN try(decode(c.value)) END) AS gerance,
+         max(CASE WHEN c.field = 'd:tSupprime' THEN try(decode(c.value)) END) AS supprime,
+         max(CASE WHEN c.field = 'd:IdSite' THEN try(decode(c.value)) END) AS idsite
+  FROM (SELECT DISTINCT row_key FROM site_cells) k LEFT JOIN cur c ON c.row_key = k.row_key
+  GROUP BY k.row_key),
+f AS (
+  SELECT row_key, '1' AS check_id FROM v WHERE NOT coalesce(regexp_full_match(siret, '[0-9]{14}'), false)
+  UNION ALL SELECT row_key, '2' FROM v WHERE NOT coalesce(regexp_full_match(gerance, 'ORION|LYRA'), false)
+  UNION ALL SELECT row_key, '3' FROM v WHERE NOT coalesce(regexp_full_match(supprime, 'true|false'), false)
+  UNION ALL SELECT row_key, '4' FROM v WHERE NOT coalesce(regexp_full_match(idsite, '[0-9]{15}'), false))
+"""
+
+SITE_FORMAT_SUMMARY_SQL = SITE_FORMAT_FAILURES_SQL + r"""
+SELECT check_id, count(*) AS n_failed, list(row_key ORDER BY row_key) AS failed_keys FROM f GROUP BY check_id
+"""
+
+SITE_FORMAT_REPORT_LINES_SQL = SITE_FORMAT_FAILURES_SQL + r"""
+SELECT check_id,
+       'rule : ' || check_id || ' |||||| List(' || array_to_string(list(row_key ORDER BY row_key)[1:10], ', ')
+       || ') number of row : ' || count(*) AS line
+FROM f GROUP BY check_id
+"""
+
+# Reference SQL for the user campaign's failure counts. Java's '.' excludes the line
+# terminators \n \r U+0085 U+2028 U+2029, spelt out as a class for DuckDB's regex dialect.
+USER_FAILURE_COUNTS_SQL = r"""
+WITH cur AS (
+  SELECT row_key, family || ':' || qualifier AS field, decode(value) AS value FROM (
+    SELECT row_key, family, qualifier, value,
+           row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+    FROM user_cells) WHERE rn = 1),
+v AS (
+  SELECT k.row_key,
+         max(CASE WHEN c.field = 'd:PhoneNumeber' THEN c.value END) AS phone_misspelt,
+         max(CASE WHEN c.field = 'd:PhoneNumber' THEN c.value END) AS phone,
+         max(CASE WHEN c.field = 'd:tGerance' THEN c.value END) AS gerance
+  FROM (SELECT DISTINCT row_key FROM user_cells) k LEFT JOIN cur c ON c.row_key = k.row_key
+  GROUP BY k.row_key),
+f AS (
+  SELECT row_key, '1' AS check_id FROM v
+   WHERE NOT coalesce(regexp_full_match(phone_misspelt, '[^\n\r\x{85}\x{2028}\x{2029}]*'), false)
+  UNION ALL SELECT row_key, '2' FROM v
+   WHERE NOT (coalesce(regexp_full_match(phone_misspelt, '0[67][0-9]{8}'), false)
+              AND coalesce(gerance = 'Lyr' || chr(225), false))
+  UNION ALL SELECT row_key, '3' FROM v WHERE NOT coalesce(regexp_full_match(phone, '0[67][0-9]{8}'), false)
+  UNION ALL SELECT row_key, '4' FROM v WHERE NOT coalesce(regexp_full_match(gerance, 'Lyra|Orion'), false)
+  UNION ALL SELECT row_key, '4' FROM v WHERE NOT coalesce(regexp_full_match(gerance, '\S+'), false))
+SELECT check_id, count(*) AS n_failed FROM f GROUP BY check_id
+"""

@@ -269,3 +269,11 @@ __all__ = [
     "validate_campaign_docs",
     "where_scope_counts",
 ]
+
+
+# Reference SQL (DuckDB): campaign files are those whose name starts with edq.
+DISCOVER_CAMPAIGN_FILES_SQL = r"""
+SELECT path, dir_path, starts_with(file_name, 'edq') AS selected,
+       CASE WHEN starts_with(file_name, 'edq') THEN NULL ELSE 'name' END AS reason
+FROM campaign_docs
+"""

@@ -81,3 +81,40 @@ def bulk_load_cells(spark: SparkSession, data_dir: str, ts_ms: int = 17828640000
     """Cells seeded from the wide user table: one per row and non-null column, version ``ts_ms``."""
     cells = C.wide_to_cells(user_wide(spark, data_dir), "row_key", USER_FIELDS, "d", ts_ms)
     return cells.select("row_key", "family", "qualifier", F.col("value").cast("string").alias("value"), "ts")
+
+
+# Reference SQL (DuckDB) for the raw-cell health checks.
+DUPLICATE_CELLS_SQL = r"""
+SELECT row_key, family || ':' || qualifier AS field, ts, value, count(*) AS n_copies
+FROM site_cells GROUP BY row_key, family, qualifier, ts, value HAVING count(*) >= 2
+"""
+
+VERSIONS_PER_FIELD_SQL = r"""
+WITH per_row AS (
+  SELECT family || ':' || qualifier AS field, row_key, count(DISTINCT ts) AS n
+  FROM site_cells GROUP BY 1, 2)
+SELECT field, count(*) AS n_rows, sum(n)::BIGINT AS n_versions, max(n) AS max_versions,
+       arg_min(row_key, (-n, row_key)) AS top_row
+FROM per_row GROUP BY field
+"""
+
+DAILY_WRITE_VOLUME_SQL = r"""
+WITH c AS (
+  SELECT 'site' AS source, * FROM site_cells
+  UNION ALL SELECT 'contact', * FROM contact_cells
+  UNION ALL SELECT 'user', * FROM user_cells)
+SELECT source, family || ':' || qualifier AS field,
+       DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS day,
+       count(*) AS n_cells, count(DISTINCT row_key) AS n_rows,
+       count(DISTINCT (row_key, family, qualifier, ts, value)) AS n_distinct_cells
+FROM c GROUP BY 1, 2, 3
+"""
+
+HOT_ROWS_SQL = r"""
+WITH per_row AS (
+  SELECT row_key, count(*) AS n_cells, count(DISTINCT (family, qualifier)) AS n_fields
+  FROM site_cells GROUP BY row_key)
+SELECT CAST(row_number() OVER (ORDER BY n_cells DESC, row_key) AS INTEGER) AS rank, row_key, n_cells, n_fields,
+       n_cells / (SELECT count(*) FROM site_cells) AS share
+FROM per_row ORDER BY n_cells DESC, row_key LIMIT 20
+"""

@@ -60,3 +60,60 @@ def key_failure_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved results whose count jumps above twice the median of the five before."""
     return H.failure_spikes(_observations(spark, data_dir), 5, 2.0)
+
+
+# Reference SQL (DuckDB) for parsing saved results and folding retry copies.
+_PARSED_SQL = r"""
+WITH d AS (SELECT DISTINCT row_key, family, qualifier, value, ts FROM result_cells),
+p AS (
+  SELECT row_key AS table_name, qualifier,
+         regexp_extract(qualifier, '^listOfIds_(.+)_([0-9]+)_([0-9]+)$', 1) AS check_id,
+         CAST(regexp_extract(qualifier, '^listOfIds_(.+)_([0-9]+)_([0-9]+)$', 2) AS BIGINT) AS run_ms,
+         CAST(regexp_extract(qualifier, '^listOfIds_(.+)_([0-9]+)_([0-9]+)$', 3) AS BIGINT) AS n_failed,
+         value, try(decode(value)) AS text
+  FROM d WHERE regexp_matches(qualifier, '^listOfIds_(.+)_([0-9]+)_([0-9]+)$')),
+parsed AS (
+  SELECT *, CASE WHEN text = 'List()' THEN []::VARCHAR[]
+                 ELSE list_sort(string_split(regexp_extract(text, '^List\((.*)\)$', 1), ', ')) END AS keys
+  FROM p WHERE regexp_full_match(text, '(?s)List\(.*\)'))
+"""
+
+_OBSERVATIONS_SQL = _PARSED_SQL + r""",
+g AS (
+  SELECT *, coalesce(run_ms - lag(run_ms) OVER w <= 10000, false) AS is_copy
+  FROM parsed WINDOW w AS (PARTITION BY table_name, check_id, value ORDER BY run_ms, qualifier)),
+c AS (
+  SELECT *, sum(CASE WHEN is_copy THEN 0 ELSE 1 END) OVER (
+              PARTITION BY table_name, check_id, value ORDER BY run_ms, qualifier
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain FROM g),
+obs AS (
+  SELECT *, count(*) OVER (PARTITION BY table_name, check_id, value, chain) - 1 AS n_copies
+  FROM c QUALIFY NOT is_copy)
+"""
+
+PARSE_RESULT_HISTORY_SQL = _PARSED_SQL + r"""
+SELECT table_name, qualifier, check_id, run_ms, n_failed, keys, CAST(len(keys) AS BIGINT) AS n_keys FROM parsed
+"""
+
+DEDUPE_RETRIED_RESULTS_SQL = _OBSERVATIONS_SQL + r"""
+SELECT table_name, check_id, run_ms, n_failed, n_copies FROM obs
+"""
+
+FAILURE_TREND_SQL = _OBSERVATIONS_SQL + r"""
+SELECT table_name, check_id, run_ms, n_failed,
+       lag(run_ms) OVER w AS prev_run_ms, lag(n_failed) OVER w AS prev_n_failed,
+       n_failed - lag(n_failed) OVER w AS delta
+FROM obs WINDOW w AS (PARTITION BY table_name, check_id ORDER BY run_ms)
+"""
+
+KEY_FAILURE_HISTORY_SQL = _OBSERVATIONS_SQL + r""",
+k AS (SELECT DISTINCT table_name, check_id, run_ms, unnest(keys) AS row_key FROM obs)
+SELECT table_name, row_key, count(*) AS n_results, count(DISTINCT check_id) AS n_checks,
+       min(run_ms) AS first_run_ms, max(run_ms) AS last_run_ms
+FROM k GROUP BY table_name, row_key
+"""
+
+LATEST_RESULTS_PER_CHECK_SQL = _PARSED_SQL + r"""
+SELECT table_name, check_id, run_ms, n_failed, keys FROM parsed
+QUALIFY row_number() OVER (PARTITION BY table_name, check_id ORDER BY run_ms DESC, n_failed DESC, value DESC) = 1
+"""

@@ -127,6 +127,6 @@ def wide_value_accessor(wide: DataFrame):
     def value_of(field: str) -> Column:
         if field not in names:
             return F.lit(None).cast("string")
-        return wide[field].cast("string")
+        return F.col("`" + field.replace("`", "``") + "`").cast("string")
 
     return value_of

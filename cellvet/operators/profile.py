@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellvet.functions.text import fold_case_space, value_shape
 
@@ -98,7 +99,7 @@ def case_space_variants(current: DataFrame, by: Sequence[str] = ("source",)) ->
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC normalisation (Arrow-batched; only non-ASCII values are sent here)."""
     import unicodedata
