@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellvet.functions.text import fold_case_space, value_shape
+from cellvet.udf import ship_by_value
+
+ship_by_value(__name__)
 
 
 def field_completeness(current: DataFrame, rows: DataFrame, by: Sequence[str] = ("source",)) -> DataFrame:

@@ -13,6 +13,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from cellvet.udf import ship_by_value
+
+ship_by_value(__name__)
 
 SUMMARY_SCHEMA = "field string, value string, n bigint, is_total boolean"
 

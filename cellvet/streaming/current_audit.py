@@ -23,6 +23,9 @@ from cellvet.functions.text import decode_utf8
 from cellvet.plans.campaign import Campaign
 from cellvet.plans.checks import check_column
 from cellvet.streaming.common import as_stream_path, batch_writer, latest_per_key, read_batches, stream_cells
+from cellvet.udf import ship_by_value
+
+ship_by_value(__name__)
 
 OUT_SCHEMA = "check_id string, n_failed bigint"
 
