@@ -418,3 +418,67 @@ f AS (
   UNION ALL SELECT row_key, '4' FROM v WHERE NOT coalesce(regexp_full_match(gerance, '\S+'), false))
 SELECT check_id, count(*) AS n_failed FROM f GROUP BY check_id
 """
+
+
+def run_audit(
+    spark: SparkSession,
+    data_dir: str,
+    campaign_path: str,
+    results_dir: str,
+    run_ms: int,
+    out=print,
+) -> DataFrame:
+    """Audit one campaign, save its result cells for run ``run_ms`` and print the report.
+
+    The campaign is validated before any scan (an invalid one raises ``CampaignError``). The
+    failures are computed once and kept (memory, then disk) for the two outputs: the full
+    summary saved as result cells in ``results_dir`` (apart from the audited table; rerunning
+    the run replaces it) and the short report printed one line per failing check.
+    """
+    from pyspark import StorageLevel
+
+    from cellvet.operators.sinks import save_results
+
+    camp, cells, _ = campaign_and_cells(spark, data_dir, campaign_path)
+    fails = audit_failures(cells, camp).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summary = failure_summary(fails)
+        save_results(summary_cells(summary, camp.table, run_ms), results_dir, camp.table, run_ms, camp.path)
+        print_report(failure_report(fails, k=10), out=out)
+    finally:
+        fails.unpersist()
+    from cellvet.operators.sinks import run_path
+
+    return spark.read.parquet(run_path(results_dir, camp.table, run_ms, camp.path))
+
+
+def run_campaign_directory(
+    spark: SparkSession, data_dir: str, results_dir: str, run_ms: int, out=print
+) -> dict[str, str]:
+    """Run every sound campaign of every campaign folder; one failure never stops the others.
+
+    Rejected campaigns are printed with their problems before anything is scanned. Returns the
+    outcome per campaign path (``saved``, ``rejected: ...`` or ``failed: ...``).
+    """
+    from cellvet.jobs.campaigns import rejected_campaigns
+    from cellvet.plans.campaign import CampaignError, campaign_files
+
+    cat = default_catalog(data_dir)
+    outcome: dict[str, str] = {}
+    for r in rejected_campaigns(spark, data_dir).collect():
+        msg = r["problem"] + (f" (check {r['check_id']})" if r["check_id"] is not None else "")
+        outcome[r["campaign"]] = outcome.get(r["campaign"], "rejected:") + " " + msg
+        out(f"rejected {r['campaign']}: {msg}")
+    selected = [r["path"] for r in campaign_files(cat.docs(spark)).where("selected").collect()]
+    for path in sorted(selected):
+        if path in outcome:
+            continue
+        try:
+            run_audit(spark, data_dir, path, results_dir, run_ms, out=out)
+            outcome[path] = "saved"
+        except (CampaignError, ValueError) as e:
+            outcome[path] = f"rejected: {e}"
+        except Exception as e:  # a failing campaign must not stop the others
+            outcome[path] = f"failed: {type(e).__name__}: {e}"
+            out(f"failed {path}: {e}")
+    return outcome

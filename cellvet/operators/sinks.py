@@ -4,7 +4,8 @@ Every write goes through Spark's own writers and their commit protocol, so a tas
 speculated on another executor never leaves a second copy: files appear in the destination only
 when the job commits.
 
-* :func:`save_results` writes one run's result cells to ``<dest>/table=<t>/run_ms=<R>``,
+* :func:`save_results` writes one run's result cells to
+  ``<dest>/campaign=<c>/table=<t>/run_ms=<R>``,
   overwriting only that folder: rerunning run R replaces run R (also when it now finds no
   failure), and other runs stay readable. Reading ``dest`` gives the whole history.
 * :class:`VersionedTable` keeps a table as numbered snapshots ``<root>/v=<n>``. A merge writes
@@ -27,21 +28,28 @@ def _escape(value: str) -> str:
     return quote(value, safe="")
 
 
-def run_path(dest: str, table: str, run_ms: int) -> str:
-    """Folder holding the result cells of one run on one audited table."""
-    return f"{dest.rstrip('/')}/table={_escape(table)}/run_ms={run_ms}"
+def run_path(dest: str, table: str, run_ms: int, campaign: str = "") -> str:
+    """Folder holding the result cells of one run of one campaign on one audited table."""
+    return f"{dest.rstrip('/')}/campaign={_escape(campaign)}/table={_escape(table)}/run_ms={run_ms}"
 
 
-def save_results(cells: DataFrame, dest: str, table: str, run_ms: int, fmt: str = "parquet") -> str:
+def save_results(
+    cells: DataFrame, dest: str, table: str, run_ms: int, campaign: str = "", fmt: str = "parquet"
+) -> str:
     """Write one run's result cells, replacing that run only; returns the run folder."""
-    path = run_path(dest, table, run_ms)
+    path = run_path(dest, table, run_ms, campaign)
     cells.select(*CELL_SCHEMA.fieldNames()).write.format(fmt).mode("overwrite").save(path)
     return path
 
 
 def read_results(spark: SparkSession, dest: str, fmt: str = "parquet") -> DataFrame:
-    """Every saved run under ``dest``: result cells plus ``table`` and ``run_ms`` columns."""
-    schema = CELL_SCHEMA.add("table", "string").add("run_ms", "bigint")
+    """Every saved run under ``dest``: result cells plus ``campaign``, ``table`` and ``run_ms``."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [*CELL_SCHEMA.fields, T.StructField("campaign", T.StringType()), T.StructField("table", T.StringType()),
+         T.StructField("run_ms", T.LongType())]
+    )
     return spark.read.format(fmt).schema(schema).option("basePath", dest).load(dest)
 
 
