@@ -113,10 +113,19 @@ def audit_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_audit_results_cells(spark: SparkSession, data_dir: str, run_ms: int = 1782864000000) -> DataFrame:
-    """The result cells one run of the contact campaign writes (one per failing check)."""
+    """One run of the contact campaign saved as result cells (one per failing check), read back.
+
+    The cells go to a results folder under the shared folder, apart from the audited table;
+    the run's own folder is replaced when the run is repeated.
+    """
+    from cellvet.operators.sinks import save_results
+    from cellvet.session import scratch_path
+
     camp, cells, _ = campaign_and_cells(spark, data_dir, CONTACT_NAMES)
-    cells_out = summary_cells(failure_summary(audit_failures(cells, camp)), "crm:Contact", run_ms)
-    return cells_out.select("row_key", "family", "qualifier", F.col("value").cast("string").alias("value"), "ts")
+    cells_out = summary_cells(failure_summary(audit_failures(cells, camp)), camp.table, run_ms)
+    path = save_results(cells_out, scratch_path(spark, "results"), camp.table, run_ms, camp.path)
+    saved = spark.read.parquet(path)
+    return saved.select("row_key", "family", "qualifier", F.col("value").cast("string").alias("value"), "ts")
 
 
 __all__ = [
@@ -212,6 +221,14 @@ def _failing_ids(camp: Campaign, value_of):
     return F.array_compact(F.array(*[F.when(~check_column(c, value_of), F.lit(c.check_id)) for c in camp.checks]))
 
 
+def write_quarantine(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> None:
+    """Write clean site records to one table and quarantined ones (with reasons) to another."""
+    from cellvet.operators.sinks import write_split
+
+    rows = quarantine_failing_rows(spark, data_dir)
+    write_split(rows, F.col("status") == "clean", clean_path, quarantine_path)
+
+
 def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site as clean or quarantined, with its distinct failing check ids."""
     from cellvet.operators.audit import cell_rows
@@ -315,7 +332,8 @@ def audit_against_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
     fails = audit_failures(cells, camp)
     now_counts = failure_counts(fails).withColumnRenamed("n_failed", "n_now")
     saved = H.latest_results(
-        H.parse_results(cat.cells(spark, "result_cells"), with_keys=False).where(F.col("table_name") == camp.table)
+        H.parse_results(cat.cells(spark, "result_cells"), with_keys=False).where(F.col("table_name") == camp.table),
+        by_count=False,
     )
     saved_counts = saved.select("check_id", F.col("n_failed").alias("n_saved"))
     now_keys = fails.select("check_id", "row_key").distinct().withColumn("now", F.lit(True))

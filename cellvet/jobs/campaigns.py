@@ -69,6 +69,19 @@ def _table_fields(spark: SparkSession, catalog: Catalog) -> DataFrame:
     return out
 
 
+def _stored_fields(spark: SparkSession, catalog: Catalog) -> DataFrame:
+    """``table_name, field`` of every field stored in every catalogued export (names only)."""
+    parts = []
+    for location, export in sorted(catalog.tables.items()):
+        cells = catalog.cells(spark, export)
+        names = cells.select("family", "qualifier").distinct().select(F.lit(location).alias("table_name"), field_name().alias("field"))
+        parts.append(names)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def uncovered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored fields that no sound campaign checks, with how many rows hold them."""
     cat = default_catalog(data_dir)
@@ -87,9 +100,17 @@ def misspelt_rule_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cat = default_catalog(data_dir)
     docs = cat.docs(spark)
-    rules = campaign_rules(docs).where(F.col("table_name").isin(*sorted(cat.tables)))
-    rule_fields = rules.select("campaign", "table_name", "field").where(F.col("field").isNotNull()).distinct()
-    stored = _table_fields(spark, cat).select("table_name", F.col("field").alias("stored"))
+    parsed = parsed_campaigns(docs).where("is_json").where(F.col("doc.location.table").isin(*sorted(cat.tables)))
+    rule_fields = (
+        parsed.select(
+            "campaign",
+            F.col("doc.location.table").alias("table_name"),
+            F.explode(F.col("doc.fieldsChecks.fieldName")).alias("field"),
+        )
+        .where(F.col("field").isNotNull())
+        .distinct()
+    )
+    stored = _stored_fields(spark, cat).select("table_name", F.col("field").alias("stored"))
     missing = rule_fields.join(
         stored.withColumnRenamed("stored", "field"), ["table_name", "field"], "left_anti"
     )

@@ -47,6 +47,11 @@ def invalid_utf8_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.invalid_utf8_cells(both, by=("source",))
 
 
+def write_invalid_utf8_quarantine(spark: SparkSession, data_dir: str, dest: str) -> None:
+    """Write the site and contact cells that are not UTF-8 to a quarantine table."""
+    invalid_utf8_cells(spark, data_dir).write.mode("overwrite").parquet(dest)
+
+
 def duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells the site export holds more than once."""
     return C.duplicate_cells(_cells(spark, data_dir, "site_cells"))
@@ -78,8 +83,17 @@ def user_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_load_cells(spark: SparkSession, data_dir: str, ts_ms: int = 1782864000000) -> DataFrame:
-    """Cells seeded from the wide user table: one per row and non-null column, version ``ts_ms``."""
-    cells = C.wide_to_cells(user_wide(spark, data_dir), "row_key", USER_FIELDS, "d", ts_ms)
+    """Cells seeded from the wide user table: one per row and non-null column, version ``ts_ms``.
+
+    The cells are written to a target cell table under the shared folder and read back with
+    the cell schema.
+    """
+    from cellvet.session import scratch_path
+    from cellvet.sources.cells import read_cells
+
+    target = scratch_path(spark, "bulk-load")
+    C.wide_to_cells(user_wide(spark, data_dir), "row_key", USER_FIELDS, "d", ts_ms).write.parquet(target)
+    cells = read_cells(spark, target)
     return cells.select("row_key", "family", "qualifier", F.col("value").cast("string").alias("value"), "ts")
 
 

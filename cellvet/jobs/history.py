@@ -22,6 +22,12 @@ def parse_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("table_name", "qualifier", "check_id", "run_ms", "n_failed", "keys", "n_keys")
 
 
+def write_parsed_history(spark: SparkSession, data_dir: str, dest: str, quarantine: str) -> None:
+    """Write the typed history to ``dest`` and the cells that do not parse to ``quarantine``."""
+    parse_result_history(spark, data_dir).write.mode("overwrite").parquet(dest)
+    unparsed_result_cells(spark, data_dir).write.mode("overwrite").parquet(quarantine)
+
+
 def unparsed_result_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result cells that are not in the saved-result form (the quarantine of the parser)."""
     return H.unparsed_results(_results(spark, data_dir))

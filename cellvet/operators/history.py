@@ -107,11 +107,14 @@ def observations(parsed: DataFrame) -> DataFrame:
     return fold_retries(parsed).where(~F.col("is_copy")).drop("is_copy", "chain", "obs_run_ms", "value_id")
 
 
-def latest_results(parsed: DataFrame) -> DataFrame:
-    """Most recent saved result per table and check (ties: greatest count, then value bytes)."""
-    best = parsed.groupBy("table_name", "check_id").agg(
-        F.max(F.struct("run_ms", "n_failed", "value")).alias("b")
-    )
+def latest_results(parsed: DataFrame, by_count: bool = True) -> DataFrame:
+    """Most recent saved result per table and check.
+
+    Ties on the run time go to the greatest count, then the greatest value bytes; with
+    ``by_count=False`` straight to the greatest value bytes.
+    """
+    order = ["run_ms", "n_failed", "value"] if by_count else ["run_ms", "value", "n_failed"]
+    best = parsed.groupBy("table_name", "check_id").agg(F.max(F.struct(*order)).alias("b"))
     return best.select(
         "table_name",
         "check_id",
