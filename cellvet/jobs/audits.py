@@ -500,3 +500,80 @@ def run_campaign_directory(
             outcome[path] = f"failed: {type(e).__name__}: {e}"
             out(f"failed {path}: {e}")
     return outcome
+
+
+def run_campaign(spark: SparkSession, campaign: dict, k: int = 10, optional: bool = False, scoped: bool = False):
+    """Audit the table a campaign dict locates, whatever its layout.
+
+    Returns ``(summary, report)``: ``check_id, n_failed, failed_keys`` and the ``k``-key report.
+    The campaign and its patterns are validated before the table is scanned.
+    """
+    from cellvet.operators.audit import layout_failures, validate_patterns
+    from cellvet.sources.cells import scan_location
+
+    camp = Campaign.from_dict(campaign, campaign.get("name", "<dict>"))
+    validate_patterns(spark, camp.checks)
+    inner = campaign if "location" in campaign else next(iter(campaign.values()))
+    df, layout, keys = scan_location(spark, inner["location"])
+    fails = layout_failures(df, camp, layout, keys if len(keys) > 1 else keys[0], optional=optional, scoped=scoped)
+    return failure_summary(fails), failure_report(fails, k=k)
+
+
+# A format campaign for an ordinary customer table (wide layout, keyed by the customer key):
+# names must follow the generated pattern, segments a closed list, balances be unsigned
+# decimals, and the nation code be one digit for building and furniture customers only.
+CUSTOMER_CAMPAIGN = {
+    "location": {"type": "parquet", "key": "c_custkey", "layout": "wide"},
+    "fieldsChecks": [
+        {"fieldName": "c_name", "checks": [{"id": "name_format", "type": "regex", "regex": "Customer#[0-9]{9}"}]},
+        {
+            "fieldName": "c_mktsegment",
+            "checks": [{"id": "segment_domain", "type": "regex", "regex": "AUTOMOBILE|BUILDING|MACHINERY"}],
+        },
+        {"fieldName": "c_acctbal", "checks": [{"id": "balance_unsigned", "type": "regex", "regex": "[0-9]+\\.[0-9]+"}]},
+        {
+            "fieldName": "c_nationkey",
+            "checks": [
+                {
+                    "id": "nation_in_segment",
+                    "type": "regexWhere",
+                    "regex": "[0-9]",
+                    "where": [
+                        {"field": "c_mktsegment", "value": "BUILDING"},
+                        {"field": "c_mktsegment", "value": "FURNITURE"},
+                    ],
+                }
+            ],
+        },
+    ],
+}
+
+
+def customer_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer format campaign on the customer table: full count and ten sample keys."""
+    import copy
+
+    campaign = copy.deepcopy(CUSTOMER_CAMPAIGN)
+    campaign["location"]["path"] = f"{data_dir.rstrip('/')}/customer.parquet"
+    _, report = run_campaign(spark, campaign)
+    return report.select("check_id", "n_failed", F.array_join("sample_keys", ",").alias("sample_keys"))
+
+
+# Reference SQL (DuckDB) for the customer format campaign. Spark renders a double as text in
+# its shortest form with a ".0" for whole numbers, so the balance is cast the same way here.
+CUSTOMER_FORMAT_REPORT_SQL = r"""
+WITH t AS (SELECT CAST(c_custkey AS VARCHAR) AS row_key, * FROM customer),
+v AS (
+  SELECT row_key, 'name_format' AS check_id,
+         coalesce(regexp_full_match(c_name, 'Customer#[0-9]{9}'), false) AS passed FROM t
+  UNION ALL SELECT row_key, 'segment_domain',
+         coalesce(regexp_full_match(c_mktsegment, 'AUTOMOBILE|BUILDING|MACHINERY'), false) FROM t
+  UNION ALL SELECT row_key, 'balance_unsigned',
+         coalesce(regexp_full_match(CAST(c_acctbal AS VARCHAR), '[0-9]+\.[0-9]+'), false) FROM t
+  UNION ALL SELECT row_key, 'nation_in_segment',
+         coalesce(regexp_full_match(CAST(c_nationkey AS VARCHAR), '[0-9]')
+                  AND c_mktsegment IN ('BUILDING', 'FURNITURE'), false) FROM t)
+SELECT check_id, count(*) AS n_failed,
+       array_to_string(list(row_key ORDER BY row_key)[1:10], ',') AS sample_keys
+FROM v WHERE NOT passed GROUP BY check_id
+"""

@@ -15,7 +15,7 @@ def rule_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_by_source(spark, data_dir)
     rules = suggest_rules(cur, coverage=0.95, max_alternatives=5)
     return rules.join(rule_accepts(cur, rules), ["source", "field"]).select(
-        "source", "field", "pattern", "n_shapes", "n_rows", F.col("accepted").alias("coverage")
+        "source", "field", "pattern", "n_shapes", "n_rows", "level", F.col("accepted").alias("coverage")
     )
 
 

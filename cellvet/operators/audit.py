@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellvet.operators.current import row_values, wide_value_accessor
+from cellvet.operators.current import records_value_accessor, row_values, wide_value_accessor
 from cellvet.operators.verdicts import failures, verdicts
 from cellvet.plans.campaign import Campaign, Check, CampaignError
 from cellvet.plans.checks import check_column, fields_of
@@ -111,3 +111,26 @@ def audit_many(cells: DataFrame, campaigns: Sequence[Campaign], *, optional: boo
     return rv.df.select("row_key", F.explode(F.array_compact(F.array(*items))).alias("_f")).select(
         "_f.campaign", "_f.table_name", "row_key", "_f.field", "_f.check_id"
     )
+
+
+def records_failures(records: DataFrame, campaign: Campaign, key: str = "row_key", column: str = "cells") -> DataFrame:
+    """Failed verdicts of a campaign over a record table (one map of field values per row)."""
+    return failures(records, campaign.checks, records_value_accessor(records, column), key=records[key].cast("string"))
+
+
+def layout_failures(
+    df: DataFrame, campaign: Campaign, layout: str = "cells", key: str | Sequence[str] = "row_key", **opts
+) -> DataFrame:
+    """Failed verdicts for any input layout: ``cells`` (versioned cell export), ``wide`` (one
+    column per field) or ``records`` (a map column ``cells``)."""
+    if layout == "cells":
+        return audit_failures(df, campaign, **opts)
+    if layout == "wide":
+        key_col = _key_column(df, key)
+        value_of = wide_value_accessor(df)
+    elif layout == "records":
+        key_col = _key_column(df, key)
+        value_of = records_value_accessor(df)
+    else:
+        raise CampaignError(f"unknown layout {layout!r}")
+    return failures(df, campaign.checks, value_of, key=key_col, **opts)

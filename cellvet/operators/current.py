@@ -130,3 +130,12 @@ def wide_value_accessor(wide: DataFrame):
         return F.col("`" + field.replace("`", "``") + "`").cast("string")
 
     return value_of
+
+
+def records_value_accessor(records: DataFrame, column: str = "cells"):
+    """Accessor for a record table (``row_key, cells MAP<field, value>``): a missing key is absent."""
+
+    def value_of(field: str) -> Column:
+        return F.try_element_at(F.col(column), F.lit(field))
+
+    return value_of

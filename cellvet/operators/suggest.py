@@ -27,51 +27,83 @@ ship_by_value(__name__)
 _CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]"}
 
 
-def shape_pattern(shape: str) -> str:
-    """A Java pattern accepting exactly the values of one shape (runs become counted classes)."""
+def _atom(ch: str) -> str:
+    if ch in _CLASSES:
+        return _CLASSES[ch]
+    if ch == "\n":
+        return r"\n"
+    if ch == "\r":
+        return r"\r"
+    return re.escape(ch)
+
+
+def shape_pattern(shape: str, collapsed: bool = False) -> str:
+    """A Java pattern accepting exactly the values of one shape.
+
+    Exact shapes turn runs into counted classes (``99999`` → ``[0-9]{5}``); collapsed shapes
+    (each run reduced to one character) accept runs of any length (``Aa`` → ``[A-Z]+[a-z]+``).
+    """
+    if collapsed:
+        return "".join(_atom(ch) + "+" for ch in shape)
     out = []
     for m in re.finditer(r"(.)\1*", shape, flags=re.S):
         ch, n = m.group(1), len(m.group(0))
-        atom = _CLASSES.get(ch) or re.escape(ch)
-        if ch == "\n":
-            atom = r"\n"
-        elif ch == "\r":
-            atom = r"\r"
-        out.append(atom if n == 1 else f"{atom}{{{n}}}")
+        out.append(_atom(ch) if n == 1 else f"{_atom(ch)}{{{n}}}")
     return "".join(out)
 
 
 @F.pandas_udf(T.StringType())
-def shape_patterns(shapes: pd.Series) -> pd.Series:
+def shape_patterns(shapes: pd.Series, collapsed: pd.Series) -> pd.Series:
     """Arrow-batched :func:`shape_pattern` over a column of (already aggregated) shapes."""
-    return shapes.map(shape_pattern)
+    return pd.Series([shape_pattern(s, bool(c)) for s, c in zip(shapes, collapsed)])
 
 
-def suggest_rules(current: DataFrame, coverage: float = 0.95, max_alternatives: int = 5, by=("source",)) -> DataFrame:
-    """One draft rule per field: the fewest top shapes (at most ``max_alternatives``) whose
-    rows reach ``coverage`` of the field's rows, joined as an alternation.
+def collapse_runs(shape):
+    """A shape with every run of one character reduced to that character."""
+    return F.regexp_replace(shape, r"(?s)(.)\1+", "$1")
 
-    Returns ``by..., field, pattern, n_shapes, coverage, n_rows``. Only the shape counts (a small
-    aggregate per field) reach the pattern builder; values never leave the executors.
-    """
-    shaped = current.select(*by, "field", value_shape("value").alias("shape"))
-    counts = shaped.groupBy(*by, "field", "shape").agg(F.count(F.lit(1)).alias("n"))
+
+def _pick_shapes(shaped: DataFrame, shape_col: str, collapsed: bool, coverage: float, max_alternatives: int, by) -> DataFrame:
+    counts = shaped.groupBy(*by, "field", F.col(shape_col).alias("shape")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*by, "field").orderBy(F.desc("n"), F.asc("shape"))
     ranked = (
         counts.withColumn("rank", F.row_number().over(w))
         .withColumn("cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("total", F.sum("n").over(Window.partitionBy(*by, "field")))
     )
-    # keep shapes until the cumulated rows reach the coverage target
+    # keep shapes, most frequent first, until their rows reach the coverage target
     picked = ranked.where(
         (F.col("rank") <= max_alternatives) & ((F.col("cum") - F.col("n")) < F.col("total") * coverage)
-    ).withColumn("pattern", shape_patterns("shape"))
+    ).withColumn("pattern", shape_patterns("shape", F.lit(collapsed)))
     return picked.groupBy(*by, "field").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "pattern"))), lambda s: s["pattern"]), "|").alias("pattern"),
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct("rank", "pattern"))), lambda x: x["pattern"]), "|"
+        ).alias("pattern"),
         F.count(F.lit(1)).alias("n_shapes"),
         (F.sum("n") / F.first("total")).alias("coverage"),
         F.first("total").alias("n_rows"),
+        F.lit(2 if collapsed else 1).alias("level"),
+    )
+
+
+def suggest_rules(current: DataFrame, coverage: float = 0.95, max_alternatives: int = 5, by=("source",)) -> DataFrame:
+    """One draft rule per field, as an alternation of at most ``max_alternatives`` shapes.
+
+    Exact shapes are preferred when the most frequent ones reach ``coverage`` of the field's
+    rows; otherwise run-collapsed shapes are used when they cover more. Returns ``by..., field,
+    pattern, n_shapes, coverage, n_rows, level``. Only shape counts (a small aggregate per field)
+    reach the pattern builder; values never leave the executors.
+    """
+    shaped = current.select(*by, "field", value_shape("value").alias("exact")).withColumn(
+        "collapsed", collapse_runs(F.col("exact"))
+    )
+    both = _pick_shapes(shaped, "exact", False, coverage, max_alternatives, by).unionByName(
+        _pick_shapes(shaped, "collapsed", True, coverage, max_alternatives, by)
     )
+    score = F.when(F.col("coverage") >= coverage, 10 - F.col("level")).otherwise(F.col("coverage"))
+    cols = ["pattern", "n_shapes", "coverage", "n_rows", "level"]
+    best = both.groupBy(*by, "field").agg(F.max_by(F.struct(*cols), score).alias("b"))
+    return best.select(*by, "field", *[F.col(f"b.{c}").alias(c) for c in cols])
 
 
 def anomaly_scores(current: DataFrame, by=("source",)) -> DataFrame:

@@ -93,3 +93,31 @@ DEFAULT_TABLES = {
 def default_catalog(root: str) -> Catalog:
     """The customer-register catalog rooted at ``root``."""
     return Catalog(root=root, tables=dict(DEFAULT_TABLES))
+
+
+def scan_location(spark: SparkSession, location: dict) -> tuple[DataFrame, str, list[str]]:
+    """Scan the table a campaign location names; returns ``(df, layout, key columns)``.
+
+    ``location`` holds ``type`` (a Spark source format such as ``parquet``, or ``table`` for a
+    catalog table), ``path`` or ``table``, optional ``options``, ``key`` (one or more columns,
+    default ``row_key``) and ``layout`` (``wide``, ``records`` or ``cells``; default ``cells`` for
+    the cell schema and ``wide`` otherwise).
+    """
+    kind = location.get("type")
+    options = location.get("options") or {}
+    if kind == "table":
+        df = spark.table(location["table"])
+    elif location.get("path"):
+        df = spark.read.format(kind).options(**options).load(location["path"])
+    else:
+        raise ValueError(f"location needs a path or a catalog table: {location!r}")
+    key = location.get("key") or "row_key"
+    keys = [key] if isinstance(key, str) else list(key)
+    default_layout = "cells" if set(CELL_SCHEMA.fieldNames()) <= set(df.columns) else "wide"
+    layout = location.get("layout") or default_layout
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key column(s) {missing} not in {df.columns}")
+    if layout == "cells":
+        df = df.select(*[df[c].cast(t.dataType) for c, t in zip(CELL_SCHEMA.fieldNames(), CELL_SCHEMA.fields)])
+    return df, layout, keys
