@@ -218,41 +218,51 @@ def campaign_problems(docs: DataFrame) -> DataFrame:
     of type HBase or without a table; ``type`` a check type other than regex or regexWhere;
     ``missing`` a check without id or regex, a field without fieldName or a regexWhere without
     where; ``pattern`` a regex that is not a valid Java pattern; ``empty`` no checks at all.
-    Sound campaigns give no row.
+    Sound campaigns give no row. All problems come from one projection over one scan.
     """
-    parsed = parsed_campaigns(docs)
     null_id = F.lit(None).cast("string")
-    not_json = parsed.where(~F.col("is_json")).select("campaign", F.lit("json").alias("problem"), null_id.alias("check_id"))
-    ok = parsed.where("is_json")
-    loc = F.col("doc.location")
-    bad_location = ok.where(
-        loc.isNull() | F.coalesce(loc["type"] != LOCATION_TYPE, F.lit(True)) | loc["table"].isNull()
-    ).select("campaign", F.lit("location").alias("problem"), null_id.alias("check_id"))
-    n_checks = F.aggregate(
-        F.coalesce(F.col("doc.fieldsChecks"), F.array().cast(f"array<{_FIELD}>")),
-        F.lit(0),
-        lambda acc, fc: acc + F.coalesce(F.size(_field_checks(fc)), F.lit(0)).cast("int"),
+
+    def problem(name: str, check_id: Column | None = None) -> Column:
+        return F.struct(F.lit(name).alias("problem"), (null_id if check_id is None else check_id).alias("check_id"))
+
+    doc = F.col("doc")
+    loc = doc["location"]
+    fields = F.coalesce(doc["fieldsChecks"], F.array().cast(f"array<{_FIELD}>"))
+
+    def checks_of(fc: Column) -> Column:
+        return F.coalesce(_field_checks(fc), F.array().cast(f"array<{_CHECK}>"))
+
+    def check_problems(c: Column) -> Column:
+        return F.array(
+            F.when(~F.coalesce(c["type"].isin(*CHECK_TYPES), F.lit(False)), problem("type", c["id"])),
+            F.when(c["id"].isNull() | c["regex"].isNull(), problem("missing", c["id"])),
+            F.when((c["type"] == "regexWhere") & c["where"].isNull(), problem("missing", c["id"])),
+            F.when(c["regex"].isNotNull() & ~compiles(c["regex"]), problem("pattern", c["id"])),
+        )
+
+    per_field = F.flatten(
+        F.transform(
+            fields,
+            lambda fc: F.concat(
+                F.array(F.when(fc["fieldName"].isNull(), problem("missing"))),
+                F.flatten(F.transform(checks_of(fc), check_problems)),
+            ),
+        )
     )
-    empty = ok.where(n_checks <= 0).select("campaign", F.lit("empty").alias("problem"), null_id.alias("check_id"))
-    fields = ok.select("campaign", F.explode(F.col("doc.fieldsChecks")).alias("fc"))
-    no_name = fields.where(F.col("fc.fieldName").isNull()).select(
-        "campaign", F.lit("missing").alias("problem"), null_id.alias("check_id")
+    n_checks = F.aggregate(fields, F.lit(0), lambda acc, fc: acc + F.size(checks_of(fc)))
+    bad_location = loc.isNull() | F.coalesce(loc["type"] != LOCATION_TYPE, F.lit(True)) | loc["table"].isNull()
+    found = F.when(~F.col("is_json"), F.array(problem("json"))).otherwise(
+        F.concat(
+            F.array(F.when(bad_location, problem("location"))),
+            F.array(F.when(n_checks <= 0, problem("empty"))),
+            per_field,
+        )
+    )
+    return (
+        parsed_campaigns(docs)
+        .select("campaign", F.explode(F.array_compact(found)).alias("p"))
+        .select("campaign", "p.problem", "p.check_id")
     )
-    checks = fields.select("campaign", F.explode(_field_checks(F.col("fc"))).alias("c"))
-    cid = F.col("c.id")
-    per_check = checks.select(
-        "campaign",
-        cid.alias("check_id"),
-        F.array_compact(
-            F.array(
-                F.when(~F.coalesce(F.col("c.type").isin(*CHECK_TYPES), F.lit(False)), F.lit("type")),
-                F.when(cid.isNull() | F.col("c.regex").isNull(), F.lit("missing")),
-                F.when((F.col("c.type") == "regexWhere") & F.col("c.where").isNull(), F.lit("missing")),
-                F.when(F.col("c.regex").isNotNull() & ~compiles(F.col("c.regex")), F.lit("pattern")),
-            )
-        ).alias("problems"),
-    ).select("campaign", F.explode("problems").alias("problem"), "check_id")
-    return not_json.unionByName(bad_location).unionByName(empty).unionByName(no_name).unionByName(per_check)
 
 
 def valid_campaign_paths(docs: DataFrame) -> DataFrame:
