@@ -85,26 +85,29 @@ def fold_retries(parsed: DataFrame) -> DataFrame:
 
     Within one table, check and value, cells ordered by run time form chains where each gap is
     at most ``RETRY_WINDOW_MS``; the first cell of a chain is the observation, the rest are its
-    copies. Returns the parsed rows with ``is_copy`` and ``obs_run_ms`` (run time of the chain's
-    observation).
+    copies. The ordering runs on a slim projection (keys, run time and the value's SHA-256),
+    never on the listed keys themselves. Returns ``table_name, qualifier, value_id, is_copy,
+    obs_run_ms, n_copies``.
     """
-    p = parsed.withColumn("value_id", F.sha2(F.col("value"), 256))
+    slim = parsed.select("table_name", "check_id", "qualifier", "run_ms", F.sha2(F.col("value"), 256).alias("value_id"))
     w = Window.partitionBy(*_group_cols()).orderBy("run_ms", "qualifier")
     prev = F.lag("run_ms").over(w)
-    starts = p.withColumn(
-        "is_copy", F.coalesce((F.col("run_ms") - prev) <= RETRY_WINDOW_MS, F.lit(False))
-    )
+    starts = slim.withColumn("is_copy", F.coalesce((F.col("run_ms") - prev) <= RETRY_WINDOW_MS, F.lit(False)))
     chain = F.sum(F.when(F.col("is_copy"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    with_chain = starts.withColumn("chain", chain)
     wc = Window.partitionBy(*_group_cols(), "chain")
-    return with_chain.withColumn("obs_run_ms", F.min("run_ms").over(wc)).withColumn(
-        "n_copies", F.count(F.lit(1)).over(wc) - 1
+    return (
+        starts.withColumn("chain", chain)
+        .withColumn("obs_run_ms", F.min("run_ms").over(wc))
+        .withColumn("n_copies", F.count(F.lit(1)).over(wc) - 1)
+        .select("table_name", "qualifier", "value_id", "is_copy", "obs_run_ms", "n_copies")
     )
 
 
 def observations(parsed: DataFrame) -> DataFrame:
     """The real results: parsed rows that are not retry copies, with ``n_copies`` folded in."""
-    return fold_retries(parsed).where(~F.col("is_copy")).drop("is_copy", "chain", "obs_run_ms", "value_id")
+    folded = fold_retries(parsed).where(~F.col("is_copy")).select("table_name", "qualifier", "value_id", "n_copies")
+    keyed = parsed.withColumn("value_id", F.sha2(F.col("value"), 256))
+    return keyed.join(folded, ["table_name", "qualifier", "value_id"]).drop("value_id")
 
 
 def latest_results(parsed: DataFrame, by_count: bool = True) -> DataFrame:
