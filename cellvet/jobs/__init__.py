@@ -35,6 +35,8 @@ JOBS = {
     "uncovered_fields": campaigns.uncovered_fields,
     "misspelt_rule_fields": campaigns.misspelt_rule_fields,
     "campaign_directory_audit": campaigns.campaign_directory_audit,
+    "field_rule_coverage": campaigns.field_rule_coverage,
+    "customer_format_audit": audits.customer_format_audit,
     "campaign_scorecards": campaigns.campaign_scorecards,
     "where_scope_counts": campaigns.where_scope_counts,
     "current_cell_values": cells.current_cell_values,

@@ -10,6 +10,7 @@ from cellvet.operators.audit import audit_many
 from cellvet.operators.current import row_values
 from cellvet.operators.summary import failure_summary
 from cellvet.plans.campaign import (
+    valid_campaign_paths,
     campaign_files,
     campaign_problems,
     campaign_rules,
@@ -131,6 +132,32 @@ def misspelt_rule_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def field_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and field, the sound campaigns and checks that read it (checked or where field).
+
+    ``table_name, field, role, campaign, check_ids, n_rows``: role ``checked`` for the field a
+    check is on, ``where`` for a field its where condition compares; ``n_rows`` counts the rows
+    of the table holding the field (0 when none does, as for a misspelt field).
+    """
+    cat = default_catalog(data_dir)
+    docs = cat.docs(spark)
+    valid = valid_campaign_paths(docs).select("campaign")
+    rules = campaign_rules(docs).join(valid, "campaign", "left_semi")
+    checked = rules.select("table_name", "field", F.lit("checked").alias("role"), "campaign", "check_id")
+    where = rules.select(
+        "table_name", F.explode("where_pairs.field").alias("field"), F.lit("where").alias("role"), "campaign", "check_id"
+    )
+    coverage = (
+        checked.unionByName(where)
+        .groupBy("table_name", "field", "role", "campaign")
+        .agg(F.array_sort(F.collect_set("check_id")).alias("check_ids"))
+    )
+    stored = _table_fields(spark, cat)
+    return coverage.join(stored, ["table_name", "field"], "left").withColumn(
+        "n_rows", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint")
+    )
+
+
 def campaign_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound campaign of every folder over its table, one failure summary per campaign.
 
@@ -155,16 +182,31 @@ def campaign_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign files that will not run, with their reasons (``campaign, problem, check_id``)."""
+    """Campaign files that will not run, with their reasons and the rows they leave unaudited.
+
+    ``campaign, problem, check_id, table_name, n_rows``: ``n_rows`` is the number of rows of the
+    campaign's table (null when the location names no known table), the audit gap it leaves.
+    """
     cat = default_catalog(data_dir)
-    problems = campaign_problems(cat.docs(spark))
+    docs = cat.docs(spark)
+    parsed = parsed_campaigns(docs).select("campaign", F.col("doc.location.table").alias("table_name"))
+    problems = campaign_problems(docs)
     unknown = (
-        parsed_campaigns(cat.docs(spark))
-        .where(F.col("is_json") & F.col("doc.location.table").isNotNull())
-        .where(~F.col("doc.location.table").isin(*sorted(cat.tables)))
+        parsed.where(F.col("table_name").isNotNull() & ~F.col("table_name").isin(*sorted(cat.tables)))
         .select("campaign", F.lit("table").alias("problem"), F.lit(None).cast("string").alias("check_id"))
     )
-    return problems.unionByName(unknown)
+    sizes = None
+    for location, export in sorted(cat.tables.items()):
+        n = cat.cells(spark, export).select("row_key").distinct().select(F.lit(location).alias("table_name")).groupBy(
+            "table_name"
+        ).agg(F.count(F.lit(1)).alias("n_rows"))
+        sizes = n if sizes is None else sizes.unionByName(n)
+    return (
+        problems.unionByName(unknown)
+        .join(parsed, "campaign", "left")
+        .join(sizes, "table_name", "left")
+        .select("campaign", "problem", "check_id", "table_name", "n_rows")
+    )
 
 
 def campaign_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:

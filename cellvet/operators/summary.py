@@ -22,6 +22,11 @@ def failure_counts(fails: DataFrame, by: Sequence[str] = ("check_id",)) -> DataF
     return fails.groupBy(*by).agg(F.count(F.lit(1)).alias("n_failed"))
 
 
+def failure_keys(fails: DataFrame, by: Sequence[str] = ("check_id",)) -> DataFrame:
+    """``by..., failed_keys``: every failing key per check id, ascending, duplicates kept."""
+    return fails.groupBy(*by).agg(F.sort_array(F.collect_list("row_key")).alias("failed_keys"))
+
+
 def failure_summary(fails: DataFrame, by: Sequence[str] = ("check_id",)) -> DataFrame:
     """``by..., n_failed, failed_keys``: every failing key per check id, ascending."""
     return fails.groupBy(*by).agg(

@@ -29,6 +29,16 @@ from cellvet.plans.campaign import Check
 ValueOf = Callable[[str], Column]
 
 
+def field_value(value_of: ValueOf, field: str) -> Column:
+    """The optional value of a named field (null when the row lacks it)."""
+    return value_of(field)
+
+
+def field_exists(value_of: ValueOf, field: str) -> Column:
+    """Whether the row holds the field; an empty string counts as present."""
+    return value_of(field).isNotNull()
+
+
 def where_any(check: Check, value_of: ValueOf) -> Column:
     """True when some ``where`` pair holds exactly; False for an empty list; never null."""
     cond = F.lit(False)

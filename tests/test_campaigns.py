@@ -41,6 +41,7 @@ def docs(spark):
         doc("/c/notes.json", GOOD),
         doc("/c/EDQ_upper.json", GOOD),
         doc("/c/sub/edq_sub.json", GOOD),
+        # made up for the test: a body cut off mid-document, so not JSON
         doc("/c/edq_broken.json", '{"location": {"type": "HBase"'),
         doc("/c/edq_cassandra.json", {**GOOD, "location": {"type": "Cassandra", "table": "crm:Site"}}),
         doc(

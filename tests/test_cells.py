@@ -8,6 +8,7 @@ from cellvet.operators.summary import failure_summary
 from cellvet.plans.campaign import Campaign, Check
 from cellvet.sources.cells import CELL_SCHEMA
 
+# Made-up cells for the test; ("d", b"a\xff") is deliberately not valid UTF-8.
 CELLS = [
     ("a", "d", "code", b"old", 1),
     ("a", "d", "code", b"123", 2),

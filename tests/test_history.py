@@ -13,6 +13,7 @@ def cell(table, check, run, keys, n=None):
 
 @pytest.fixture(scope="module")
 def results(spark):
+    # made-up result cells: a retry chain, an exact repeat and two cells of the wrong form
     rows = [
         cell("crm:Site", "1", 1000, ["b", "a"]),
         cell("crm:Site", "1", 6000, ["b", "a"]),  # retry copy of 1000
