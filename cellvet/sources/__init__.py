@@ -8,6 +8,7 @@ from cellvet.sources.cells import (
     read_campaign_docs,
     read_cells,
     read_table,
+    scan_location,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "read_campaign_docs",
     "read_cells",
     "read_table",
+    "scan_location",
 ]

@@ -46,9 +46,12 @@ def _state_function(fields: list[tuple[str, str]]):
                 sub = pdf[(pdf["family"] == fam) & (pdf["qualifier"] == qual)]
                 if sub.empty:
                     continue
-                best = max(zip(sub["ts"].tolist(), sub["value"].tolist()), key=lambda tv: (tv[0], bytes(tv[1])))
-                if ts[i] is None or (best[0], bytes(best[1])) > (ts[i], bytes(vals[i])):
-                    ts[i], vals[i] = int(best[0]), bytes(best[1])
+                # newest version of this chunk: vectorised max of ts, then the greatest bytes
+                # among the (few) versions sharing it
+                top_ts = int(sub["ts"].max())
+                top_val = max(bytes(v) for v in sub.loc[sub["ts"] == top_ts, "value"])
+                if ts[i] is None or (top_ts, top_val) > (ts[i], bytes(vals[i])):
+                    ts[i], vals[i] = top_ts, top_val
         state.update((ts, vals, True))
         row = {"row_key": [key[0]], "seen_before": [seen]}
         for i in range(n):
