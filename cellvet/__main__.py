@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
         for path, result in sorted(run_campaign_directory(spark, args.data_dir, args.results_dir, run_ms).items()):
             print(f"{path}: {result}")
     else:
-        JOBS[args.name](spark, args.data_dir).write.mode("overwrite").parquet(args.out_dir)
+        JOBS[args.name](spark, args.data_dir).write.parquet(args.out_dir)
 
 
 if __name__ == "__main__":

@@ -461,13 +461,11 @@ def run_audit(
     fails = audit_failures(cells, camp).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = failure_summary(fails)
-        save_results(summary_cells(summary, camp.table, run_ms), results_dir, camp.table, run_ms, camp.path)
+        saved = save_results(summary_cells(summary, camp.table, run_ms), results_dir, camp.table, run_ms, camp.path)
         print_report(failure_report(fails, k=10), out=out)
     finally:
         fails.unpersist()
-    from cellvet.operators.sinks import run_path
-
-    return spark.read.parquet(run_path(results_dir, camp.table, run_ms, camp.path))
+    return spark.read.parquet(saved)
 
 
 def run_campaign_directory(

@@ -49,7 +49,7 @@ def invalid_utf8_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_invalid_utf8_quarantine(spark: SparkSession, data_dir: str, dest: str) -> None:
     """Write the site and contact cells that are not UTF-8 to a quarantine table."""
-    invalid_utf8_cells(spark, data_dir).write.mode("overwrite").parquet(dest)
+    invalid_utf8_cells(spark, data_dir).write.parquet(dest)
 
 
 def duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def parse_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_parsed_history(spark: SparkSession, data_dir: str, dest: str, quarantine: str) -> None:
     """Write the typed history to ``dest`` and the cells that do not parse to ``quarantine``."""
-    parse_result_history(spark, data_dir).write.mode("overwrite").parquet(dest)
-    unparsed_result_cells(spark, data_dir).write.mode("overwrite").parquet(quarantine)
+    parse_result_history(spark, data_dir).write.parquet(dest)
+    unparsed_result_cells(spark, data_dir).write.parquet(quarantine)
 
 
 def unparsed_result_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ Every write goes through Spark's own writers and their commit protocol, so a tas
 speculated on another executor never leaves a second copy: files appear in the destination only
 when the job commits.
 
-* :func:`save_results` writes one run's result cells to
-  ``<dest>/campaign=<c>/table=<t>/run_ms=<R>``,
-  overwriting only that folder: rerunning run R replaces run R (also when it now finds no
-  failure), and other runs stay readable. Reading ``dest`` gives the whole history.
+* :func:`save_results` writes one run's result cells under
+  ``<dest>/campaign=<c>/table=<t>/run_ms=<R>`` (in a new attempt folder),
+  so rerunning run R replaces run R for readers (also when it now finds no failure), and other
+  runs stay readable. Reading ``dest`` gives the whole history, newest attempt of each run.
 * :class:`VersionedTable` keeps a table as numbered snapshots ``<root>/v=<n>``. A merge writes
   the next snapshot; readers take the greatest committed one. A job stopped mid-write leaves no
-  committed files, so a restart simply writes that version again.
+  committed files, so a restart simply writes that version again (as a newer attempt).
+
+Nothing here deletes files: see :mod:`cellvet.operators.folders`.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cellvet.operators.folders import latest_attempts, new_attempt, read_latest
 from cellvet.sources.cells import CELL_SCHEMA
 
 
@@ -36,13 +39,13 @@ def run_path(dest: str, table: str, run_ms: int, campaign: str = "") -> str:
 def save_results(
     cells: DataFrame, dest: str, table: str, run_ms: int, campaign: str = "", fmt: str = "parquet"
 ) -> str:
-    """Write one run's result cells, replacing that run only; returns the run folder."""
-    path = run_path(dest, table, run_ms, campaign)
-    cells.select(*CELL_SCHEMA.fieldNames()).write.format(fmt).mode("overwrite").save(path)
+    """Write one run's result cells, replacing that run only; returns the attempt folder."""
+    path = new_attempt(run_path(dest, table, run_ms, campaign))
+    cells.select(*CELL_SCHEMA.fieldNames()).write.format(fmt).save(path)
     return path
 
 
-def read_results(spark: SparkSession, dest: str, fmt: str = "parquet") -> DataFrame:
+def read_results(spark: SparkSession, dest: str) -> DataFrame:
     """Every saved run under ``dest``: result cells plus ``campaign``, ``table`` and ``run_ms``."""
     from pyspark.sql import types as T
 
@@ -50,20 +53,24 @@ def read_results(spark: SparkSession, dest: str, fmt: str = "parquet") -> DataFr
         [*CELL_SCHEMA.fields, T.StructField("campaign", T.StringType()), T.StructField("table", T.StringType()),
          T.StructField("run_ms", T.LongType())]
     )
-    return spark.read.format(fmt).schema(schema).option("basePath", dest).load(dest)
+    df = read_latest(spark, dest, T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
+    if df is None:
+        return spark.createDataFrame([], schema)
+    return df
 
 
 def write_split(df: DataFrame, condition, passed_path: str, failed_path: str, fmt: str = "parquet") -> None:
     """Write rows meeting ``condition`` to one table and the others to a second one.
 
-    The input is persisted once so that the two writes do not recompute it.
+    The input is persisted once so that the two writes do not recompute it. Both paths must
+    be new (nothing is overwritten).
     """
     from pyspark import StorageLevel
 
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cached.where(condition).write.format(fmt).mode("overwrite").save(passed_path)
-        cached.where(~condition).write.format(fmt).mode("overwrite").save(failed_path)
+        cached.where(condition).write.format(fmt).save(passed_path)
+        cached.where(~condition).write.format(fmt).save(failed_path)
     finally:
         cached.unpersist()
 
@@ -75,23 +82,30 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _versions(self) -> dict[int, str]:
+        out = {}
+        for location, folder in latest_attempts(self.spark, self.root).items():
+            last = location.rsplit("/", 1)[-1]
+            if last.startswith("v="):
+                out[int(last[2:])] = folder
+        return out
+
     def latest_version(self) -> int | None:
-        try:
-            df = self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
-        if "v" not in df.columns:
-            return None
-        return df.select(F.max("v")).first()[0]
+        versions = self._versions()
+        return max(versions) if versions else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v is None:
+        versions = self._versions()
+        if not versions:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={v}")
+        v = max(versions) if version is None else version
+        return self.spark.read.parquet(versions[v]) if v in versions else None
+
+    def write_version(self, df: DataFrame, version: int) -> int:
+        """Write ``df`` as snapshot ``version`` (a new attempt; readers take the newest)."""
+        df.write.parquet(new_attempt(f"{self.root}/v={version}"))
+        return version
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot and return its number."""
-        v = (self.latest_version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={v}")
-        return v
+        return self.write_version(df, (self.latest_version() or 0) + 1)

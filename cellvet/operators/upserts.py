@@ -55,7 +55,7 @@ def merge_result_history(spark: SparkSession, root: str, result_cells: DataFrame
             F.sort_array(H.split_keys(F.make_valid_utf8(F.col("value").cast("string")))).alias("keys"),
             F.col("n_copies").cast("bigint").alias("n_copies"),
         )
-        table.write.mode("overwrite").parquet(f"{target.root}/v={version}")
+        target.write_version(table, version)
     return target.read(version)
 
 
@@ -94,6 +94,6 @@ def upsert_verdicts(spark: SparkSession, root: str, cells: DataFrame, campaign:
     )
     table = fresh if keep is None else keep.unionByName(fresh)
     version = (state.latest_version() or 0) + 1
-    table.write.mode("overwrite").parquet(f"{target.root}/v={version}")
-    fps.write.mode("overwrite").parquet(f"{state.root}/v={version}")
+    target.write_version(table, version)
+    state.write_version(fps, version)
     return target.read(version)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellvet.operators.folders import new_attempt, read_latest
 from cellvet.sources.cells import CELL_SCHEMA
 
 
@@ -24,17 +25,23 @@ def as_stream_path(path: str) -> str:
 
 
 def batch_writer(out: str, fmt: str = "parquet"):
-    """``foreachBatch`` function writing each batch to ``<out>/batch_id=<id>``, overwriting it."""
+    """``foreachBatch`` function writing each batch under ``<out>/batch_id=<id>``.
+
+    A replayed batch writes a newer attempt, which readers take instead of the earlier one.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.format(fmt).mode("overwrite").save(f"{out}/batch_id={batch_id}")
+        df.write.format(fmt).save(new_attempt(f"{out}/batch_id={batch_id}"))
 
     return write
 
 
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Everything the batch writer wrote, with its ``batch_id`` column."""
-    return spark.read.schema(f"{schema}, batch_id bigint").option("basePath", out).parquet(out)
+    """Everything the batch writer wrote (newest attempt per batch), with its ``batch_id``."""
+    df = read_latest(spark, out, f"{schema}, batch_id bigint, attempt string")
+    if df is None:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return df
 
 
 def latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:

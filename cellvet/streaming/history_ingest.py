@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellvet.operators import history as H
+from cellvet.operators.folders import new_attempt
 from cellvet.streaming.common import as_stream_path, read_batches, stream_cells
 
 PARSED_SCHEMA = (
@@ -29,8 +30,8 @@ def start_history_ingest(spark: SparkSession, source: str, out: str, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.drop("value_id")
         parsed = H.parse_results(b).select(*[c.split()[0] for c in PARSED_SCHEMA.split(", ")])
-        parsed.write.mode("overwrite").parquet(f"{out}/parsed/batch_id={batch_id}")
-        H.unparsed_results(b).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        parsed.write.parquet(new_attempt(f"{out}/parsed/batch_id={batch_id}"))
+        H.unparsed_results(b).write.parquet(new_attempt(f"{out}/quarantine/batch_id={batch_id}"))
 
     writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
