@@ -403,6 +403,10 @@ SITE_FORMAT_SUMMARY_SQL = SITE_FORMAT_FAILURES_SQL + r"""
 SELECT check_id, count(*) AS n_failed, list(row_key ORDER BY row_key) AS failed_keys FROM f GROUP BY check_id
 """
 
+SITE_FORMAT_COUNTS_SQL = SITE_FORMAT_FAILURES_SQL + r"""
+SELECT check_id, count(*) AS n_failed FROM f GROUP BY check_id
+"""
+
 SITE_FORMAT_REPORT_LINES_SQL = SITE_FORMAT_FAILURES_SQL + r"""
 SELECT check_id,
        'rule : ' || check_id || ' |||||| List(' || array_to_string(list(row_key ORDER BY row_key)[1:10], ', ')
@@ -575,3 +579,84 @@ SELECT check_id, count(*) AS n_failed,
        array_to_string(list(row_key ORDER BY row_key)[1:10], ',') AS sample_keys
 FROM v WHERE NOT passed GROUP BY check_id
 """
+
+
+# Reference SQL pieces (DuckDB) over the site export: one row per distinct site with the current
+# value of each field the site campaigns read. Presence is taken from the stored bytes; these
+# fields hold ASCII codes, so try(decode()) gives the same text as a replacing decoder.
+_SITE_ROWS_SQL = r"""
+WITH newest AS (
+  SELECT row_key, family || ':' || qualifier AS field, value FROM (
+    SELECT row_key, family, qualifier, value,
+           row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+    FROM site_cells__SCOPE__) WHERE rn = 1),
+v AS (
+  SELECT k.row_key,
+         max(CASE WHEN n.field = 'd:Siret' THEN try(decode(n.value)) END) AS siret,
+         max(CASE WHEN n.field = 'd:tGerance' THEN try(decode(n.value)) END) AS gerance,
+         max(CASE WHEN n.field = 'd:tSupprime' THEN try(decode(n.value)) END) AS supprime,
+         max(CASE WHEN n.field = 'd:IdSite' THEN try(decode(n.value)) END) AS idsite,
+         max(CASE WHEN n.field = 'l:Act_' THEN try(decode(n.value)) END) AS act,
+         bool_or(n.field = 'd:Siret') AS has_siret, bool_or(n.field = 'd:tGerance') AS has_gerance,
+         bool_or(n.field = 'd:tSupprime') AS has_supprime, bool_or(n.field = 'd:IdSite') AS has_idsite,
+         bool_or(n.field = 'l:Act_') AS has_act
+  FROM (SELECT DISTINCT row_key FROM site_cells__SCOPE__) k LEFT JOIN newest n ON n.row_key = k.row_key
+  GROUP BY k.row_key),
+verdicts AS (
+  SELECT row_key, 'd:Siret' AS field, '1' AS check_id, coalesce(has_siret, false) AS present,
+         coalesce(regexp_full_match(siret, '[0-9]{14}'), false) AS passed FROM v
+  UNION ALL SELECT row_key, 'd:tGerance', '2', coalesce(has_gerance, false),
+         coalesce(regexp_full_match(gerance, 'ORION|LYRA'), false) FROM v
+  UNION ALL SELECT row_key, 'd:tSupprime', '3', coalesce(has_supprime, false),
+         coalesce(regexp_full_match(supprime, 'true|false'), false) FROM v
+  UNION ALL SELECT row_key, 'd:IdSite', '4', coalesce(has_idsite, false),
+         coalesce(regexp_full_match(idsite, '[0-9]{15}'), false) FROM v)
+"""
+
+CHECK_SCORECARD_SQL = _SITE_ROWS_SQL.replace("__SCOPE__", "") + r"""
+SELECT field, check_id, count(*) AS n_rows, count(*) FILTER (WHERE NOT present) AS n_absent,
+       count(*) FILTER (WHERE NOT passed) AS n_failed,
+       1 - (count(*) FILTER (WHERE NOT passed)) / count(*) AS pass_rate
+FROM verdicts GROUP BY field, check_id
+"""
+
+QUARANTINE_FAILING_ROWS_SQL = _SITE_ROWS_SQL.replace("__SCOPE__", "") + r"""
+SELECT row_key, CASE WHEN count(*) FILTER (WHERE NOT passed) = 0 THEN 'clean' ELSE 'quarantine' END AS status,
+       coalesce(list_sort(list(DISTINCT check_id) FILTER (WHERE NOT passed)), []::VARCHAR[]) AS failed_checks
+FROM verdicts GROUP BY row_key
+"""
+
+AUDIT_AS_OF_SQL = _SITE_ROWS_SQL.replace("__SCOPE__", " WHERE ts <= 1775000000000") + r"""
+SELECT check_id, count(*) AS n_failed, list(row_key ORDER BY row_key) AS failed_keys
+FROM verdicts WHERE NOT passed GROUP BY check_id
+"""
+
+# The activity campaign: l:Act_ must be a boolean word, and must be 'true' where the site is
+# not deleted (d:tSupprime exactly 'false'); with optional fields an absent l:Act_ passes both.
+_SITE_ACTIVITY_FAILS_SQL = r"""
+, activity AS (
+  SELECT row_key, '1' AS check_id, coalesce(has_act, false) AS present,
+         coalesce(regexp_full_match(act, 'true|false'), false) AS passed FROM v
+  UNION ALL SELECT row_key, '2', coalesce(has_act, false),
+         coalesce(regexp_full_match(act, 'true'), false) AND coalesce(supprime = 'false', false) FROM v)
+"""
+
+SITE_ACTIVITY_SUMMARY_SQL = _SITE_ROWS_SQL.replace("__SCOPE__", "") + _SITE_ACTIVITY_FAILS_SQL + r"""
+SELECT check_id, count(*) AS n_failed, list(row_key ORDER BY row_key) AS failed_keys
+FROM activity WHERE NOT passed GROUP BY check_id
+"""
+
+OPTIONAL_FIELD_AUDIT_SQL = _SITE_ROWS_SQL.replace("__SCOPE__", "") + _SITE_ACTIVITY_FAILS_SQL + r"""
+SELECT '/campaigns/site/edq_site_format.json' AS campaign, check_id, count(*) AS n_failed,
+       list(row_key ORDER BY row_key) AS failed_keys
+FROM verdicts WHERE NOT passed GROUP BY check_id
+UNION ALL
+SELECT '/campaigns/site/edq_site_activity', check_id, count(*), list(row_key ORDER BY row_key)
+FROM activity WHERE present AND NOT passed GROUP BY check_id
+"""
+
+# The user campaign with its keys (user values are valid UTF-8); '.' is Java's (no line ends).
+USER_PHONE_SUMMARY_SQL = USER_FAILURE_COUNTS_SQL.replace(
+    "SELECT check_id, count(*) AS n_failed FROM f GROUP BY check_id",
+    "SELECT check_id, count(*) AS n_failed, list(row_key ORDER BY row_key) AS failed_keys FROM f GROUP BY check_id",
+)

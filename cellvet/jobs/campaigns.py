@@ -340,3 +340,53 @@ SELECT path, dir_path, starts_with(file_name, 'edq') AS selected,
        CASE WHEN starts_with(file_name, 'edq') THEN NULL ELSE 'name' END AS reason
 FROM campaign_docs
 """
+
+
+# Reference SQL (DuckDB) for the scope counts of the three cross-field checks of the sound
+# campaigns (site activity check 2 on the deleted flag, contact check 7 on civility, user check
+# 2 on the precomposed management code).
+WHERE_SCOPE_COUNTS_SQL = r"""
+WITH sc AS (
+  SELECT row_key, family || ':' || qualifier AS field, try(decode(value)) AS v FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+    FROM site_cells) WHERE rn = 1),
+st AS (
+  SELECT k.row_key,
+         max(CASE WHEN field = 'l:Act_' THEN v END) AS act,
+         max(CASE WHEN field = 'd:tSupprime' THEN v END) AS supprime
+  FROM (SELECT DISTINCT row_key FROM site_cells) k LEFT JOIN sc USING (row_key) GROUP BY k.row_key),
+cc AS (
+  SELECT row_key, family || ':' || qualifier AS field, try(decode(value)) AS v FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+    FROM contact_cells) WHERE rn = 1),
+c AS (
+  SELECT k.row_key,
+         max(CASE WHEN field = 'd:Telephone' THEN v END) AS phone,
+         max(CASE WHEN field = 'd:Civilite' THEN v END) AS civ
+  FROM (SELECT DISTINCT row_key FROM contact_cells) k LEFT JOIN cc USING (row_key) GROUP BY k.row_key),
+uc AS (
+  SELECT row_key, family || ':' || qualifier AS field, decode(value) AS v FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+    FROM user_cells) WHERE rn = 1),
+u AS (
+  SELECT k.row_key,
+         max(CASE WHEN field = 'd:PhoneNumeber' THEN v END) AS phone,
+         max(CASE WHEN field = 'd:tGerance' THEN v END) AS gerance
+  FROM (SELECT DISTINCT row_key FROM user_cells) k LEFT JOIN uc USING (row_key) GROUP BY k.row_key),
+s AS (
+  SELECT '/campaigns/site/edq_site_activity' AS campaign, '2' AS check_id,
+         coalesce(supprime = 'false', false) AS in_scope,
+         coalesce(regexp_full_match(act, 'true'), false) AS holds FROM st
+  UNION ALL
+  SELECT '/campaigns/contact/edq_contact_names.json', '7',
+         coalesce(civ IN ('M', 'MME'), false) AS in_scope,
+         coalesce(regexp_full_match(phone, '0[1-9][0-9]{8}'), false) AS holds FROM c
+  UNION ALL
+  SELECT '/campaigns/user/edq_user_phone.json', '2', coalesce(gerance = 'Lyr' || chr(225), false),
+         coalesce(regexp_full_match(phone, '0[67][0-9]{8}'), false) FROM u)
+SELECT campaign, check_id,
+       count(*) FILTER (WHERE in_scope) AS n_in_scope, count(*) FILTER (WHERE NOT in_scope) AS n_out_scope,
+       count(*) FILTER (WHERE in_scope AND NOT holds) AS n_fail_in_scope,
+       count(*) FILTER (WHERE NOT in_scope) AS n_fail_out_scope
+FROM s GROUP BY campaign, check_id
+"""

@@ -123,3 +123,32 @@ LATEST_RESULTS_PER_CHECK_SQL = _PARSED_SQL + r"""
 SELECT table_name, check_id, run_ms, n_failed, keys FROM parsed
 QUALIFY row_number() OVER (PARTITION BY table_name, check_id ORDER BY run_ms DESC, n_failed DESC, value DESC) = 1
 """
+
+NEW_AND_FIXED_KEYS_SQL = _OBSERVATIONS_SQL + r""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name, check_id ORDER BY run_ms DESC) AS recency FROM obs),
+k AS (SELECT DISTINCT table_name, check_id, recency, unnest(keys) AS row_key FROM ranked WHERE recency <= 2)
+SELECT table_name, check_id, row_key, CASE WHEN min(recency) = 1 THEN 'new' ELSE 'fixed' END AS status
+FROM k GROUP BY table_name, check_id, row_key HAVING count(*) = 1
+"""
+
+PERSISTENT_FAILURES_SQL = _OBSERVATIONS_SQL + r""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name, check_id ORDER BY run_ms DESC) AS recency,
+                  count(*) OVER (PARTITION BY table_name, check_id) AS n_obs FROM obs),
+last3 AS (SELECT * FROM ranked WHERE recency <= 3 AND n_obs >= 3),
+k AS (SELECT DISTINCT table_name, check_id, run_ms, unnest(keys) AS row_key FROM last3)
+SELECT k.table_name, k.check_id, k.row_key, min(f.first_run_ms) AS first_run_ms
+FROM k JOIN (SELECT table_name, check_id, min(run_ms) AS first_run_ms FROM last3 GROUP BY 1, 2) f
+  USING (table_name, check_id)
+GROUP BY k.table_name, k.check_id, k.row_key HAVING count(*) = 3
+"""
+
+FAILURE_SPIKES_SQL = _OBSERVATIONS_SQL + r""",
+w AS (
+  SELECT table_name, check_id, run_ms, n_failed,
+         list(n_failed) OVER (PARTITION BY table_name, check_id ORDER BY run_ms
+                              ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS prior
+  FROM obs)
+SELECT table_name, check_id, run_ms, n_failed, list_sort(prior)[3] AS baseline,
+       CASE WHEN list_sort(prior)[3] = 0 THEN NULL ELSE n_failed / list_sort(prior)[3] END AS ratio
+FROM w WHERE len(prior) = 5 AND n_failed > 2 * list_sort(prior)[3]
+"""

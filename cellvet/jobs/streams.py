@@ -47,3 +47,18 @@ def stream_current_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "audit-stream")
     _run(start_current_audit(spark, cat.path_of("site_cells"), camp, f"{work}/out", f"{work}/checkpoint"))
     return current_counts(spark, f"{work}/out")
+
+
+# Reference SQL (DuckDB): the batch equivalent of the windowed stream, every cell of a checked
+# field checked alone and counted in the UTC day of its ts.
+STREAM_WINDOW_FAILURES_SQL = r"""
+WITH c AS (SELECT family || ':' || qualifier AS field, try(decode(value)) AS v, ts FROM site_cells),
+r AS (
+  SELECT ts, '1' AS check_id, NOT coalesce(regexp_full_match(v, '[0-9]{14}'), false) AS failed FROM c WHERE field = 'd:Siret'
+  UNION ALL SELECT ts, '2', NOT coalesce(regexp_full_match(v, 'ORION|LYRA'), false) FROM c WHERE field = 'd:tGerance'
+  UNION ALL SELECT ts, '3', NOT coalesce(regexp_full_match(v, 'true|false'), false) FROM c WHERE field = 'd:tSupprime'
+  UNION ALL SELECT ts, '4', NOT coalesce(regexp_full_match(v, '[0-9]{15}'), false) FROM c WHERE field = 'd:IdSite')
+SELECT epoch_ms((ts // 86400000) * 86400000) AS window_start, check_id,
+       count(*) AS n_cells, count(*) FILTER (WHERE failed) AS n_failed
+FROM r GROUP BY 1, 2
+"""

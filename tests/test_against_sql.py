@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from cellvet.jobs import audits, campaigns, cells, history
+from cellvet.jobs import audits, campaigns, cells, history, streams
 
 CASES = {
     "site_format": (audits.site_format_audit, audits.SITE_FORMAT_SUMMARY_SQL),
@@ -22,6 +22,20 @@ CASES = {
     "trend": (history.failure_trend, history.FAILURE_TREND_SQL),
     "keys": (history.key_failure_history, history.KEY_FAILURE_HISTORY_SQL),
     "latest": (history.latest_results_per_check, history.LATEST_RESULTS_PER_CHECK_SQL),
+    "customer": (audits.customer_format_audit, audits.CUSTOMER_FORMAT_REPORT_SQL),
+    "scorecard": (audits.check_scorecard, audits.CHECK_SCORECARD_SQL),
+    "quarantine": (audits.quarantine_failing_rows, audits.QUARANTINE_FAILING_ROWS_SQL),
+    "as_of": (audits.audit_as_of, audits.AUDIT_AS_OF_SQL),
+    "activity": (audits.site_activity_audit, audits.SITE_ACTIVITY_SUMMARY_SQL),
+    "optional": (audits.optional_field_audit, audits.OPTIONAL_FIELD_AUDIT_SQL),
+    "user": (audits.user_phone_audit, audits.USER_PHONE_SUMMARY_SQL),
+    "wide_user": (audits.wide_layout_audit, audits.USER_PHONE_SUMMARY_SQL),
+    "stream_audit": (streams.stream_current_audit, audits.SITE_FORMAT_COUNTS_SQL),
+    "stream_windows": (streams.stream_window_failures, streams.STREAM_WINDOW_FAILURES_SQL),
+    "where_scope": (campaigns.where_scope_counts, campaigns.WHERE_SCOPE_COUNTS_SQL),
+    "new_fixed": (history.new_and_fixed_keys, history.NEW_AND_FIXED_KEYS_SQL),
+    "persistent": (history.persistent_failures, history.PERSISTENT_FAILURES_SQL),
+    "spikes": (history.failure_spikes, history.FAILURE_SPIKES_SQL),
 }
 
 
