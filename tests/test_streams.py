@@ -55,9 +55,12 @@ SITE_RULES = Campaign(
 def test_current_audit_equals_batch(spark, sf_small, scratch_dir):
     cells = read_cells(spark, f"{sf_small}/site_cells.parquet")
     stage = os.path.join(scratch_dir, "src")
-    write_parts(cells, stage, 3)
+    write_parts(cells, stage + "/a", 2)
+    write_parts(cells, stage + "/b", 3)  # repeats every cell again in later batches
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    run(start_current_audit(spark, stage + "/*", SITE_RULES, out, ck))
+    # stop after the first folder, then restart on both with the same checkpoint
+    run(start_current_audit(spark, stage + "/a/*", SITE_RULES, out, ck))
+    run(start_current_audit(spark, stage + "/*/*", SITE_RULES, out, ck))
     got = {r.check_id: r.n_failed for r in current_counts(spark, out).collect()}
     want = {r.check_id: r.n_failed for r in failure_counts(audit_failures(cells, SITE_RULES)).collect()}
     assert got == want
@@ -73,3 +76,21 @@ def test_window_failures_equal_batch_counts(spark, sf_small, scratch_dir):
     assert got.agg(F.sum("n_cells")).first()[0] == cells.where(
         F.concat_ws(":", "family", "qualifier").isin("d:Siret", "d:tGerance", "d:tSupprime", "d:IdSite")
     ).count()
+
+
+def test_window_drops_cells_later_than_the_delay(spark, scratch_dir):
+    from cellvet.sources.cells import CELL_SCHEMA
+
+    day = 86_400_000
+    # made-up cells: a first file at day 20, then a file holding a cell 19 days late (dropped)
+    # and one 5 days late (counted)
+    first = [("r1", "d", "Siret", bytearray(b"12345678901234"), 20 * day)]
+    late = [("r2", "d", "Siret", bytearray(b"x"), 1 * day), ("r3", "d", "Siret", bytearray(b"y"), 15 * day)]
+    stage = os.path.join(scratch_dir, "src")
+    spark.createDataFrame(first, CELL_SCHEMA).coalesce(1).write.parquet(stage + "/p0")
+    spark.createDataFrame(late, CELL_SCHEMA).coalesce(1).write.parquet(stage + "/p1")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    run(start_window_failures(spark, stage + "/p0/*", SITE_RULES, out, ck))
+    run(start_window_failures(spark, stage + "/*/*", SITE_RULES, out, ck))
+    got = sorted((r.window_start.day, r.n_cells, r.n_failed) for r in window_counts(spark, out).collect())
+    assert got == [(16, 1, 1), (21, 1, 0)]
