@@ -7,10 +7,26 @@ Each job takes ``(spark, data_dir)``: ``data_dir`` holds the cell exports (``sit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellvet.operators.audit import audit_failures, audit_verdicts
+from cellvet.functions.regex import anchored
+from cellvet.functions.text import field_name
+from cellvet.jobs.campaigns import rejected_campaigns
+from cellvet.operators import history as H
+from cellvet.operators.audit import (
+    audit_failures,
+    audit_verdicts,
+    cell_rows,
+    layout_failures,
+    validate_patterns,
+    wide_failures,
+)
+from cellvet.operators.current import cells_to_wide
+from cellvet.operators.sinks import save_results, write_split
+from cellvet.plans.checks import check_column
+from cellvet.session import scratch_path
 from cellvet.operators.summary import (
     failure_counts,
     failure_report,
@@ -19,8 +35,8 @@ from cellvet.operators.summary import (
     report_lines,
     summary_cells,
 )
-from cellvet.plans.campaign import Campaign, load_campaign
-from cellvet.sources.cells import Catalog, default_catalog
+from cellvet.plans.campaign import Campaign, CampaignError, campaign_files, load_campaign
+from cellvet.sources.cells import Catalog, default_catalog, scan_location
 
 # Campaign documents used by the standard audits of the customer register.
 SITE_FORMAT = "/campaigns/site/edq_site_format.json"
@@ -118,8 +134,6 @@ def save_audit_results_cells(spark: SparkSession, data_dir: str, run_ms: int = 1
     The cells go to a results folder under the shared folder, apart from the audited table;
     the run's own folder is replaced when the run is repeated.
     """
-    from cellvet.operators.sinks import save_results
-    from cellvet.session import scratch_path
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, CONTACT_NAMES)
     cells_out = summary_cells(failure_summary(audit_failures(cells, camp)), camp.table, run_ms)
@@ -152,8 +166,6 @@ def check_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One aggregation by row key, then one global aggregation of per-check counters.
     """
-    from cellvet.operators.audit import cell_rows
-    from cellvet.plans.checks import check_column
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
     rv = cell_rows(cells, camp)
@@ -186,8 +198,6 @@ def check_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anchoring_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present values where whole-value and substring matching of a site rule disagree."""
-    from cellvet.functions.regex import anchored
-    from cellvet.operators.audit import cell_rows
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
     rv = cell_rows(cells, camp)
@@ -216,14 +226,12 @@ def anchoring_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _failing_ids(camp: Campaign, value_of):
-    from cellvet.plans.checks import check_column
 
     return F.array_compact(F.array(*[F.when(~check_column(c, value_of), F.lit(c.check_id)) for c in camp.checks]))
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> None:
     """Write clean site records to one table and quarantined ones (with reasons) to another."""
-    from cellvet.operators.sinks import write_split
 
     rows = quarantine_failing_rows(spark, data_dir)
     write_split(rows, F.col("status") == "clean", clean_path, quarantine_path)
@@ -231,7 +239,6 @@ def write_quarantine(spark: SparkSession, data_dir: str, clean_path: str, quaran
 
 def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site as clean or quarantined, with its distinct failing check ids."""
-    from cellvet.operators.audit import cell_rows
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
     rv = cell_rows(cells, camp)
@@ -245,7 +252,6 @@ def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact failing any check: how many verdicts failed, which checks, absent fields."""
-    from cellvet.operators.audit import cell_rows
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, CONTACT_NAMES)
     rv = cell_rows(cells, camp)
@@ -260,10 +266,6 @@ def row_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failing_value_top(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per contact check, the five present values that fail most often."""
-    from pyspark.sql import Window
-
-    from cellvet.operators.audit import cell_rows
-    from cellvet.plans.checks import check_column
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, CONTACT_NAMES)
     rv = cell_rows(cells, camp)
@@ -296,8 +298,6 @@ def sampled_failure_rates(spark: SparkSession, data_dir: str, seed: int = 17) ->
     then drawn by a seeded hash of the row key *before* the reduction, so only the sampled
     sites' cells are shuffled and checked. All sites are used when there are few.
     """
-    from cellvet.operators.audit import cell_rows
-    from cellvet.plans.checks import check_column
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
     est_rows = cells.agg(F.approx_count_distinct("row_key", 0.02)).first()[0] or 0
@@ -326,7 +326,6 @@ def audit_against_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Keys are compared row by row through a join (never as two in-memory lists): new keys fail
     now but were not listed, fixed keys were listed but pass now.
     """
-    from cellvet.operators import history as H
 
     camp, cells, cat = campaign_and_cells(spark, data_dir, SITE_FORMAT)
     fails = audit_failures(cells, camp)
@@ -365,9 +364,6 @@ def wide_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The wide table has one column per field stored in the user export (the field names are
     the export's schema, a small set read from the data).
     """
-    from cellvet.functions.text import field_name
-    from cellvet.operators.audit import wide_failures
-    from cellvet.operators.current import cells_to_wide
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, USER_PHONE)
     fields = sorted(r["f"] for r in cells.select(field_name().alias("f")).distinct().collect())
@@ -457,9 +453,6 @@ def run_audit(
     summary saved as result cells in ``results_dir`` (apart from the audited table; rerunning
     the run replaces it) and the short report printed one line per failing check.
     """
-    from pyspark import StorageLevel
-
-    from cellvet.operators.sinks import save_results
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, campaign_path)
     fails = audit_failures(cells, camp).persist(StorageLevel.MEMORY_AND_DISK)
@@ -480,8 +473,6 @@ def run_campaign_directory(
     Rejected campaigns are printed with their problems before anything is scanned. Returns the
     outcome per campaign path (``saved``, ``rejected: ...`` or ``failed: ...``).
     """
-    from cellvet.jobs.campaigns import rejected_campaigns
-    from cellvet.plans.campaign import CampaignError, campaign_files
 
     cat = default_catalog(data_dir)
     outcome: dict[str, str] = {}
@@ -510,8 +501,6 @@ def run_campaign(spark: SparkSession, campaign: dict, k: int = 10, optional: boo
     Returns ``(summary, report)``: ``check_id, n_failed, failed_keys`` and the ``k``-key report.
     The campaign and its patterns are validated before the table is scanned.
     """
-    from cellvet.operators.audit import layout_failures, validate_patterns
-    from cellvet.sources.cells import scan_location
 
     camp = Campaign.from_dict(campaign, campaign.get("name", "<dict>"))
     validate_patterns(spark, camp.checks)

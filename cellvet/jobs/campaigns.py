@@ -17,7 +17,7 @@ from cellvet.plans.campaign import (
     load_campaigns,
     parsed_campaigns,
 )
-from cellvet.plans.checks import check_column, fields_of
+from cellvet.plans.checks import check_column, fields_of, pattern_holds, where_any
 from cellvet.sources.cells import DEFAULT_TABLES, Catalog, default_catalog
 
 
@@ -276,7 +276,6 @@ def where_scope_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ws = [c for c in camp.checks if c.kind == "regexWhere"]
         if ws and cat.knows(camp.table):
             by_table.setdefault(camp.table, []).extend((camp.path, c) for c in ws)
-    from cellvet.plans.checks import pattern_holds, where_any
 
     parts = []
     for table, items in sorted(by_table.items()):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cellvet.operators import cells as C
 from cellvet.operators.current import cells_to_records, cells_to_wide, current_cells
-from cellvet.sources.cells import default_catalog
+from cellvet.session import scratch_path
+from cellvet.sources.cells import default_catalog, read_cells
 
 # Data fields of a contact row (family d), in the order of the wide contact table.
 CONTACT_FIELDS = ["Nom", "Prenom", "Civilite", "Fonction", "Telephone", "Email", "IdSite", "tGerance"]
@@ -88,8 +89,6 @@ def bulk_load_cells(spark: SparkSession, data_dir: str, ts_ms: int = 17828640000
     The cells are written to a target cell table under the shared folder and read back with
     the cell schema.
     """
-    from cellvet.session import scratch_path
-    from cellvet.sources.cells import read_cells
 
     target = scratch_path(spark, "bulk-load")
     C.wide_to_cells(user_wide(spark, data_dir), "row_key", USER_FIELDS, "d", ts_ms).write.parquet(target)

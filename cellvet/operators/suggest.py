@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellvet.functions.regex import anchored
 from cellvet.functions.text import value_shape
 from cellvet.udf import ship_by_value
 
@@ -139,7 +138,6 @@ def forecast_failures(obs: DataFrame, window: int = 10) -> DataFrame:
     recent = obs.withColumn("recency", F.row_number().over(w)).where(F.col("recency") <= window)
     wg = Window.partitionBy("table_name", "check_id").orderBy("run_ms")
     gaps = recent.withColumn("gap", F.col("run_ms") - F.lag("run_ms").over(wg))
-    x = (F.col("run_ms") / F.lit(86_400_000.0)).alias("x")
     fit = gaps.groupBy("table_name", "check_id").agg(
         F.count(F.lit(1)).alias("n_history"),
         F.max("run_ms").alias("last_run_ms"),
@@ -148,7 +146,6 @@ def forecast_failures(obs: DataFrame, window: int = 10) -> DataFrame:
         F.regr_slope(F.col("n_failed").cast("double"), F.col("run_ms") / F.lit(86_400_000.0)).alias("slope"),
         F.regr_intercept(F.col("n_failed").cast("double"), F.col("run_ms") / F.lit(86_400_000.0)).alias("intercept"),
     )
-    del x
     next_ms = F.col("last_run_ms") + F.coalesce(F.col("gap"), F.lit(0))
     line = F.col("intercept") + F.col("slope") * (next_ms / F.lit(86_400_000.0))
     forecast = F.when((F.col("n_history") >= 3) & F.col("slope").isNotNull(), F.greatest(line, F.lit(0.0))).otherwise(
@@ -176,4 +173,4 @@ def rule_accepts(current: DataFrame, rules: DataFrame, by=("source",)) -> DataFr
     return joined.groupBy(*by, "field").agg(F.avg(ok.cast("double")).alias("accepted"))
 
 
-__all__ = ["anchored", "anomaly_scores", "forecast_failures", "rule_accepts", "shape_pattern", "suggest_rules"]
+__all__ = ["anomaly_scores", "forecast_failures", "rule_accepts", "shape_pattern", "suggest_rules"]
