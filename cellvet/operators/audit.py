@@ -35,10 +35,10 @@ def validate_patterns(spark, checks: Sequence[Check]) -> None:
 
 
 def cell_rows(cells: DataFrame, campaign: Campaign | Sequence[Check], as_of_ms: int | None = None,
-              with_changed_ms: bool = False):
+              with_changed_ms: bool = False, split_scan: bool = False):
     """Current values of every field the checks read, one row per row key of the cells."""
     checks = campaign.checks if isinstance(campaign, Campaign) else tuple(campaign)
-    return row_values(cells, fields_of(checks), as_of_ms, with_changed_ms)
+    return row_values(cells, fields_of(checks), as_of_ms, with_changed_ms, split_scan)
 
 
 def audit_failures(
@@ -48,9 +48,13 @@ def audit_failures(
     as_of_ms: int | None = None,
     optional: bool = False,
     scoped: bool = False,
+    split_scan: bool = False,
 ) -> DataFrame:
-    """Failed verdicts of a campaign over a cell export: ``row_key, field, check_id``."""
-    rv = cell_rows(cells, campaign, as_of_ms)
+    """Failed verdicts of a campaign over a cell export: ``row_key, field, check_id``.
+
+    ``split_scan`` suits exports partitioned by family and qualifier (see ``row_values``).
+    """
+    rv = cell_rows(cells, campaign, as_of_ms, split_scan=split_scan)
     return failures(rv.df, campaign.checks, rv.value_of, optional=optional, scoped=scoped)
 
 

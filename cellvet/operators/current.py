@@ -76,6 +76,7 @@ def row_values(
     fields: list[str],
     as_of_ms: int | None = None,
     with_changed_ms: bool = False,
+    split_scan: bool = False,
 ) -> RowValues:
     """Current values of ``fields`` for every distinct row key, in one aggregation.
 
@@ -83,6 +84,11 @@ def row_values(
     the cells are not filtered to the fields first: one ``groupBy(row_key)`` takes, per field,
     the greatest ``(ts, value)`` among that field's cells. The partial aggregate runs in the
     scan stage, so only one small row per key and task crosses the shuffle.
+
+    With ``split_scan`` the row keys come from a scan of the key column alone and the values
+    from a scan filtered to the wanted fields. For exports partitioned by family and qualifier
+    that filter prunes whole folders, so the bytes of unchecked fields (long labels) are never
+    read; on unpartitioned files the single scan is cheaper.
     """
     fam = F.col("family")
     qual = F.col("qualifier")
@@ -101,7 +107,11 @@ def row_values(
         extra = ("changed_ms",)
     if not aggs:
         aggs.append(F.count(F.lit(1)).alias("_n"))
-    grouped = _as_of(cells, as_of_ms).groupBy("row_key").agg(*aggs)
+    source = _as_of(cells, as_of_ms)
+    if split_scan and columns and not with_changed_ms:
+        grouped = _split_scan(source, {f: name[1:] for f, name in columns.items()})
+    else:
+        grouped = source.groupBy("row_key").agg(*aggs)
     out = grouped.select(
         "row_key",
         *extra,
@@ -110,6 +120,24 @@ def row_values(
     return RowValues(out, columns, extra)
 
 
+def _split_scan(cells: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """``row_key, _n<i>...`` from a key-only scan and a field-filtered scan, unioned.
+
+    ``fields`` maps each field to the index ``i`` of its ``_n<i>`` column.
+    """
+    conds = {}
+    for f, i in fields.items():
+        family, _, qualifier = f.partition(":")
+        conds[i] = (F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(qualifier))
+    wanted = None
+    for c in conds.values():
+        wanted = c if wanted is None else wanted | c
+    version = "struct<ts:bigint,value:binary>"
+    keys = cells.select("row_key", *[F.lit(None).cast(version).alias(f"_n{i}") for i in conds])
+    data = cells.where(wanted).select("row_key", *[F.when(c, F.struct("ts", "value")).alias(f"_n{i}") for i, c in conds.items()])
+    return keys.unionByName(data).groupBy("row_key").agg(*[F.max(f"_n{i}").alias(f"_n{i}") for i in conds])
+
+
 def cells_to_wide(cells: DataFrame, fields: dict[str, str], as_of_ms: int | None = None) -> DataFrame:
     """Wide table: ``row_key`` and one nullable column per field, named by ``fields``.
 

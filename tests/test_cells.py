@@ -80,3 +80,17 @@ def test_reference_users_fixture(spark):
     rep = {r.check_id: (r.n_failed, r.sample_keys) for r in failure_report(fails).collect()}
     assert set(rep) == {"1", "2", "3"}
     assert rep["1"] == (1000, ["1", "10", "100", "1000", "101", "102", "103", "104", "105", "106"])
+
+
+def test_split_scan_gives_the_same_values(cells):
+    camp = Campaign("t", "HBase", "x", (Check("d:code", "1", "regex", "[0-9]+"), Check("d:other", "2", "regex", "y")))
+    a = sorted(tuple(r) for r in failure_summary(audit_failures(cells, camp)).collect())
+    b = sorted(tuple(r) for r in failure_summary(audit_failures(cells, camp, split_scan=True)).collect())
+    assert a == b
+
+
+def test_split_scan_with_a_field_name_lacking_a_family(cells):
+    camp = Campaign("t", "HBase", "x", (Check("plain", "0", "regex", ".*"), Check("d:code", "1", "regex", "[0-9]+")))
+    a = sorted(tuple(r) for r in failure_summary(audit_failures(cells, camp)).collect())
+    b = sorted(tuple(r) for r in failure_summary(audit_failures(cells, camp, split_scan=True)).collect())
+    assert a == b and dict((r[0], r[1]) for r in a)["0"] == 5
