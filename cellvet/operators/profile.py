@@ -56,21 +56,48 @@ def value_shapes(current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def rare_shapes(current: DataFrame, threshold: float = 0.005) -> DataFrame:
+# A shape holding at least this share of its field's rows is "common": a field has at most
+# 1 / COMMON_SHARE such shapes, which bounds what is broadcast when joining counts back.
+COMMON_SHARE = 0.005
+
+
+def shape_counts(shaped: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., field, shape, n_shape, n_field, shape_share`` from per-value shapes."""
+    per_shape = shaped.groupBy(*by, "field", "shape").agg(F.count(F.lit(1)).alias("n_shape"))
+    per_field = shaped.groupBy(*by, "field").agg(F.count(F.lit(1)).alias("n_field"))
+    return per_shape.join(per_field, [*by, "field"]).withColumn(
+        "shape_share", F.col("n_shape") / F.col("n_field")
+    )
+
+
+def join_shape_counts(shaped: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Attach shape counts to every row without a hot join key.
+
+    Common shapes (at least ``COMMON_SHARE`` of their field, so at most ``1 / COMMON_SHARE`` per
+    field) are broadcast; rows of the remaining shapes meet their counts in a shuffle join where
+    no key holds more than ``COMMON_SHARE`` of a field.
+    """
+    keys = [*by, "field", "shape"]
+    common = counts.where(F.col("shape_share") >= COMMON_SHARE)
+    rare = counts.where(F.col("shape_share") < COMMON_SHARE)
+    with_common = shaped.join(F.broadcast(common), keys)
+    with_rare = shaped.join(F.broadcast(common.select(*keys)), keys, "left_anti").join(rare, keys)
+    return with_common.unionByName(with_rare)
+
+
+def rare_shapes(current: DataFrame, threshold: float = COMMON_SHARE) -> DataFrame:
     """Rows whose value has a shape covering under ``threshold`` of the field's rows.
 
-    Shape and field counts are small aggregates joined back to the values; AQE broadcasts
-    them when their measured size allows, else it shuffles.
+    The common shapes (bounded in number) are removed through a broadcast anti-join before
+    anything is shuffled, so the hot shapes never reach a join partition.
     """
     shaped = current.select("row_key", "field", "value", value_shape("value").alias("shape"))
-    per_shape = shaped.groupBy("field", "shape").agg(F.count(F.lit(1)).alias("n_shape"))
-    per_field = shaped.groupBy("field").agg(F.count(F.lit(1)).alias("n_field"))
-    rare = (
-        per_shape.join(per_field, "field")
-        .select("field", "shape", (F.col("n_shape") / F.col("n_field")).alias("shape_share"))
-        .where(F.col("shape_share") < threshold)
-    )
-    return shaped.join(rare, ["field", "shape"]).select("row_key", "field", "value", "shape", "shape_share")
+    counts = shape_counts(shaped)
+    keys = ["field", "shape"]
+    common = counts.where(F.col("shape_share") >= min(threshold, COMMON_SHARE)).select(*keys)
+    candidates = shaped.join(F.broadcast(common), keys, "left_anti")
+    rare = counts.where(F.col("shape_share") < threshold).select(*keys, "shape_share")
+    return candidates.join(rare, keys).select("row_key", "field", "value", "shape", "shape_share")
 
 
 def length_stats(current: DataFrame, by: Sequence[str] = ("source",)) -> DataFrame:

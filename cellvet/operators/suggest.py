@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellvet.functions.text import value_shape
+from cellvet.operators.profile import join_shape_counts, shape_counts
 from cellvet.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -106,14 +107,15 @@ def suggest_rules(current: DataFrame, coverage: float = 0.95, max_alternatives:
 
 
 def anomaly_scores(current: DataFrame, by=("source",)) -> DataFrame:
-    """Score every current value: ``-log2(shape share) + |length z-score|``; higher is stranger."""
+    """Score every current value: ``-log2(shape share) + |length z-score|``; higher is stranger.
+
+    Shape counts are joined back without a hot key (common shapes broadcast, bounded in number);
+    per-field length statistics are one row per field.
+    """
     shaped = current.select(*by, "row_key", "field", "value", value_shape("value").alias("shape"), F.length("value").alias("len"))
-    per_shape = shaped.groupBy(*by, "field", "shape").agg(F.count(F.lit(1)).alias("n_shape"))
-    per_field = shaped.groupBy(*by, "field").agg(
-        F.count(F.lit(1)).alias("n_field"), F.avg("len").alias("mean_len"), F.stddev_pop("len").alias("sd_len")
-    )
-    scored = shaped.join(per_shape, [*by, "field", "shape"]).join(per_field, [*by, "field"])
-    share = F.col("n_shape") / F.col("n_field")
+    counts = shape_counts(shaped, by)
+    lengths = shaped.groupBy(*by, "field").agg(F.avg("len").alias("mean_len"), F.stddev_pop("len").alias("sd_len"))
+    scored = join_shape_counts(shaped, counts, by).join(lengths, [*by, "field"])
     z = F.when(F.col("sd_len") > 0, F.abs(F.col("len") - F.col("mean_len")) / F.col("sd_len")).otherwise(F.lit(0.0))
     return scored.select(
         *by,
@@ -121,9 +123,9 @@ def anomaly_scores(current: DataFrame, by=("source",)) -> DataFrame:
         "field",
         "value",
         "shape",
-        share.alias("shape_share"),
+        "shape_share",
         z.alias("length_z"),
-        (-F.log2(share) + z).alias("score"),
+        (-F.log2("shape_share") + z).alias("score"),
     )
 
 
