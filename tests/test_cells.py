@@ -58,7 +58,7 @@ def test_as_of_uses_only_older_versions(cells):
     assert got["1"] == ["b", "d"]
 
 
-def test_reference_users_fixture(spark):
+def test_rules_on_a_misspelt_field_fail_every_user(spark):
     """A thousand users with one management code: rules on a misspelt field fail everyone."""
     rows = [(str(i), "d", "tGerance", bytearray(b"Cloe"), 1) for i in range(1, 1001)]
     cells = spark.createDataFrame(rows, CELL_SCHEMA)
