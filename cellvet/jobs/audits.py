@@ -410,7 +410,7 @@ SELECT check_id,
 FROM f GROUP BY check_id
 """
 
-# Reference SQL for the user campaign's failure counts. Java's '.' excludes the line
+# Expected-result SQL for the user campaign's failure counts. Java's '.' excludes the line
 # terminators \n \r U+0085 U+2028 U+2029, spelt out as a class for DuckDB's regex dialect.
 USER_FAILURE_COUNTS_SQL = r"""
 WITH cur AS (
@@ -550,7 +550,7 @@ def customer_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("check_id", "n_failed", F.array_join("sample_keys", ",").alias("sample_keys"))
 
 
-# Reference SQL (DuckDB) for the customer format campaign. Spark renders a double as text in
+# Expected-result SQL (DuckDB) for the customer format campaign. Spark renders a double as text in
 # its shortest form with a ".0" for whole numbers, so the balance is cast the same way here.
 CUSTOMER_FORMAT_REPORT_SQL = r"""
 WITH t AS (SELECT CAST(c_custkey AS VARCHAR) AS row_key, * FROM customer),
@@ -570,7 +570,7 @@ FROM v WHERE NOT passed GROUP BY check_id
 """
 
 
-# Reference SQL pieces (DuckDB) over the site export: one row per distinct site with the current
+# Expected-result SQL pieces (DuckDB) over the site export: one row per distinct site with the current
 # value of each field the site campaigns read. Presence is taken from the stored bytes; these
 # fields hold ASCII codes, so try(decode()) gives the same text as a replacing decoder.
 _SITE_ROWS_SQL = r"""

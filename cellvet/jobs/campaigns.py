@@ -333,7 +333,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB): campaign files are those whose name starts with edq.
+# Expected-result SQL (DuckDB): campaign files are those whose name starts with edq.
 DISCOVER_CAMPAIGN_FILES_SQL = r"""
 SELECT path, dir_path, starts_with(file_name, 'edq') AS selected,
        CASE WHEN starts_with(file_name, 'edq') THEN NULL ELSE 'name' END AS reason
@@ -341,7 +341,7 @@ FROM campaign_docs
 """
 
 
-# Reference SQL (DuckDB) for the scope counts of the three cross-field checks of the sound
+# Expected-result SQL (DuckDB) for the scope counts of the three cross-field checks of the sound
 # campaigns (site activity check 2 on the deleted flag, contact check 7 on civility, user check
 # 2 on the precomposed management code).
 WHERE_SCOPE_COUNTS_SQL = r"""

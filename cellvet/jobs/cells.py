@@ -96,7 +96,7 @@ def bulk_load_cells(spark: SparkSession, data_dir: str, ts_ms: int = 17828640000
     return cells.select("row_key", "family", "qualifier", F.col("value").cast("string").alias("value"), "ts")
 
 
-# Reference SQL (DuckDB) for the raw-cell health checks.
+# Expected-result SQL (DuckDB) for the raw-cell health checks.
 DUPLICATE_CELLS_SQL = r"""
 SELECT row_key, family || ':' || qualifier AS field, ts, value, count(*) AS n_copies
 FROM site_cells GROUP BY row_key, family, qualifier, ts, value HAVING count(*) >= 2

@@ -68,7 +68,7 @@ def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.failure_spikes(_observations(spark, data_dir), 5, 2.0)
 
 
-# Reference SQL (DuckDB) for parsing saved results and folding retry copies.
+# Expected-result SQL (DuckDB) for parsing saved results and folding retry copies.
 _PARSED_SQL = r"""
 WITH d AS (SELECT DISTINCT row_key, family, qualifier, value, ts FROM result_cells),
 p AS (

@@ -49,7 +49,7 @@ def stream_current_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_counts(spark, f"{work}/out")
 
 
-# Reference SQL (DuckDB): the batch equivalent of the windowed stream, every cell of a checked
+# Expected-result SQL (DuckDB): the batch equivalent of the windowed stream, every cell of a checked
 # field checked alone and counted in the UTC day of its ts.
 STREAM_WINDOW_FAILURES_SQL = r"""
 WITH c AS (SELECT family || ':' || qualifier AS field, try(decode(value)) AS v, ts FROM site_cells),

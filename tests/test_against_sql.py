@@ -1,4 +1,4 @@
-"""Queries over the smallest shared tables compared with their reference SQL in DuckDB."""
+"""Queries over the smallest tables compared with SQL stating their expected results (DuckDB)."""
 
 import math
 import os
