@@ -371,7 +371,7 @@ def wide_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_summary(wide_failures(wide, camp)).select("check_id", "n_failed", "failed_keys")
 
 
-# Reference SQL (DuckDB, over views named like the exports) for the site format audit: the
+# Expected-result SQL (DuckDB, over views named like the exports) for the site format audit: the
 # newest version of each field, every distinct row key, whole-value matches of the four rules.
 # Values that are not UTF-8 cannot match these ASCII patterns, so try(decode()) is exact here.
 SITE_FORMAT_FAILURES_SQL = r"""
