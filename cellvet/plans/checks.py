@@ -43,7 +43,8 @@ def where_any(check: Check, value_of: ValueOf) -> Column:
     """True when some ``where`` pair holds exactly; False for an empty list; never null."""
     cond = F.lit(False)
     for f, v in check.where:
-        cond = cond | value_of(f).eqNullSafe(F.lit(v))
+        # an absent field, or a pair without a value, never holds
+        cond = cond | F.coalesce(value_of(f) == F.lit(v), F.lit(False))
     return cond
 
 

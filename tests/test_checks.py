@@ -99,3 +99,9 @@ def test_plan_has_no_python_and_one_shuffle_for_wide_input(wide):
     camp = Campaign("t", "table", "edge", (Check("code", "fmt", "regex", "[0-9]{3}"),))
     plan = wide_failures(wide, camp, key="k")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_where_pair_without_value_never_holds(wide):
+    cond = Check("code", "w", "regexWhere", ".*", (("zone", None),))
+    got = summary(wide, [cond])
+    assert got["w"][0] == len(ROWS)
