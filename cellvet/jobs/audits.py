@@ -24,7 +24,7 @@ from cellvet.operators.audit import (
     wide_failures,
 )
 from cellvet.operators.current import cells_to_wide
-from cellvet.operators.sinks import save_results, write_split
+from cellvet.operators.sinks import save_failures, save_results, write_split
 from cellvet.plans.checks import check_column
 from cellvet.session import scratch_path
 from cellvet.operators.summary import (
@@ -449,16 +449,20 @@ def run_audit(
     """Audit one campaign, save its result cells for run ``run_ms`` and print the report.
 
     The campaign is validated before any scan (an invalid one raises ``CampaignError``). The
-    failures are computed once and kept (memory, then disk) for the two outputs: the full
-    summary saved as result cells in ``results_dir`` (apart from the audited table; rerunning
-    the run replaces it) and the short report printed one line per failing check.
+    failures are computed once and kept (memory, then disk) for three outputs, all apart from
+    the audited table (rerunning the run replaces it for readers): the failure rows partitioned
+    by check id under ``<results_dir>/failures``, the summary as result cells (one per failing
+    check) under ``<results_dir>/cells``, and the short report printed one line per failing
+    check. Returns the saved result cells.
     """
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, campaign_path)
     fails = audit_failures(cells, camp).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        root = results_dir.rstrip("/")
+        save_failures(fails, f"{root}/failures", camp.table, run_ms, camp.path)
         summary = failure_summary(fails)
-        saved = save_results(summary_cells(summary, camp.table, run_ms), results_dir, camp.table, run_ms, camp.path)
+        saved = save_results(summary_cells(summary, camp.table, run_ms), f"{root}/cells", camp.table, run_ms, camp.path)
         print_report(failure_report(fails, k=10), out=out)
     finally:
         fails.unpersist()

@@ -45,6 +45,32 @@ def save_results(
     return path
 
 
+def save_failures(
+    fails: DataFrame, dest: str, table: str, run_ms: int, campaign: str = "", fmt: str = "parquet"
+) -> str:
+    """Write one run's failure rows (``row_key, field, check_id``), partitioned by check id.
+
+    This is the complete record of a run that stays scalable however many rows fail: unlike a
+    result cell, no check's keys ever have to fit in one value. Returns the attempt folder.
+    """
+    path = new_attempt(run_path(dest, table, run_ms, campaign))
+    fails.select("row_key", "field", "check_id").write.format(fmt).partitionBy("check_id").save(path)
+    return path
+
+
+def read_failures(spark: SparkSession, dest: str) -> DataFrame:
+    """Every saved run's failure rows under ``dest`` (newest attempt of each run)."""
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in ("row_key", "field", "campaign", "table")]
+        + [T.StructField("run_ms", T.LongType()), T.StructField("attempt", T.StringType()),
+           T.StructField("check_id", T.StringType())]
+    )
+    df = read_latest(spark, dest, schema)
+    if df is None:
+        return spark.createDataFrame([], "row_key string, field string, campaign string, table string, run_ms bigint, check_id string")
+    return df
+
+
 def read_results(spark: SparkSession, dest: str) -> DataFrame:
     """Every saved run under ``dest``: result cells plus ``campaign``, ``table`` and ``run_ms``."""
 

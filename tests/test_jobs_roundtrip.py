@@ -4,7 +4,7 @@ import os
 
 from cellvet.jobs import audits
 from cellvet.operators import history as H
-from cellvet.operators.sinks import read_results
+from cellvet.operators.sinks import read_failures, read_results
 
 
 def test_run_audit_round_trip(spark, sf_small, scratch_dir):
@@ -13,13 +13,16 @@ def test_run_audit_round_trip(spark, sf_small, scratch_dir):
     saved = audits.run_audit(spark, sf_small, audits.SITE_FORMAT, dest, 1782864000000, out=lines.append)
     summary = {r.check_id: (r.n_failed, r.failed_keys) for r in audits.site_format_audit(spark, sf_small).collect()}
     assert saved.count() == len(summary)
-    parsed = {r.check_id: (r.n_failed, r.keys) for r in H.parse_results(read_results(spark, dest)).collect()}
+    parsed = {r.check_id: (r.n_failed, r.keys) for r in H.parse_results(read_results(spark, dest + "/cells")).collect()}
     assert parsed == summary
+    rows = read_failures(spark, dest + "/failures").groupBy("check_id").count().collect()
+    assert {r.check_id: r["count"] for r in rows} == {k: v[0] for k, v in summary.items()}
     assert len(lines) == len(summary)
     assert all(line.startswith("rule : ") and " number of row : " in line for line in lines)
     # rerunning the same run leaves one copy
     audits.run_audit(spark, sf_small, audits.SITE_FORMAT, dest, 1782864000000, out=lines.append)
-    assert read_results(spark, dest).count() == len(summary)
+    assert read_results(spark, dest + "/cells").count() == len(summary)
+    assert read_failures(spark, dest + "/failures").count() == sum(v[0] for v in summary.values())
 
 
 def test_directory_run_isolates_rejected(spark, sf_small, scratch_dir):
