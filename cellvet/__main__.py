@@ -5,6 +5,8 @@ Commands:
 * ``audit DATA_DIR CAMPAIGN_PATH RESULTS_DIR [--run-ms MS]`` audits one campaign, saves its
   result cells for the run and prints the report.
 * ``audit-all DATA_DIR RESULTS_DIR [--run-ms MS]`` runs every campaign of every campaign folder.
+
+``--campaigns DIR`` reads campaigns from a folder tree of files instead of ``campaign_docs``.
 * ``job NAME DATA_DIR OUT_DIR`` runs one named job and writes its result as Parquet.
 * ``list`` prints the job names.
 """
@@ -35,10 +37,12 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("campaign")
     a.add_argument("results_dir")
     a.add_argument("--run-ms", type=int, default=None)
+    a.add_argument("--campaigns", default=None, help="folder tree of campaign files (default: campaign_docs)")
     aa = sub.add_parser("audit-all")
     aa.add_argument("data_dir")
     aa.add_argument("results_dir")
     aa.add_argument("--run-ms", type=int, default=None)
+    aa.add_argument("--campaigns", default=None, help="folder tree of campaign files (default: campaign_docs)")
     j = sub.add_parser("job")
     j.add_argument("name", choices=sorted(JOBS))
     j.add_argument("data_dir")
@@ -54,11 +58,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.cmd == "audit":
         from cellvet.jobs.audits import run_audit
 
-        run_audit(spark, args.data_dir, args.campaign, args.results_dir, run_ms)
+        run_audit(spark, args.data_dir, args.campaign, args.results_dir, run_ms, campaign_tree=args.campaigns)
     elif args.cmd == "audit-all":
         from cellvet.jobs.audits import run_campaign_directory
 
-        for path, result in sorted(run_campaign_directory(spark, args.data_dir, args.results_dir, run_ms).items()):
+        outcome = run_campaign_directory(spark, args.data_dir, args.results_dir, run_ms, campaign_tree=args.campaigns)
+        for path, result in sorted(outcome.items()):
             print(f"{path}: {result}")
     else:
         JOBS[args.name](spark, args.data_dir).write.parquet(args.out_dir)

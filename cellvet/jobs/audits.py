@@ -46,9 +46,11 @@ CONTACT_NAMES = "/campaigns/contact/edq_contact_names.json"
 USER_PHONE = "/campaigns/user/edq_user_phone.json"
 
 
-def campaign_and_cells(spark: SparkSession, data_dir: str, path: str) -> tuple[Campaign, DataFrame, Catalog]:
+def campaign_and_cells(
+    spark: SparkSession, data_dir: str, path: str, campaign_tree: str | None = None
+) -> tuple[Campaign, DataFrame, Catalog]:
     """Load (and validate) a campaign, then open the cell export of its location."""
-    cat = default_catalog(data_dir)
+    cat = default_catalog(data_dir, campaign_tree)
     camp = load_campaign(cat.docs(spark), path)
     return camp, cat.cells_for(spark, camp.table), cat
 
@@ -445,6 +447,7 @@ def run_audit(
     results_dir: str,
     run_ms: int,
     out=print,
+    campaign_tree: str | None = None,
 ) -> DataFrame:
     """Audit one campaign, save its result cells for run ``run_ms`` and print the report.
 
@@ -456,7 +459,7 @@ def run_audit(
     check. Returns the saved result cells.
     """
 
-    camp, cells, _ = campaign_and_cells(spark, data_dir, campaign_path)
+    camp, cells, _ = campaign_and_cells(spark, data_dir, campaign_path, campaign_tree)
     fails = audit_failures(cells, camp).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         root = results_dir.rstrip("/")
@@ -470,7 +473,7 @@ def run_audit(
 
 
 def run_campaign_directory(
-    spark: SparkSession, data_dir: str, results_dir: str, run_ms: int, out=print
+    spark: SparkSession, data_dir: str, results_dir: str, run_ms: int, out=print, campaign_tree: str | None = None
 ) -> dict[str, str]:
     """Run every sound campaign of every campaign folder; one failure never stops the others.
 
@@ -478,9 +481,9 @@ def run_campaign_directory(
     outcome per campaign path (``saved``, ``rejected: ...`` or ``failed: ...``).
     """
 
-    cat = default_catalog(data_dir)
+    cat = default_catalog(data_dir, campaign_tree)
     outcome: dict[str, str] = {}
-    for r in rejected_campaigns(spark, data_dir).collect():
+    for r in rejected_campaigns(spark, data_dir, campaign_tree).collect():
         msg = r["problem"] + (f" (check {r['check_id']})" if r["check_id"] is not None else "")
         outcome[r["campaign"]] = outcome.get(r["campaign"], "rejected:") + " " + msg
         out(f"rejected {r['campaign']}: {msg}")
@@ -489,7 +492,7 @@ def run_campaign_directory(
         if path in outcome:
             continue
         try:
-            run_audit(spark, data_dir, path, results_dir, run_ms, out=out)
+            run_audit(spark, data_dir, path, results_dir, run_ms, out=out, campaign_tree=campaign_tree)
             outcome[path] = "saved"
         except (CampaignError, ValueError) as e:
             outcome[path] = f"rejected: {e}"

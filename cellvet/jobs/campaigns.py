@@ -181,7 +181,7 @@ def campaign_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_summary(fails, by=("campaign", "table_name", "check_id"))
 
 
-def rejected_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_campaigns(spark: SparkSession, data_dir: str, campaign_tree: str | None = None) -> DataFrame:
     """Campaign files that will not run, with their reasons and the rows they leave unaudited.
 
     ``campaign, problem, check_id, table_name, n_rows``: ``n_rows`` is the number of rows of the

@@ -6,6 +6,7 @@ from cellvet.sources.cells import (
     default_catalog,
     Catalog,
     read_campaign_docs,
+    read_campaign_tree,
     read_cells,
     read_table,
     scan_location,
@@ -17,6 +18,7 @@ __all__ = [
     "default_catalog",
     "Catalog",
     "read_campaign_docs",
+    "read_campaign_tree",
     "read_cells",
     "read_table",
     "scan_location",

@@ -44,6 +44,28 @@ def read_campaign_docs(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return spark.read.format(fmt).schema(CAMPAIGN_DOCS_SCHEMA).load(path)
 
 
+def read_campaign_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Read a folder tree of campaign files as a documents table.
+
+    Every regular file under ``root`` (any depth) becomes one row with the documents schema:
+    ``path`` (scheme removed), ``dir_path`` (its folder), ``file_name``, ``body`` (the text,
+    invalid UTF-8 replaced) and ``modified_at``. Which files count as campaigns is decided later,
+    per folder, from the file names.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    path = F.regexp_replace(F.col("path"), "^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/")
+    path = F.regexp_replace(path, "^/+", "/")
+    return files.select(
+        path.alias("path"),
+        F.regexp_extract(path, "^(.*)/[^/]*$", 1).alias("dir_path"),
+        F.regexp_extract(path, "([^/]*)$", 1).alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Scan an ordinary table (schema from the files), for campaigns on wide layouts."""
     return spark.read.format(fmt).options(**options).load(path)
@@ -54,13 +76,16 @@ class Catalog:
     """Maps a campaign location (``namespace:table``) to the cell export that holds it.
 
     ``root`` is the folder of the exports; ``tables`` maps location names to export names, read
-    as ``<root>/<name>.parquet`` unless ``paths`` gives a full path.
+    as ``<root>/<name>.parquet`` unless ``paths`` gives a full path. Campaigns come from the
+    ``campaign_docs`` export, or from a folder tree of campaign files when ``campaign_tree`` is
+    given.
     """
 
     root: str
     tables: dict[str, str] = field(default_factory=dict)
     paths: dict[str, str] = field(default_factory=dict)
     fmt: str = "parquet"
+    campaign_tree: str | None = None
 
     def path_of(self, name: str) -> str:
         if name in self.paths:
@@ -76,6 +101,8 @@ class Catalog:
         return read_cells(spark, self.path_of(self.tables[location_table]), self.fmt)
 
     def docs(self, spark: SparkSession, name: str = "campaign_docs") -> DataFrame:
+        if self.campaign_tree:
+            return read_campaign_tree(spark, self.campaign_tree)
         return read_campaign_docs(spark, self.path_of(name), self.fmt)
 
     def cells(self, spark: SparkSession, name: str) -> DataFrame:
@@ -90,9 +117,9 @@ DEFAULT_TABLES = {
 }
 
 
-def default_catalog(root: str) -> Catalog:
-    """The customer-register catalog rooted at ``root``."""
-    return Catalog(root=root, tables=dict(DEFAULT_TABLES))
+def default_catalog(root: str, campaign_tree: str | None = None) -> Catalog:
+    """The customer-register catalog rooted at ``root`` (campaigns optionally from a folder tree)."""
+    return Catalog(root=root, tables=dict(DEFAULT_TABLES), campaign_tree=campaign_tree)
 
 
 def scan_location(spark: SparkSession, location: dict) -> tuple[DataFrame, str, list[str]]:

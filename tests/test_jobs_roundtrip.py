@@ -30,3 +30,28 @@ def test_directory_run_isolates_rejected(spark, sf_small, scratch_dir):
     assert out["/campaigns/site/edq_site_format.json"] == "saved"
     assert out["/campaigns/user/edq_user_postal.json"].startswith("rejected")
     assert out["/campaigns/contact/edq_contact_broken.json"].startswith("rejected")
+
+
+def test_campaigns_from_a_folder_tree(spark, sf_small, scratch_dir):
+    import json
+
+    from cellvet.sources import read_campaign_tree
+
+    tree = os.path.join(scratch_dir, "campaigns")
+    os.makedirs(os.path.join(tree, "site", "old"))
+    body = json.dumps(
+        {"location": {"type": "HBase", "table": "crm:Site"},
+         "fieldsChecks": [{"fieldName": "d:Siret", "checkes": [{"id": "1", "type": "regex", "regex": "[0-9]{14}"}]}]}
+    )
+    for name in ("site/edq_siret.json", "site/notes.json", "site/old/edq_siret.json"):
+        with open(os.path.join(tree, name), "w") as f:
+            f.write(body)
+    docs = read_campaign_tree(spark, tree)
+    assert docs.count() == 3
+    out = audits.run_campaign_directory(
+        spark, sf_small, os.path.join(scratch_dir, "r"), 9, out=lambda s: None, campaign_tree=tree
+    )
+    saved = sorted(p for p, r in out.items() if r == "saved")
+    assert [p.split(tree)[-1] for p in saved] == ["/site/edq_siret.json", "/site/old/edq_siret.json"]
+    got = read_results(spark, os.path.join(scratch_dir, "r", "cells")).select("qualifier").distinct().count()
+    assert got == 1  # both campaigns hold the same rule and count
