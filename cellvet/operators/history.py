@@ -74,10 +74,8 @@ def unparsed_results(cells: DataFrame) -> DataFrame:
     return distinct_result_cells(cells).where(~parseable(cells))
 
 
-def _group_cols() -> list[Column]:
-    # Cells of one table and check with equal value bytes; the value is identified by its
-    # SHA-256 so that lists of up to megabytes are not shuffled as sort keys.
-    return [F.col("table_name"), F.col("check_id"), F.col("value_id")]
+# Width of the time blocks that split one group of cells for ordering (see fold_retries).
+BLOCK_MS = 600_000
 
 
 def fold_retries(parsed: DataFrame) -> DataFrame:
@@ -85,21 +83,50 @@ def fold_retries(parsed: DataFrame) -> DataFrame:
 
     Within one table, check and value, cells ordered by run time form chains where each gap is
     at most ``RETRY_WINDOW_MS``; the first cell of a chain is the observation, the rest are its
-    copies. The ordering runs on a slim projection (keys, run time and the value's SHA-256),
-    never on the listed keys themselves. Returns ``table_name, qualifier, value_id, is_copy,
-    obs_run_ms, n_copies``.
+    copies. The ordering runs on a slim projection (keys, run time and the value's SHA-256).
+
+    A group may hold a large share of all cells (the same list saved run after run), so it is not
+    ordered in one task: cells are ordered within (group, time block) partitions, and the two
+    things that cross a block boundary, the previous cell and the last chain start, are carried
+    by a per-block table of one row per block. Returns ``table_name, qualifier, value_id,
+    is_copy, obs_run_ms, n_copies``.
     """
-    slim = parsed.select("table_name", "check_id", "qualifier", "run_ms", F.sha2(F.col("value"), 256).alias("value_id"))
-    w = Window.partitionBy(*_group_cols()).orderBy("run_ms", "qualifier")
-    prev = F.lag("run_ms").over(w)
-    starts = slim.withColumn("is_copy", F.coalesce((F.col("run_ms") - prev) <= RETRY_WINDOW_MS, F.lit(False)))
-    chain = F.sum(F.when(F.col("is_copy"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    wc = Window.partitionBy(*_group_cols(), "chain")
-    return (
-        starts.withColumn("chain", chain)
-        .withColumn("obs_run_ms", F.min("run_ms").over(wc))
-        .withColumn("n_copies", F.count(F.lit(1)).over(wc) - 1)
-        .select("table_name", "qualifier", "value_id", "is_copy", "obs_run_ms", "n_copies")
+    g = ["table_name", "check_id", "value_id"]
+    cell = F.struct(F.col("run_ms"), F.col("qualifier"))
+    slim = parsed.select(
+        "table_name", "check_id", "qualifier", "run_ms", F.sha2(F.col("value"), 256).alias("value_id")
+    ).withColumn("block", F.floor(F.col("run_ms") / F.lit(BLOCK_MS)))
+    w_in = Window.partitionBy(*g, "block").orderBy("run_ms", "qualifier")
+    ordered = slim.withColumn("prev_in", F.lag("run_ms").over(w_in)).withColumn("rn", F.row_number().over(w_in))
+
+    # the previous cell of a block's first cell is the last cell of the previous block
+    wb = Window.partitionBy(*g).orderBy("block")
+    blocks = ordered.groupBy(*g, "block").agg(F.max(cell).alias("last"))
+    blocks = blocks.withColumn("prev_block_last", F.lag("last.run_ms").over(wb))
+    ordered = ordered.join(blocks.select(*g, "block", "prev_block_last"), [*g, "block"])
+    prev = F.when(F.col("rn") == 1, F.col("prev_block_last")).otherwise(F.col("prev_in"))
+    flagged = ordered.withColumn("is_copy", F.coalesce((F.col("run_ms") - prev) <= RETRY_WINDOW_MS, F.lit(False)))
+
+    # each cell belongs to the last chain start at or before it, in its block or an earlier one
+    start = F.when(~F.col("is_copy"), cell)
+    flagged = flagged.withColumn(
+        "start_in", F.last(start, ignorenulls=True).over(w_in.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    block_starts = flagged.groupBy(*g, "block").agg(F.max(start).alias("block_start"))
+    block_starts = block_starts.withColumn(
+        "carried", F.last("block_start", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    chained = flagged.join(block_starts.select(*g, "block", "carried"), [*g, "block"]).withColumn(
+        "chain", F.coalesce("start_in", "carried")
+    )
+    sizes = chained.groupBy(*g, "chain").agg((F.count(F.lit(1)) - 1).alias("n_copies"))
+    return chained.join(sizes, [*g, "chain"]).select(
+        "table_name",
+        "qualifier",
+        "value_id",
+        "is_copy",
+        F.col("chain.run_ms").alias("obs_run_ms"),
+        "n_copies",
     )
 
 

@@ -50,3 +50,13 @@ def test_trend_new_fixed_and_keys(results):
     assert nf == [("c", "fixed")]
     kh = {r.row_key: (r.n_results, r.first_run_ms) for r in H.key_history(obs).collect()}
     assert kh["a"] == (1, 1000) and kh["x"] == (1, 100000)
+
+
+def test_retry_chains_across_time_blocks(spark):
+    from cellvet.operators.history import BLOCK_MS
+
+    # made-up cells: one long chain of copies 7 s apart, crossing many time blocks, then a gap
+    runs = [i * 7_000 for i in range(3 * BLOCK_MS // 7_000)] + [10 * BLOCK_MS, 10 * BLOCK_MS + 9_000]
+    rows = [cell("crm:User", "9", r, ["a", "b"]) for r in runs]
+    obs = {r.run_ms: r.n_copies for r in H.observations(H.parse_results(spark.createDataFrame(rows, CELL_SCHEMA))).collect()}
+    assert obs == {0: len(runs) - 3, 10 * BLOCK_MS: 1}
