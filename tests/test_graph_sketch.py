@@ -26,11 +26,11 @@ def union_find(edges, nodes):
 
 def test_components_match_union_find(spark):
     rnd = random.Random(3)
-    nodes = [f"n{i:03d}" for i in range(120)]
-    # a chain (long diameter), a star (hub) and random pairs
-    edges = [(nodes[i], nodes[i + 1]) for i in range(30)]
+    nodes = [f"n{i:03d}" for i in range(200)]
+    # a chain with its smallest node at the far end (long diameter), a star (hub), random pairs
+    edges = [(nodes[i], nodes[i + 1]) for i in range(30)] + [(nodes[150 + i], nodes[151 + i]) for i in range(40)]
     edges += [("n040", nodes[i]) for i in range(41, 70)]
-    edges += [(rnd.choice(nodes[70:]), rnd.choice(nodes[70:])) for _ in range(25)]
+    edges += [(rnd.choice(nodes[70:150]), rnd.choice(nodes[70:150])) for _ in range(25)]
     ndf = spark.createDataFrame([(n, n) for n in nodes], "node string, label string")
     edf = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(ndf, edf).collect()}
