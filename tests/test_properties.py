@@ -64,3 +64,48 @@ def test_random_tables_and_rules(spark, rows, checks):
     v = wide_verdicts(wide, camp)
     assert v.count() == len(rows) * len(checks)
     assert v.where(F.col("passed").isNull()).count() == 0
+
+
+CELL_VALUES = st.sampled_from([b"1", b"12", b"123", b"", b"abc", b"a\xff", b"\xe9t\xe9", b"x\n"])
+
+
+@st.composite
+def cell_sets(draw):
+    # made-up cells: few keys and fields so that versions, same-ts ties and repeats are common
+    n = draw(st.integers(min_value=0, max_value=20))
+    rows = [
+        (
+            draw(st.sampled_from(["r1", "r2", "r10", "r3"])),
+            draw(st.sampled_from(["d", "l"])),
+            draw(st.sampled_from(["a", "b"])),
+            draw(CELL_VALUES),
+            draw(st.integers(min_value=1, max_value=4)),
+        )
+        for _ in range(n)
+    ]
+    return rows + rows[: draw(st.integers(min_value=0, max_value=3))]
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cells=cell_sets(), checks=rule_sets())
+def test_random_cells(spark, cells, checks):
+    from cellvet.operators.audit import audit_failures
+    from cellvet.operators.current import current_cells
+    from cellvet.sources.cells import CELL_SCHEMA
+
+    df = spark.createDataFrame([(k, f, q, bytearray(v), t) for k, f, q, v, t in cells], CELL_SCHEMA)
+    best = {}
+    for k, f, q, v, t in cells:
+        key = (k, f"{f}:{q}")
+        if key not in best or (t, v) > best[key]:
+            best[key] = (t, v)
+    want = {key: (v.decode("utf-8", "replace"), t) for key, (t, v) in best.items()}
+    got = {(r.row_key, r.field): (r.value, r.ts) for r in current_cells(df).collect()}
+    assert got == want
+    # the same rules on cells, with fields named family:qualifier
+    renamed = [Check("d:" + c.field, c.check_id, c.kind, c.regex, tuple(("d:" + f, v) for f, v in c.where)) for c in checks]
+    camp = Campaign("random", "HBase", "t", tuple(renamed))
+    keys = sorted({k for k, *_ in cells})
+    rows = [(k, *[want.get((k, "d:" + f), (None,))[0] for f in FIELDS]) for k in keys]
+    summary = {r.check_id: (r.n_failed, r.failed_keys) for r in failure_summary(audit_failures(df, camp)).collect()}
+    assert summary == expected(rows, checks)
