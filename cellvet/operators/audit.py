@@ -80,11 +80,15 @@ def wide_verdicts(wide: DataFrame, campaign: Campaign, key: str | Sequence[str]
 
 
 def _key_column(df: DataFrame, key: str | Sequence[str]):
+    """The row key as text; a null key stops the job (it would vanish from key lists)."""
     if isinstance(key, str):
-        return df[key].cast("string")
-    if len(key) == 1:
-        return df[key[0]].cast("string")
-    return F.to_json(F.struct(*[df[k] for k in key]))
+        key = [key]
+    col = df[key[0]].cast("string") if len(key) == 1 else F.to_json(F.struct(*[df[k] for k in key]))
+    null_key = F.raise_error(F.lit(f"null row key in column(s) {', '.join(key)}"))
+    if len(key) > 1:
+        present = F.greatest(*[df[k].isNotNull().cast("int") for k in key]) == 1
+        return F.when(present, col).otherwise(null_key.cast("string"))
+    return F.coalesce(col, null_key.cast("string"))
 
 
 def audit_many(cells: DataFrame, campaigns: Sequence[Campaign], *, optional: bool = False) -> DataFrame:

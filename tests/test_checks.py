@@ -105,3 +105,14 @@ def test_where_pair_without_value_never_holds(wide):
     cond = Check("code", "w", "regexWhere", ".*", (("zone", None),))
     got = summary(wide, [cond])
     assert got["w"][0] == len(ROWS)
+
+
+def test_null_key_stops_the_audit(spark):
+    wide = spark.createDataFrame([("k1", "1"), (None, "x")], "k string, code string")
+    camp = Campaign("t", "table", "edge", (Check("code", "fmt", "regex", "[0-9]"),))
+    with pytest.raises(Exception, match="null row key"):
+        failure_summary(wide_failures(wide, camp, key="k")).collect()
+    # composite keys are encoded so that they cannot collide
+    wide2 = spark.createDataFrame([("a", "b,c", "x"), ("a,b", "c", "x")], "k1 string, k2 string, code string")
+    got = {r.check_id: r.failed_keys for r in failure_summary(wide_failures(wide2, camp, key=["k1", "k2"])).collect()}
+    assert len(set(got["fmt"])) == 2
