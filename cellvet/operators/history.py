@@ -78,9 +78,50 @@ def unparsed_results(cells: DataFrame) -> DataFrame:
 BLOCK_MS = 600_000
 
 
-def fold_retries(parsed: DataFrame) -> DataFrame:
+# Groups of copies up to this many cells are ordered in one window partition; larger groups are
+# split into time blocks.
+HOT_GROUP_ROWS = 2_000_000
+
+
+def _slim(parsed: DataFrame) -> DataFrame:
+    return parsed.select(
+        "table_name", "check_id", "qualifier", "run_ms", F.sha2(F.col("value"), 256).alias("value_id")
+    )
+
+
+def fold_retries(parsed: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Mark retry copies and attach each to its observation.
 
+    One small aggregation measures the largest group of equal results; groups that fit one task
+    are ordered in a single window (:func:`fold_retries_in_window`), otherwise the ordering is
+    split into time blocks (:func:`fold_retries_in_blocks`). Both give the same rows.
+    """
+    largest = _slim(parsed).groupBy("table_name", "check_id", "value_id").count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= hot_group_rows:
+        return fold_retries_in_window(parsed)
+    return fold_retries_in_blocks(parsed)
+
+
+def fold_retries_in_window(parsed: DataFrame) -> DataFrame:
+    """Retry folding with one window per group of equal results (groups of bounded size)."""
+    g = ["table_name", "check_id", "value_id"]
+    w = Window.partitionBy(*g).orderBy("run_ms", "qualifier")
+    flagged = _slim(parsed).withColumn(
+        "is_copy", F.coalesce((F.col("run_ms") - F.lag("run_ms").over(w)) <= RETRY_WINDOW_MS, F.lit(False))
+    )
+    chain = F.sum(F.when(F.col("is_copy"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    wc = Window.partitionBy(*g, "chain")
+    return (
+        flagged.withColumn("chain", chain)
+        .withColumn("obs_run_ms", F.min("run_ms").over(wc))
+        .withColumn("n_copies", F.count(F.lit(1)).over(wc) - 1)
+        .select("table_name", "qualifier", "value_id", "is_copy", "obs_run_ms", "n_copies")
+    )
+
+
+def fold_retries_in_blocks(parsed: DataFrame) -> DataFrame:
+    """Mark retry copies and attach each to its observation, splitting hot groups.
+
     Within one table, check and value, cells ordered by run time form chains where each gap is
     at most ``RETRY_WINDOW_MS``; the first cell of a chain is the observation, the rest are its
     copies. The ordering runs on a slim projection (keys, run time and the value's SHA-256).
@@ -93,9 +134,7 @@ def fold_retries(parsed: DataFrame) -> DataFrame:
     """
     g = ["table_name", "check_id", "value_id"]
     cell = F.struct(F.col("run_ms"), F.col("qualifier"))
-    slim = parsed.select(
-        "table_name", "check_id", "qualifier", "run_ms", F.sha2(F.col("value"), 256).alias("value_id")
-    ).withColumn("block", F.floor(F.col("run_ms") / F.lit(BLOCK_MS)))
+    slim = _slim(parsed).withColumn("block", F.floor(F.col("run_ms") / F.lit(BLOCK_MS)))
     w_in = Window.partitionBy(*g, "block").orderBy("run_ms", "qualifier")
     ordered = slim.withColumn("prev_in", F.lag("run_ms").over(w_in)).withColumn("rn", F.row_number().over(w_in))
 
@@ -130,9 +169,9 @@ def fold_retries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def observations(parsed: DataFrame) -> DataFrame:
+def observations(parsed: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """The real results: parsed rows that are not retry copies, with ``n_copies`` folded in."""
-    folded = fold_retries(parsed).where(~F.col("is_copy")).select("table_name", "qualifier", "value_id", "n_copies")
+    folded = fold_retries(parsed, hot_group_rows).where(~F.col("is_copy")).select("table_name", "qualifier", "value_id", "n_copies")
     keyed = parsed.withColumn("value_id", F.sha2(F.col("value"), 256))
     return keyed.join(folded, ["table_name", "qualifier", "value_id"]).drop("value_id")
 

@@ -58,5 +58,18 @@ def test_retry_chains_across_time_blocks(spark):
     # made-up cells: one long chain of copies 7 s apart, crossing many time blocks, then a gap
     runs = [i * 7_000 for i in range(3 * BLOCK_MS // 7_000)] + [10 * BLOCK_MS, 10 * BLOCK_MS + 9_000]
     rows = [cell("crm:User", "9", r, ["a", "b"]) for r in runs]
-    obs = {r.run_ms: r.n_copies for r in H.observations(H.parse_results(spark.createDataFrame(rows, CELL_SCHEMA))).collect()}
-    assert obs == {0: len(runs) - 3, 10 * BLOCK_MS: 1}
+    parsed = H.parse_results(spark.createDataFrame(rows, CELL_SCHEMA))
+    for hot in (0, H.HOT_GROUP_ROWS):  # time blocks, then one window
+        obs = {r.run_ms: r.n_copies for r in H.observations(parsed, hot_group_rows=hot).collect()}
+        assert obs == {0: len(runs) - 3, 10 * BLOCK_MS: 1}
+
+
+def test_window_and_block_folds_agree(spark, sf_small, results):
+    from cellvet.sources.cells import read_cells
+
+    for cells in (results, read_cells(spark, f"{sf_small}/result_cells.parquet")):
+        parsed = H.parse_results(cells)
+        a = sorted(tuple(r) for r in H.fold_retries_in_window(parsed).collect())
+        b = sorted(tuple(r) for r in H.fold_retries_in_blocks(parsed).collect())
+        assert a == b
+        assert sorted(tuple(r) for r in H.fold_retries(parsed, hot_group_rows=0).collect()) == b
