@@ -61,6 +61,7 @@ JOBS = {
     "approx_value_length_quantiles": profiles.approx_value_length_quantiles,
     "approx_top_values": profiles.approx_top_values,
     "parse_result_history": history.parse_result_history,
+    "saved_run_history": history.saved_run_history,
     "unparsed_result_cells": history.unparsed_result_cells,
     "dedupe_retried_results": history.dedupe_retried_results,
     "latest_results_per_check": history.latest_results_per_check,

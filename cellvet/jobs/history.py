@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellvet.operators import history as H
-from cellvet.sources.cells import default_catalog
+from cellvet.operators.sinks import read_failures, read_results
+from cellvet.sources.cells import CELL_SCHEMA, default_catalog
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,29 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.observations(H.parse_results(_results(spark, data_dir)))
 
 
+def saved_run_history(spark: SparkSession, results_dir: str) -> DataFrame:
+    """Result cells saved by audit runs under ``results_dir`` as a typed history.
+
+    ``campaign, table_name, check_id, run_ms, n_failed, keys, n_keys, n_rows_saved``: the newest
+    attempt of every run, parsed like exported result cells, with the number of failure rows
+    saved for the same campaign, run and check (equal to ``n_failed`` for a complete run).
+    """
+    root = results_dir.rstrip("/")
+    cells = read_results(spark, f"{root}/cells")
+    parsed = H.parse_results(cells.select(*CELL_SCHEMA.fieldNames()))
+    tagged = cells.select("campaign", F.col("row_key").alias("table_name"), "qualifier").distinct()
+    history = parsed.join(tagged, ["table_name", "qualifier"]).select(
+        "campaign", "table_name", "check_id", "run_ms", "n_failed", "keys", "n_keys"
+    )
+    rows = read_failures(spark, f"{root}/failures").groupBy("campaign", "run_ms", "check_id").agg(
+        F.count(F.lit(1)).alias("n_rows_saved")
+    )
+    return history.join(rows, ["campaign", "run_ms", "check_id"], "left").select(
+        "campaign", "table_name", "check_id", "run_ms", "n_failed", "keys", "n_keys",
+        F.coalesce("n_rows_saved", F.lit(0)).cast("bigint").alias("n_rows_saved"),
+    )
+
+
 def parse_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per saved result cell: table, check, run, count and listed keys."""
     p = H.parse_results(_results(spark, data_dir))

@@ -55,3 +55,17 @@ def test_campaigns_from_a_folder_tree(spark, sf_small, scratch_dir):
     assert [p.split(tree)[-1] for p in saved] == ["/site/edq_siret.json", "/site/old/edq_siret.json"]
     got = read_results(spark, os.path.join(scratch_dir, "r", "cells")).select("qualifier").distinct().count()
     assert got == 1  # both campaigns hold the same rule and count
+
+
+def test_saved_run_history(spark, sf_small, scratch_dir):
+    from cellvet.jobs.history import saved_run_history
+
+    dest = os.path.join(scratch_dir, "results")
+    for run in (100, 200):
+        audits.run_audit(spark, sf_small, audits.SITE_FORMAT, dest, run, out=lambda s: None)
+    summary = {r.check_id: (r.n_failed, r.failed_keys) for r in audits.site_format_audit(spark, sf_small).collect()}
+    hist = saved_run_history(spark, dest).collect()
+    assert sorted({r.run_ms for r in hist}) == [100, 200]
+    for r in hist:
+        assert r.campaign == audits.SITE_FORMAT and r.table_name == "crm:Site"
+        assert (r.n_failed, r.keys) == summary[r.check_id] and r.n_rows_saved == r.n_failed
