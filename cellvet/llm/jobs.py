@@ -6,10 +6,12 @@ source, n_chars), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, emb
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellvet.llm import mixing, repetition, url_rules
+from cellvet.llm import mixing, pieces, repetition, shards, simhash, url_rules
 
 #: Sites that the crawl takes and leaves out.
 CRAWL_RULES = (
@@ -22,6 +24,8 @@ CRAWL_RULES = (
 
 #: Weights that the sources of the training mix take in turn.
 MIX_WEIGHTS = (3, 1, 2)
+#: Bytes of text in a shard of the training corpus, at most.
+SHARD_BYTES = 64 << 20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +48,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix takes from each document, repeats counted."""
     mix = mixing.mix_sources(table(spark, data_dir, "documents"), MIX_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document: ``doc_id, n_bytes, shard, shard_bytes``."""
+    docs = table(spark, data_dir, "documents")
+    sizes = docs.select("doc_id", F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("content"))
+    return shards.assign_shards(sizes, SHARD_BYTES, "n_bytes", ["doc_id", "content"]).drop("content")
+
+
+def piece_model() -> bytes:
+    """The SentencePiece model of the training run, from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of each document, and whether they give the text back: ``doc_id, n_tokens, lossless, token_ids``."""
+    model = piece_model()
+    encoded = pieces.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    both = pieces.decode_ids(encoded, model, into="decoded")
+    return both.select("doc_id", F.size("token_ids").alias("n_tokens"), F.expr("decoded <=> text").alias("lossless"), "token_ids")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of each document."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=3, distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

@@ -49,8 +49,8 @@ class RepetitionLimits:
     min_words: int = 50
     max_window_percent: int = 50
     span_words: int = 10
-    max_span_percent: int = 30
-    max_repeat_percent: int = 20
+    max_span_percent: int = 45
+    max_repeat_percent: int = 25
 
 
 def covered(starts: np.ndarray, lengths: np.ndarray | int, n: int) -> int:
