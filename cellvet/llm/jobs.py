@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellvet.llm import mixing, pieces, repetition, shards, simhash, url_rules
+from cellvet.llm import mixing, neighbours, pieces, repetition, shards, simhash, url_rules
 
 #: Sites that the crawl takes and leaves out.
 CRAWL_RULES = (
@@ -75,3 +75,9 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one: ``query_id, rank, vec_id, score``."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
