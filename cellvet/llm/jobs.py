@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellvet.llm import mixing, neighbours, pieces, repetition, shards, simhash, url_rules
+from cellvet.llm import line_runs, mixing, neighbours, pieces, repetition, shards, simhash, url_rules
 
 #: Sites that the crawl takes and leaves out.
 CRAWL_RULES = (
@@ -81,3 +81,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one: ``query_id, rank, vec_id, score``."""
     vectors = table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, later copies of repeated lines cut: ``doc_id, text, n_lines_cut``."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_runs.drop_repeated_lines(docs)
