@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellvet.llm import line_runs, mixing, neighbours, pieces, repetition, shards, simhash, url_rules
+from cellvet.llm import byte_repeats, line_runs, mixing, neighbours, pieces, repetition, shards, simhash, url_rules
 
 #: Sites that the crawl takes and leaves out.
 CRAWL_RULES = (
@@ -87,3 +87,13 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """All documents, later copies of repeated lines cut: ``doc_id, text, n_lines_cut``."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return line_runs.drop_repeated_lines(docs)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice or more."""
+    cut = byte_repeats.cut_repeated_bytes(table(spark, data_dir, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
