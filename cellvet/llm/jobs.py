@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellvet.llm import byte_repeats, line_runs, mixing, neighbours, pieces, repetition, shards, simhash, url_rules
+from cellvet.llm import backoff, byte_repeats, line_runs, mixing, neighbours, pieces, repetition, shards, simhash, url_rules
 
 #: Sites that the crawl takes and leaves out.
 CRAWL_RULES = (
@@ -65,10 +65,8 @@ def piece_model() -> bytes:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of each document, and whether they give the text back: ``doc_id, n_tokens, lossless, token_ids``."""
-    model = piece_model()
-    encoded = pieces.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    both = pieces.decode_ids(encoded, model, into="decoded")
-    return both.select("doc_id", F.size("token_ids").alias("n_tokens"), F.expr("decoded <=> text").alias("lossless"), "token_ids")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode_and_check(docs, piece_model()).select("doc_id", "n_tokens", "lossless", "token_ids")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +95,9 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"),
     )
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual each document's wording is in the corpus: ``doc_id, n_words, log_score, mean_score``."""
+    scored = backoff.score_documents(table(spark, data_dir, "documents"))
+    return scored.withColumn("mean_score", F.try_divide("log_score", "n_words"))

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellvet.llm.rows import take_rows, text_key
 from cellvet.session import ensure_checkpoint_dir
 from cellvet.udf import ship_by_value
 
@@ -141,7 +142,7 @@ def mix_sources(
     docs: DataFrame, weights: Sequence[float], total_percent: int = 150, most: float = 2.0,
     row_id: str = "doc_id", text: str = "text", source: str = "source",
 ) -> DataFrame:
-    """How often the mix takes each document: ``row_id, source, size, source_size, target, copies``.
+    """How often the mix takes each document: ``row_id, key, source, size, source_size, target, copies``.
 
     ``size`` counts words (0 for null and empty texts). A source's target is its part, by weight, of
     ``total_percent`` of all words, at most ``most`` times its own size; so no document is taken more
@@ -152,17 +153,27 @@ def mix_sources(
     sized = docs.select(
         F.col(f"`{row_id}`").alias("row_id"), F.col(f"`{source}`").alias("source"),
         F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(f"`{row_id}`", f"`{text}`").alias("h"),
+        text_key(row_id, text).alias("key"),
     )
     ensure_checkpoint_dir(docs.sparkSession)
     sized = sized.checkpoint()
     targets = source_targets(sized, weights, total_percent, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "grp", "row_id", "size", (rate - F.floor(rate)).alias("p"), F.col("h").bitwiseAND((1 << 62) - 1).alias("draw")
+        "grp", "row_id", "key", "size", (rate - F.floor(rate)).alias("p"),
+        F.col("key").bitwiseAND((1 << 62) - 1).alias("draw"),
     )
     drawn = balanced_draw(rows).join(targets, "grp")
     return drawn.select(
-        F.col("row_id").alias(row_id), F.col("source").alias(source), "size", "source_size", "target",
+        F.col("row_id").alias(row_id), "key", F.col("source").alias(source), "size", "source_size", "target",
         (F.floor(rate) + F.col("p")).cast("long").alias("copies"),
     )
+
+
+def take_mix(
+    docs: DataFrame, weights: Sequence[float], total_percent: int = 150, most: float = 2.0,
+    row_id: str = "doc_id", text: str = "text", source: str = "source",
+) -> DataFrame:
+    """The mix itself: rows of ``docs`` as often as ``mix_sources`` takes them."""
+    mix = mix_sources(docs, weights, total_percent, most, row_id, text, source)
+    return take_rows(docs, mix.groupBy("key").agg(F.sum("copies").alias("copies")), row_id, text)

@@ -185,3 +185,10 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "token_ids", into: str
             yield pa.array([None if row is None else codec.decode(row) for row in rows], pa.string())
 
     return docs.withColumn(into, decode(F.col(f"`{ids}`")))
+
+
+def encode_and_check(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids``, their number ``n_tokens``, and ``lossless``: they give the text back."""
+    both = decode_ids(encode_texts(docs, model, text), model, into="_decoded")
+    same = F.col("_decoded").eqNullSafe(F.col(f"`{text}`"))
+    return both.withColumns({"n_tokens": F.size("token_ids"), "lossless": same}).drop("_decoded")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from cellvet.llm.rows import take_rows, text_key
 from cellvet.operators.components import connected_components
 from cellvet.session import ensure_checkpoint_dir
 from cellvet.udf import ship_by_value
@@ -163,15 +164,17 @@ def similar_fingerprints(fps: DataFrame, distance: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, distance: int = 3, row_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``row_id, fp, component_id`` for each row: the smallest id that can be reached over links.
+    """``row_id, key, fp, component, component_id`` for each row.
 
-    Null, empty and blank texts have fingerprint 0 and are linked like any other, so they form one
-    group. Rows without an id get the group of their text; a group that has no id at all has a null
-    one. Repeated rows come back repeated.
+    ``component_id`` is the smallest id that can be reached over links, ``component`` a number that its
+    group alone has, ``key`` tells apart rows that share their id. Null, empty and blank texts have
+    fingerprint 0 and are linked like any other, so they form one group. Rows without an id get the
+    group of their text; a group that has no id at all has a null one. Repeated rows come back repeated.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.select(
-        F.col(f"`{row_id}`").alias("row_id"), fingerprints(shingle)(F.col(f"`{text}`").cast("binary")).alias("fp")
+        F.col(f"`{row_id}`").alias("row_id"), text_key(row_id, text).alias("key"),
+        fingerprints(shingle)(F.col(f"`{text}`").cast("binary")).alias("fp"),
     ).checkpoint()
     firsts = marked.groupBy("fp").agg(F.min("row_id").alias("first")).checkpoint()
     links = similar_fingerprints(firsts, distance).checkpoint()
@@ -181,5 +184,16 @@ def near_duplicates(
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = named.join(smallest, "component").select("fp", "component_id")
-    return marked.join(named, "fp").select(F.col("row_id").alias(row_id), "fp", "component_id")
+    return marked.join(named.drop("first").join(smallest, "component"), "fp").select(
+        F.col("row_id").alias(row_id), "key", "fp", "component", "component_id"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 3, distance: int = 3, row_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of each group of near duplicates: the one with the smallest id. Columns stay as they are."""
+    found = near_duplicates(docs, shingle, distance, row_id, text)
+    first = F.min(F.struct(F.col(row_id).isNull(), F.col(row_id).alias("id"), "key"))
+    kept = found.groupBy("component").agg(first.alias("first")).select("first.key", F.lit(1).cast("long").alias("copies"))
+    return take_rows(docs, kept, row_id, text)
