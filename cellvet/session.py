@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,11 +30,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
     Jobs that cut lineage, keep streaming state or write intermediate tables put them here, so
-    that they survive the loss of an executor. Raises when the cluster names no such folder.
+    that they survive the loss of an executor. Raises when a cluster names no such folder; a local
+    session, whose tasks all run on this machine, gets a new temporary one.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="cellvet-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return path.rstrip("/")
