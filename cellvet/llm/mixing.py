@@ -82,18 +82,30 @@ def cube_flight(p: np.ndarray, x: np.ndarray, u: np.ndarray) -> np.ndarray:
 
 
 def land(p: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Settle the last undecided units so that the words come nearest to what they stand for."""
+    """Settle the last undecided units so that the words come nearest to what they stand for.
+
+    A large document among them can leave a gap; smaller ones are then taken in or out until no other
+    fits into it. ``x`` is in descending order.
+    """
+    want = float((p * x).sum())
     open_ = np.flatnonzero((p > 0) & (p < 1))
-    want = float((p[open_] * x[open_]).sum())
-    best = min(product((0.0, 1.0), repeat=len(open_)), key=lambda ways: abs(float(np.dot(ways, x[open_])) - want))
     p = p.copy()
-    p[open_] = best
+    rest = want - float((np.where((p > 0) & (p < 1), 0, p) * x).sum())
+    p[open_] = min(product((0.0, 1.0), repeat=len(open_)), key=lambda ways: abs(float(np.dot(ways, x[open_])) - rest))
+    gap = want - float((p * x).sum())
+    for i in range(len(p)):
+        if 0 < x[i] <= abs(gap) and p[i] == (gap < 0):
+            p[i] = 1 - p[i]
+            gap += x[i] if gap < 0 else -x[i]
     return p
 
 
 def fly(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One block: the flight, and the landing where the block holds all that is left of a source."""
-    pdf = pdf.sort_values(["draw", "row_id", "size"], kind="stable", ignore_index=True)
+    """One block: the flight, and the landing where the block holds all that is left of a source.
+
+    Large documents fly first, so that those left undecided are small.
+    """
+    pdf = pdf.sort_values(["size", "draw", "row_id"], ascending=[False, True, True], ignore_index=True)
     x = pdf["size"].to_numpy(float)
     p = cube_flight(pdf["p"].to_numpy(float), x, (pdf["draw"].to_numpy() % 1_000_003) / 1_000_003)
     pdf["p"] = land(p, x) if bool(pdf["last"].iloc[0]) else p

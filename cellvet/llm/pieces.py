@@ -10,6 +10,7 @@ that both libraries give the same ids, on probe texts and on the first texts of
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Iterator, Sequence
 
@@ -18,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
-from tokenizers import Tokenizer, decoders, models, normalizers
+from tokenizers import Tokenizer, models, normalizers
 
 from cellvet.udf import ship_by_value
 
 ship_by_value(__name__)
 
 SPACE = "▁"
+BAD_BYTES = "replace-each-byte"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 #: Texts that go through every part of a model: spaces, scripts, unknown characters, its own marks.
@@ -64,9 +66,7 @@ class PieceCodec:
         else:
             raise ValueError("only unigram and byte-pair models are supported")
         self.tokenizer = Tokenizer(backend)
-        self.tokenizer.decoder = decoders.Sequence(
-            [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
-        )
+        codecs.register_error(BAD_BYTES, lambda error: ("\uFFFD", error.start + 1))
         charsmap = self.norm.precompiled_charsmap
         self.charsmap = normalizers.Precompiled(charsmap) if charsmap else None
         across = any(SPACE in p.lstrip(SPACE) for p in normal)
@@ -117,11 +117,8 @@ class PieceCodec:
         return ids, np.diff(upto[ends])
 
     def decode(self, ids: Sequence[int]) -> str:
-        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        try:
-            text = b"".join(map(self.bytes.__getitem__, ids)).decode()
-        except UnicodeDecodeError:
-            text = self.tokenizer.decode(ids, skip_special_tokens=False)
+        """The text of the ids; each byte that is no UTF-8 becomes U+FFFD."""
+        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", BAD_BYTES)
         return text[1:] if self.norm.add_dummy_prefix and text[:1] == " " else text
 
     def check_parity(self, model: bytes, texts: Sequence[str]) -> None:

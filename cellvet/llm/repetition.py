@@ -3,7 +3,7 @@
 Words are runs of bytes other than the six ASCII white-space characters. Repeats are found with a
 suffix array over each document's words: suffixes are sorted by prefix doubling, the longest common
 prefix of neighbours tells how long each suffix repeats, and the union of those spans is the repeated
-part. Only suffixes whose first three words occur twice enter the sort; all others can't repeat.
+part. Documents in which no three words in a row occur twice need no sort.
 
 Each document is judged by itself inside its row's task, so there is no shuffle, and any document
 that fits a Spark row can be judged.
@@ -61,47 +61,39 @@ def covered(starts: np.ndarray, lengths: np.ndarray | int, n: int) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
-def repeat_lengths(codes: np.ndarray, starts: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """For each suffix of ``codes`` in ``starts``: the words it shares with its nearest neighbour.
-
-    ``starts`` are the places whose first ``WINDOW`` words occur twice or more, ``names`` equal
-    numbers for equal windows. All other suffixes share fewer words with any other.
-    """
-    n, length = len(codes), WINDOW
-    rank = np.full(n + 1, -1, np.int64)  # -1: shares no window with another suffix, or the text's end
-    rank[starts] = names
-    levels = [(length, rank)]
+def repeat_lengths(codes: np.ndarray) -> np.ndarray:
+    """For each word: how many words from there on also stand at another place of ``codes``."""
+    n, length = len(codes), 1
+    order = np.argsort(codes, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], np.diff(codes[order]) != 0]))
+    rank = np.full(n + 1, -1, np.int64)  # where the suffixes with the same start begin in the array
+    rank[order] = np.repeat(first, np.diff(np.append(first, n)))
+    levels = []
     while True:
-        after = levels[-1][1][np.minimum(starts + length, n)]
-        here = levels[-1][1][starts]
-        order = np.lexsort((after, here))
-        new = np.ones(len(starts), bool)
-        # a following part that occurs once differs from every other such part
-        new[1:] = (np.diff(here[order]) != 0) | (np.diff(after[order]) != 0) | (after[order][1:] < 0)
-        if new.all():
+        levels.append((length, rank))
+        tied = np.flatnonzero(np.bincount(rank[:n], minlength=n)[rank[:n]] > 1)
+        if not len(tied):
             break
-        rank = np.full(n + 1, -1, np.int64)
-        rank[starts[order]] = np.cumsum(new)
+        here, after = rank[tied], rank[np.minimum(tied + length, n)]
+        order = np.lexsort((after, here))
+        here, after, at = here[order], after[order], np.arange(len(tied))
+        new_here = np.concatenate([[True], np.diff(here) != 0])
+        new = new_here | np.concatenate([[True], np.diff(after) != 0])
+        begins = lambda marks: np.maximum.accumulate(np.where(marks, at, 0))
+        rank = rank.copy()
+        rank[tied[order]] = here + begins(new) - begins(new_here)
         length *= 2
-        levels.append((length, rank))
-    array = starts[order]
-    left, right = array[:-1].copy(), array[1:].copy()
-    shared = np.zeros(len(left), np.int64)
-    for length, rank in reversed(levels):
-        a, b = rank[np.minimum(left, n)], rank[np.minimum(right, n)]
-        same = (a == b) & (a >= 0)
+    array = np.empty(n, np.int64)
+    array[rank[:n]] = np.arange(n)
+    left, right, shared = array[:-1], array[1:], np.zeros(n - 1, np.int64)
+    for length, rank in reversed(levels):  # the longest common prefix of neighbours
+        same = rank[np.minimum(left, n)] == rank[np.minimum(right, n)]
         step = np.where(same, length, 0)
         shared, left, right = shared + step, left + step, right + step
-    for _ in range(WINDOW - 1):  # up to two more words, too few for a window of their own
-        inside = np.maximum(left, right) < n
-        same = inside & (codes[np.minimum(left, n - 1)] == codes[np.minimum(right, n - 1)])
-        shared, left, right = shared + same, np.where(same, left + 1, n), np.where(same, right + 1, n)
-    longest = np.zeros(len(array), np.int64)
-    longest[:-1] = shared
-    longest[1:] = np.maximum(longest[1:], shared)
-    out = np.empty(len(array), np.int64)
-    out[order] = longest
-    return out
+    longest = np.zeros(n, np.int64)
+    longest[array[:-1]] = shared
+    longest[array[1:]] = np.maximum(longest[array[1:]], shared)
+    return longest
 
 
 def measure(text: bytes, span_words: int) -> tuple[int, ...]:
@@ -126,12 +118,10 @@ def measure(text: bytes, span_words: int) -> tuple[int, ...]:
     twice = np.zeros(len(windows), bool)
     twice[1:] |= same
     twice[:-1] |= same
-    starts = order[twice]
-    names = np.cumsum(np.concatenate(([True], ~same)))[twice]
-    n_repeat_words = covered(starts, WINDOW, n)
-    lengths = repeat_lengths(codes, starts, names)
-    long = lengths >= span_words
-    span = covered(starts[long], lengths[long], n) if long.any() else 0
+    n_repeat_words = covered(order[twice], WINDOW, n)
+    lengths = repeat_lengths(codes)
+    long = np.flatnonzero(lengths >= span_words)
+    span = covered(long, lengths[long], n)
     return n, word_chars, n_symbols, n_dup_lines, n_repeat_words, span, int(lengths.max())
 
 
