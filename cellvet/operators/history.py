@@ -17,8 +17,8 @@ from cellvet.functions.text import decode_utf8, is_utf8
 
 RETRY_WINDOW_MS = 10_000
 
-QUALIFIER_PATTERN = r"^listOfIds_(.+)_([0-9]+)_([0-9]+)$"
-VALUE_PATTERN = r"^List\((.*)\)$"
+QUALIFIER_PATTERN = r"\AlistOfIds_(.+)_([0-9]+)_([0-9]+)\z"
+VALUE_PATTERN = r"(?s)\AList\((.*)\)\z"
 
 
 def _qual_part(i: int) -> Column:
@@ -27,7 +27,7 @@ def _qual_part(i: int) -> Column:
 
 def split_keys(text: Column) -> Column:
     """The keys of a ``List(...)`` text, split on comma and space; ``List()`` is empty."""
-    inner = F.regexp_extract(text, r"(?s)^List\((.*)\)$", 1)
+    inner = F.regexp_extract(text, VALUE_PATTERN, 1)
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ", "))
 
 
@@ -37,7 +37,7 @@ def parseable(cells: DataFrame) -> Column:
     return (
         F.col("qualifier").rlike(QUALIFIER_PATTERN)
         & is_utf8("value")
-        & text.rlike(r"(?s)^List\(.*\)$")
+        & text.rlike(VALUE_PATTERN)
         & _qual_part(2).try_cast("bigint").isNotNull()
         & _qual_part(3).try_cast("bigint").isNotNull()
     )
@@ -74,106 +74,21 @@ def unparsed_results(cells: DataFrame) -> DataFrame:
     return distinct_result_cells(cells).where(~parseable(cells))
 
 
-# Width of the time blocks that split one group of cells for ordering (see fold_retries).
-BLOCK_MS = 600_000
+def observations(parsed: DataFrame) -> DataFrame:
+    """The real results: one row per chain of retry copies, with ``n_copies`` folded in.
 
-
-# Groups of copies up to this many cells are ordered in one window partition; larger groups are
-# split into time blocks.
-HOT_GROUP_ROWS = 2_000_000
-
-
-def _slim(parsed: DataFrame) -> DataFrame:
-    return parsed.select(
-        "table_name", "check_id", "qualifier", "run_ms", F.sha2(F.col("value"), 256).alias("value_id")
-    )
-
-
-def fold_retries(parsed: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Mark retry copies and attach each to its observation.
-
-    One small aggregation measures the largest group of equal results; groups that fit one task
-    are ordered in a single window (:func:`fold_retries_in_window`), otherwise the ordering is
-    split into time blocks (:func:`fold_retries_in_blocks`). Both give the same rows.
+    Equal results of one table and check form a session as long as each follows the one before it
+    within ``RETRY_WINDOW_MS``; the first cell of the session is the observation. One aggregation
+    does it all, and a single result stored under several versions stays a single observation.
     """
-    largest = _slim(parsed).groupBy("table_name", "check_id", "value_id").count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= hot_group_rows:
-        return fold_retries_in_window(parsed)
-    return fold_retries_in_blocks(parsed)
-
-
-def fold_retries_in_window(parsed: DataFrame) -> DataFrame:
-    """Retry folding with one window per group of equal results (groups of bounded size)."""
-    g = ["table_name", "check_id", "value_id"]
-    w = Window.partitionBy(*g).orderBy("run_ms", "qualifier")
-    flagged = _slim(parsed).withColumn(
-        "is_copy", F.coalesce((F.col("run_ms") - F.lag("run_ms").over(w)) <= RETRY_WINDOW_MS, F.lit(False))
-    )
-    chain = F.sum(F.when(F.col("is_copy"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    wc = Window.partitionBy(*g, "chain")
-    return (
-        flagged.withColumn("chain", chain)
-        .withColumn("obs_run_ms", F.min("run_ms").over(wc))
-        .withColumn("n_copies", F.count(F.lit(1)).over(wc) - 1)
-        .select("table_name", "qualifier", "value_id", "is_copy", "obs_run_ms", "n_copies")
-    )
-
-
-def fold_retries_in_blocks(parsed: DataFrame) -> DataFrame:
-    """Mark retry copies and attach each to its observation, splitting hot groups.
-
-    Within one table, check and value, cells ordered by run time form chains where each gap is
-    at most ``RETRY_WINDOW_MS``; the first cell of a chain is the observation, the rest are its
-    copies. The ordering runs on a slim projection (keys, run time and the value's SHA-256).
-
-    A group may hold a large share of all cells (the same list saved run after run), so it is not
-    ordered in one task: cells are ordered within (group, time block) partitions, and the two
-    things that cross a block boundary, the previous cell and the last chain start, are carried
-    by a per-block table of one row per block. Returns ``table_name, qualifier, value_id,
-    is_copy, obs_run_ms, n_copies``.
-    """
-    g = ["table_name", "check_id", "value_id"]
-    cell = F.struct(F.col("run_ms"), F.col("qualifier"))
-    slim = _slim(parsed).withColumn("block", F.floor(F.col("run_ms") / F.lit(BLOCK_MS)))
-    w_in = Window.partitionBy(*g, "block").orderBy("run_ms", "qualifier")
-    ordered = slim.withColumn("prev_in", F.lag("run_ms").over(w_in)).withColumn("rn", F.row_number().over(w_in))
-
-    # the previous cell of a block's first cell is the last cell of the previous block
-    wb = Window.partitionBy(*g).orderBy("block")
-    blocks = ordered.groupBy(*g, "block").agg(F.max(cell).alias("last"))
-    blocks = blocks.withColumn("prev_block_last", F.lag("last.run_ms").over(wb))
-    ordered = ordered.join(blocks.select(*g, "block", "prev_block_last"), [*g, "block"])
-    prev = F.when(F.col("rn") == 1, F.col("prev_block_last")).otherwise(F.col("prev_in"))
-    flagged = ordered.withColumn("is_copy", F.coalesce((F.col("run_ms") - prev) <= RETRY_WINDOW_MS, F.lit(False)))
-
-    # each cell belongs to the last chain start at or before it, in its block or an earlier one
-    start = F.when(~F.col("is_copy"), cell)
-    flagged = flagged.withColumn(
-        "start_in", F.last(start, ignorenulls=True).over(w_in.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    block_starts = flagged.groupBy(*g, "block").agg(F.max(start).alias("block_start"))
-    block_starts = block_starts.withColumn(
-        "carried", F.last("block_start", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    chained = flagged.join(block_starts.select(*g, "block", "carried"), [*g, "block"]).withColumn(
-        "chain", F.coalesce("start_in", "carried")
-    )
-    sizes = chained.groupBy(*g, "chain").agg((F.count(F.lit(1)) - 1).alias("n_copies"))
-    return chained.join(sizes, [*g, "chain"]).select(
-        "table_name",
-        "qualifier",
-        "value_id",
-        "is_copy",
-        F.col("chain.run_ms").alias("obs_run_ms"),
-        "n_copies",
-    )
-
-
-def observations(parsed: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """The real results: parsed rows that are not retry copies, with ``n_copies`` folded in."""
-    folded = fold_retries(parsed, hot_group_rows).where(~F.col("is_copy")).select("table_name", "qualifier", "value_id", "n_copies")
-    keyed = parsed.withColumn("value_id", F.sha2(F.col("value"), 256))
-    return keyed.join(folded, ["table_name", "qualifier", "value_id"]).drop("value_id")
+    same = [c for c in ("value", "keys", "n_keys") if c in parsed.columns]
+    session = F.session_window(F.timestamp_millis("run_ms"), f"{RETRY_WINDOW_MS} milliseconds")
+    chains = parsed.groupBy("table_name", "check_id", F.sha2("value", 256).alias("value_id"), session).agg(
+        F.min(F.struct("run_ms", "qualifier", "n_failed")).alias("first"),
+        *[F.any_value(c).alias(c) for c in same],
+        (F.count(F.lit(1)) - 1).alias("n_copies"),
+    )
+    return chains.select("table_name", "check_id", "first.*", *same, "n_copies")
 
 
 def latest_results(parsed: DataFrame, by_count: bool = True) -> DataFrame:

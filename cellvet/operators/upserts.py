@@ -46,7 +46,7 @@ def merge_result_history(spark: SparkSession, root: str, result_cells: DataFrame
         version = store.commit(merged)
     if target.latest_version() != version:
         cells = store.read(version)
-        obs = H.observations(cells.drop("value_id").withColumn("ts", F.col("run_ms")))
+        obs = H.observations(cells)
         table = obs.select(
             "table_name",
             "check_id",

@@ -52,24 +52,22 @@ def test_trend_new_fixed_and_keys(results):
     assert kh["a"] == (1, 1000) and kh["x"] == (1, 100000)
 
 
-def test_retry_chains_across_time_blocks(spark):
-    from cellvet.operators.history import BLOCK_MS
-
-    # made-up cells: one long chain of copies 7 s apart, crossing many time blocks, then a gap
-    runs = [i * 7_000 for i in range(3 * BLOCK_MS // 7_000)] + [10 * BLOCK_MS, 10 * BLOCK_MS + 9_000]
+def test_long_chains_and_the_edge_of_the_retry_window(spark):
+    # made-up cells: a long chain of copies 7 s apart, then gaps of exactly 10 s and just above
+    runs = [i * 7_000 for i in range(300)] + [9_000_000, 9_010_000, 9_020_001]
     rows = [cell("crm:User", "9", r, ["a", "b"]) for r in runs]
-    parsed = H.parse_results(spark.createDataFrame(rows, CELL_SCHEMA))
-    for hot in (0, H.HOT_GROUP_ROWS):  # time blocks, then one window
-        obs = {r.run_ms: r.n_copies for r in H.observations(parsed, hot_group_rows=hot).collect()}
-        assert obs == {0: len(runs) - 3, 10 * BLOCK_MS: 1}
+    obs = H.observations(H.parse_results(spark.createDataFrame(rows, CELL_SCHEMA)))
+    assert {r.run_ms: r.n_copies for r in obs.collect()} == {0: 299, 9_000_000: 1, 9_020_001: 0}
+
 
+def test_one_result_under_two_versions_is_one_observation(spark):
+    first = cell("crm:User", "9", 1000, ["a"])
+    cells = spark.createDataFrame([first, (*first[:4], 2000)], CELL_SCHEMA)
+    assert H.observations(H.parse_results(cells)).count() == 1
 
-def test_window_and_block_folds_agree(spark, sf_small, results):
-    from cellvet.sources.cells import read_cells
 
-    for cells in (results, read_cells(spark, f"{sf_small}/result_cells.parquet")):
-        parsed = H.parse_results(cells)
-        a = sorted(tuple(r) for r in H.fold_retries_in_window(parsed).collect())
-        b = sorted(tuple(r) for r in H.fold_retries_in_blocks(parsed).collect())
-        assert a == b
-        assert sorted(tuple(r) for r in H.fold_retries(parsed, hot_group_rows=0).collect()) == b
+def test_cells_with_a_trailing_newline_are_skipped(spark):
+    good = cell("crm:User", "9", 1000, ["a"])
+    rows = [(*good[:2], good[2] + "\n", *good[3:]), (*good[:3], good[3] + b"\n", good[4])]
+    cells = spark.createDataFrame(rows, CELL_SCHEMA)
+    assert H.parse_results(cells).count() == 0 and H.unparsed_results(cells).count() == 2
