@@ -1,59 +1,55 @@
 """Attempt folders: repeatable writes that never delete anything.
 
 A write that may be repeated (a rerun of an audit run, a new snapshot of a table, a replayed
-stream batch) goes to a fresh ``attempt=<id>`` folder under its logical location; ids grow with
-time. Readers take, per logical location, the newest attempt that has committed files. Spark only
-moves files into place when a write job commits, so an attempt stopped half-way is invisible,
-and nothing written earlier is ever removed.
+stream batch) goes to a fresh ``attempt=<id>`` folder under its logical location. When it has
+finished, one small row in ``<root>/commits`` names the location, the attempt and a sequence number
+that grows with every commit. Readers take the last recorded attempt of each location. So a write
+that stopped half-way is never read, a rerun without any row replaces an earlier one that had some,
+and neither file listings nor the clocks of different machines decide what is current.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-ATTEMPT = "attempt"
+COMMIT_SCHEMA = "location string, attempt string, seq bigint"
 
 
-def new_attempt(base: str) -> str:
-    """A fresh attempt folder under ``base`` (later attempts sort after earlier ones)."""
-    return f"{base.rstrip('/')}/{ATTEMPT}=a{int(time.time() * 1000):013d}{uuid.uuid4().hex[:8]}"
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """The commit record of ``root``; empty when nothing was committed."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def write_attempt(df: DataFrame, root: str, location: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the newest attempt of ``location`` under ``root``; returns its folder."""
+    root, attempt = root.rstrip("/"), f"attempt={uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{root}/{location}/{attempt}")
+    spark = df.sparkSession
+    last = commits(spark, root).agg(F.max("seq")).first()[0] or 0
+    row = [F.lit(location).alias("location"), F.lit(attempt).alias("attempt"), F.lit(last + 1).cast("bigint").alias("seq")]
+    spark.range(1).coalesce(1).select(*row).write.mode("append").parquet(f"{root}/commits")
+    return f"{root}/{location}/{attempt}"
 
 
 def latest_attempts(spark: SparkSession, root: str) -> dict[str, str]:
-    """Newest committed attempt folder per logical location under ``root``.
+    """The current attempt folder of each location under ``root`` (one row per location)."""
+    root = root.rstrip("/")
+    newest = commits(spark, root).groupBy("location").agg(F.max_by("attempt", "seq").alias("attempt")).collect()
+    return {r["location"]: f"{root}/{r['location']}/{r['attempt']}" for r in newest}
 
-    Returns ``{location folder: attempt folder}``; empty when nothing was committed. Only file
-    names are listed (through Spark's file index), no data is read.
-    """
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return {}
-    best: dict[str, str] = {}
-    for uri in files:
-        # the file index returns URIs; folder names are recovered by undoing URI escaping
-        parts = unquote(uri).split("/")
-        idx = [i for i, p in enumerate(parts) if p.startswith(f"{ATTEMPT}=")]
-        if not idx:
-            continue
-        location = "/".join(parts[: idx[-1]])
-        folder = "/".join(parts[: idx[-1] + 1])
-        if location not in best or folder > best[location]:
-            best[location] = folder
-    return best
-
-
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All newest attempts under ``root`` as one DataFrame (partition columns from the paths)."""
+
+def read_latest(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame | None:
+    """All current attempts under ``root`` as one DataFrame (partition columns from the paths)."""
     folders = sorted(latest_attempts(spark, root).values())
     if not folders:
         return None
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*folders).drop(ATTEMPT)
+    return spark.read.option("basePath", root).schema(schema).parquet(*folders).drop("attempt")

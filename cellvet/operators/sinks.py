@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cellvet.operators.folders import latest_attempts, new_attempt, read_latest
+from cellvet.operators.folders import latest_attempts, read_latest, write_attempt
 from cellvet.sources.cells import CELL_SCHEMA
 
 
@@ -31,31 +31,24 @@ def _escape(value: str) -> str:
     return quote(value, safe="")
 
 
-def run_path(dest: str, table: str, run_ms: int, campaign: str = "") -> str:
-    """Folder holding the result cells of one run of one campaign on one audited table."""
-    return f"{dest.rstrip('/')}/campaign={_escape(campaign)}/table={_escape(table)}/run_ms={run_ms}"
+def run_location(table: str, run_ms: int, campaign: str = "") -> str:
+    """Where the results of one run of one campaign on one audited table are, below their root."""
+    return f"campaign={_escape(campaign)}/table={_escape(table)}/run_ms={run_ms}"
 
 
-def save_results(
-    cells: DataFrame, dest: str, table: str, run_ms: int, campaign: str = "", fmt: str = "parquet"
-) -> str:
+def save_results(cells: DataFrame, dest: str, table: str, run_ms: int, campaign: str = "") -> str:
     """Write one run's result cells, replacing that run only; returns the attempt folder."""
-    path = new_attempt(run_path(dest, table, run_ms, campaign))
-    cells.select(*CELL_SCHEMA.fieldNames()).write.format(fmt).save(path)
-    return path
+    return write_attempt(cells.select(*CELL_SCHEMA.fieldNames()), dest, run_location(table, run_ms, campaign))
 
 
-def save_failures(
-    fails: DataFrame, dest: str, table: str, run_ms: int, campaign: str = "", fmt: str = "parquet"
-) -> str:
+def save_failures(fails: DataFrame, dest: str, table: str, run_ms: int, campaign: str = "") -> str:
     """Write one run's failure rows (``row_key, field, check_id``), partitioned by check id.
 
     This is the complete record of a run that stays scalable however many rows fail: unlike a
     result cell, no check's keys ever have to fit in one value. Returns the attempt folder.
     """
-    path = new_attempt(run_path(dest, table, run_ms, campaign))
-    fails.select("row_key", "field", "check_id").write.format(fmt).partitionBy("check_id").save(path)
-    return path
+    rows = fails.select("row_key", "field", "check_id")
+    return write_attempt(rows, dest, run_location(table, run_ms, campaign), partition_by=["check_id"])
 
 
 def read_failures(spark: SparkSession, dest: str) -> DataFrame:
@@ -109,9 +102,7 @@ class VersionedTable:
     def _versions(self) -> dict[int, str]:
         out = {}
         for location, folder in latest_attempts(self.spark, self.root).items():
-            last = location.rsplit("/", 1)[-1]
-            if last.startswith("v="):
-                out[int(last[2:])] = folder
+            out[int(location.removeprefix("v="))] = folder
         return out
 
     def latest_version(self) -> int | None:
@@ -127,7 +118,7 @@ class VersionedTable:
 
     def write_version(self, df: DataFrame, version: int) -> int:
         """Write ``df`` as snapshot ``version`` (a new attempt; readers take the newest)."""
-        df.write.parquet(new_attempt(f"{self.root}/v={version}"))
+        write_attempt(df, self.root, f"v={version}")
         return version
 
     def commit(self, df: DataFrame) -> int:

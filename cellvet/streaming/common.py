@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellvet.operators.folders import new_attempt, read_latest
+from cellvet.operators.folders import read_latest, write_attempt
 from cellvet.sources.cells import CELL_SCHEMA
 
 
-def stream_cells(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Read a folder (or glob) of cell files as a stream, a bounded number of files per batch."""
+def stream_cells(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a folder (or glob) of cell files as a stream; ``files_per_batch`` bounds a batch if given."""
     reader = spark.readStream.schema(CELL_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -24,14 +24,14 @@ def as_stream_path(path: str) -> str:
     return path
 
 
-def batch_writer(out: str, fmt: str = "parquet"):
+def batch_writer(out: str):
     """``foreachBatch`` function writing each batch under ``<out>/batch_id=<id>``.
 
     A replayed batch writes a newer attempt, which readers take instead of the earlier one.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.format(fmt).save(new_attempt(f"{out}/batch_id={batch_id}"))
+        write_attempt(df, out, f"batch_id={batch_id}")
 
     return write
 

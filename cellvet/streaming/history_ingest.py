@@ -8,11 +8,12 @@ its own output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellvet.operators import history as H
-from cellvet.operators.folders import new_attempt
+from cellvet.operators.folders import write_attempt
 from cellvet.streaming.common import as_stream_path, read_batches, stream_cells
 
 PARSED_SCHEMA = (
@@ -28,10 +29,13 @@ def start_history_ingest(spark: SparkSession, source: str, out: str, checkpoint:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.drop("value_id")
-        parsed = H.parse_results(b).select(*[c.split()[0] for c in PARSED_SCHEMA.split(", ")])
-        parsed.write.parquet(new_attempt(f"{out}/parsed/batch_id={batch_id}"))
-        H.unparsed_results(b).write.parquet(new_attempt(f"{out}/quarantine/batch_id={batch_id}"))
+        b = batch.drop("value_id").persist(StorageLevel.MEMORY_AND_DISK)  # written twice
+        try:
+            parsed = H.parse_results(b).select(*[c.split()[0] for c in PARSED_SCHEMA.split(", ")])
+            write_attempt(parsed, f"{out}/parsed", f"batch_id={batch_id}")
+            write_attempt(H.unparsed_results(b), f"{out}/quarantine", f"batch_id={batch_id}")
+        finally:
+            b.unpersist()
 
     writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

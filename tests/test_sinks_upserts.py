@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cellvet.operators.sinks import VersionedTable, read_results, save_results
+from cellvet.operators.sinks import VersionedTable, read_failures, read_results, save_failures, save_results
 from cellvet.operators.upserts import merge_result_history, upsert_verdicts
 from cellvet.plans.campaign import Campaign, Check
 from cellvet.sources.cells import CELL_SCHEMA
@@ -28,6 +28,23 @@ def test_rerun_replaces_only_its_run(spark, scratch_dir):
     assert read_results(spark, dest).count() == 1
 
 
+def test_a_clean_rerun_leaves_no_failure_rows(spark, scratch_dir):
+    fails = spark.createDataFrame([("a", "d:x", "1"), ("b", "d:x", "2")], "row_key string, field string, check_id string")
+    save_failures(fails, scratch_dir, "crm:Site", 5, "c1")
+    assert read_failures(spark, scratch_dir).count() == 2
+    save_failures(fails.limit(0), scratch_dir, "crm:Site", 5, "c1")
+    assert read_failures(spark, scratch_dir).count() == 0
+
+
+def test_an_unfinished_snapshot_is_ignored(spark, scratch_dir):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "t"))
+    t.commit(spark.range(8))
+    # made up: what a job leaves that stopped while its files were moved into place
+    spark.range(1).write.parquet(f"{t.root}/v=2/attempt=stopped")
+    assert t.latest_version() == 1 and t.read().count() == 8
+    assert t.commit(spark.range(9)) == 2 and t.read().count() == 9
+
+
 def test_versioned_table(spark, scratch_dir):
     t = VersionedTable(spark, os.path.join(scratch_dir, "t"))
     assert t.latest_version() is None and t.read() is None
