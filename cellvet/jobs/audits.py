@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellvet.functions.regex import anchored
 from cellvet.functions.text import field_name
-from cellvet.jobs.campaigns import rejected_campaigns
+from cellvet.jobs.campaigns import campaign_rejections
 from cellvet.operators import history as H
 from cellvet.operators.audit import (
     audit_failures,
@@ -305,7 +305,7 @@ def sampled_failure_rates(spark: SparkSession, data_dir: str, seed: int = 17) ->
     est_rows = cells.agg(F.approx_count_distinct("row_key", 0.02)).first()[0] or 0
     fraction = 1.0 if est_rows <= SAMPLE_ROWS else SAMPLE_ROWS / est_rows
     if fraction < 1.0:
-        bucket = F.abs(F.xxhash64(F.lit(seed), "row_key")) % F.lit(1_000_000_007)
+        bucket = F.pmod(F.xxhash64(F.lit(seed), "row_key"), F.lit(1_000_000_007))
         cells = cells.where(bucket < F.lit(int(fraction * 1_000_000_007)))
     rv = cell_rows(cells, camp)
     ids = sorted({c.check_id for c in camp.checks})
@@ -483,7 +483,7 @@ def run_campaign_directory(
 
     cat = default_catalog(data_dir, campaign_tree)
     outcome: dict[str, str] = {}
-    for r in rejected_campaigns(spark, data_dir, campaign_tree).collect():
+    for r in campaign_rejections(cat.docs(spark), cat.tables).collect():
         msg = r["problem"] + (f" (check {r['check_id']})" if r["check_id"] is not None else "")
         outcome[r["campaign"]] = outcome.get(r["campaign"], "rejected:") + " " + msg
         out(f"rejected {r['campaign']}: {msg}")

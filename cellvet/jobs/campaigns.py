@@ -158,13 +158,13 @@ def field_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_directory_audit(spark: SparkSession, data_dir: str, campaign_tree: str | None = None) -> DataFrame:
     """Every sound campaign of every folder over its table, one failure summary per campaign.
 
     Campaigns on the same table share one scan and one shuffle. Rejected campaigns are listed
     by :func:`rejected_campaigns` and never stop the others.
     """
-    cat = default_catalog(data_dir)
+    cat = default_catalog(data_dir, campaign_tree)
     campaigns, _ = load_campaigns(cat.docs(spark))
     by_table: dict[str, list] = {}
     for c in campaigns:
@@ -181,32 +181,34 @@ def campaign_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_summary(fails, by=("campaign", "table_name", "check_id"))
 
 
+def campaign_rejections(docs: DataFrame, tables) -> DataFrame:
+    """``campaign, problem, check_id, table_name`` of the files that will not run; scans no table.
+
+    ``table`` is the problem of a location that names none of the known ``tables``.
+    """
+    parsed = parsed_campaigns(docs).select("campaign", F.col("doc.location.table").alias("table_name"))
+    unknown = parsed.where(F.col("table_name").isNotNull() & ~F.col("table_name").isin(*sorted(tables))).select(
+        "campaign", F.lit("table").alias("problem"), F.lit(None).cast("string").alias("check_id")
+    )
+    found = campaign_problems(docs).unionByName(unknown).join(parsed, "campaign", "left")
+    return found.select("campaign", "problem", "check_id", "table_name")
+
+
 def rejected_campaigns(spark: SparkSession, data_dir: str, campaign_tree: str | None = None) -> DataFrame:
     """Campaign files that will not run, with their reasons and the rows they leave unaudited.
 
     ``campaign, problem, check_id, table_name, n_rows``: ``n_rows`` is the number of rows of the
     campaign's table (null when the location names no known table), the audit gap it leaves.
     """
-    cat = default_catalog(data_dir)
-    docs = cat.docs(spark)
-    parsed = parsed_campaigns(docs).select("campaign", F.col("doc.location.table").alias("table_name"))
-    problems = campaign_problems(docs)
-    unknown = (
-        parsed.where(F.col("table_name").isNotNull() & ~F.col("table_name").isin(*sorted(cat.tables)))
-        .select("campaign", F.lit("table").alias("problem"), F.lit(None).cast("string").alias("check_id"))
-    )
+    cat = default_catalog(data_dir, campaign_tree)
     sizes = None
     for location, export in sorted(cat.tables.items()):
         n = cat.cells(spark, export).select("row_key").distinct().select(F.lit(location).alias("table_name")).groupBy(
             "table_name"
         ).agg(F.count(F.lit(1)).alias("n_rows"))
         sizes = n if sizes is None else sizes.unionByName(n)
-    return (
-        problems.unionByName(unknown)
-        .join(parsed, "campaign", "left")
-        .join(sizes, "table_name", "left")
-        .select("campaign", "problem", "check_id", "table_name", "n_rows")
-    )
+    rejected = campaign_rejections(cat.docs(spark), cat.tables).join(sizes, "table_name", "left")
+    return rejected.select("campaign", "problem", "check_id", "table_name", "n_rows")
 
 
 def campaign_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,31 @@ def test_load_campaign(docs):
     for bad in ["/c/edq_broken.json", "/c/edq_badcheck.json", "/c/edq_empty.json", "/c/notes.json", "/c/none"]:
         with pytest.raises(CampaignError):
             load_campaign(docs, bad)
+
+
+def test_only_one_whole_json_value_is_a_campaign(spark):
+    from cellvet.plans.campaign import is_one_json_value
+
+    # made-up bodies; the first two are JSON
+    bodies = ['{"a": 1}', ' {"a": [1, 2]}\n', "{'a': 1}", '{"a": 1} end', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert [r.i for r in df.where(is_one_json_value(df["body"])).orderBy("i").collect()] == [0, 1]
+
+
+def test_a_tree_with_a_bad_file_runs_without_other_campaigns(spark, sf_small, tmp_path):
+    from cellvet.jobs.audits import run_campaign_directory
+
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("site_cells", "contact_cells", "user_cells"):
+        (data / f"{name}.parquet").symlink_to(f"{sf_small}/{name}.parquet")
+    tree = tmp_path / "tree"
+    tree.mkdir()
+    check = '{"id": "1", "type": "regex", "regex": ".*"}'
+    good = '{"location": {"type": "HBase", "table": "crm:User"}, "fieldsChecks": [{"fieldName": "d:Login", "checkes": [%s]}]}'
+    (tree / "edq_good.json").write_text(good % check)
+    (tree / "edq_bad.json").write_text("{'location': 1}")
+    said = []
+    out = run_campaign_directory(spark, str(data), str(tmp_path / "out"), 5, said.append, str(tree))
+    outcome = {path.rsplit("/", 1)[-1]: what for path, what in out.items()}
+    assert outcome == {"edq_good.json": "saved", "edq_bad.json": "rejected: json"}
