@@ -9,7 +9,6 @@ from cellvet.functions.text import decode_utf8, field_name
 from cellvet.jobs.cells import _cells, all_sources
 from cellvet.operators import profile as P
 from cellvet.operators.current import current_cells
-from cellvet.operators.sketches import heavy_hitters
 
 
 def current_by_source(spark: SparkSession, data_dir: str, names=("site", "contact", "user")) -> DataFrame:
@@ -72,4 +71,4 @@ def approx_value_length_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter current values of each site field with their estimated share."""
-    return heavy_hitters(current_cells(_cells(spark, data_dir, "site_cells")), min_share=0.02, max_error=0.0025)
+    return P.heavy_hitters(current_cells(_cells(spark, data_dir, "site_cells")), min_share=0.02, max_error=0.0025)

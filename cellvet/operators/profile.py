@@ -173,3 +173,16 @@ def approx_length_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataF
     return current.groupBy("field").agg(F.count(F.lit(1)).alias("n_values"), q.alias("q")).select(
         "field", "n_values", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p99")
     )
+
+
+def heavy_hitters(current: DataFrame, min_share: float = 0.02, max_error: float = 0.0025) -> DataFrame:
+    """Values holding at least ``min_share`` of their field's rows: ``field, value, est_share``.
+
+    One pass with Spark's frequent-item sketch, whose size is bounded whatever the number of distinct
+    values. Every value at ``min_share`` is reported and none below ``min_share - 2 * max_error``.
+    """
+    least = min_share - max_error
+    top = F.expr(f"approx_top_k(value, {int(1 / least) + 1}, {max(1000, int(25 / max_error))})").alias("top")
+    found = current.groupBy("field").agg(top, F.count(F.lit(1)).alias("n")).select("field", "n", F.inline("top"))
+    share = F.col("count") / F.col("n")
+    return found.select("field", F.col("item").alias("value"), share.alias("est_share")).where(share >= least)

@@ -129,17 +129,15 @@ def anomaly_scores(current: DataFrame, by=("source",)) -> DataFrame:
     )
 
 
-def forecast_failures(obs: DataFrame, window: int = 10) -> DataFrame:
-    """Next-run failure forecast per table and check from its last ``window`` observations.
+def forecast_failures(obs: DataFrame) -> DataFrame:
+    """Next-run failure forecast per table and check from all its observations.
 
     The next run is expected one median gap after the last; the forecast is the least-squares
     line through (run time, failures) at that time, clamped at zero; with fewer than three
     observations it is the last count.
     """
-    w = Window.partitionBy("table_name", "check_id").orderBy(F.desc("run_ms"))
-    recent = obs.withColumn("recency", F.row_number().over(w)).where(F.col("recency") <= window)
     wg = Window.partitionBy("table_name", "check_id").orderBy("run_ms")
-    gaps = recent.withColumn("gap", F.col("run_ms") - F.lag("run_ms").over(wg))
+    gaps = obs.withColumn("gap", F.col("run_ms") - F.lag("run_ms").over(wg))
     fit = gaps.groupBy("table_name", "check_id").agg(
         F.count(F.lit(1)).alias("n_history"),
         F.max("run_ms").alias("last_run_ms"),

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     # live audits keep one state entry per row key: keep that state off the JVM heap
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # retry copies of one saved result collapse in each task before they are shuffled
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -4,7 +4,7 @@ import random
 
 
 from cellvet.operators.components import component_sizes, connected_components
-from cellvet.operators.sketches import heavy_hitters
+from cellvet.operators.profile import heavy_hitters
 
 
 def union_find(edges, nodes):
@@ -39,6 +39,15 @@ def test_components_match_union_find(spark):
     assert sizes.where("size < 2").count() == 0
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(1, 700).selectExpr("id src", "id - 1 dst")
+    nodes = spark.range(700).selectExpr("id node", "id label")
+    for jump in (True, False):
+        part = 700 if jump else 40  # without jumps, one round per hop
+        got = connected_components(nodes.where(f"node < {part}"), chain.where(f"src < {part}"), jump=jump)
+        assert [r.component for r in got.select("component").distinct().collect()] == [0]
+
+
 def test_heavy_hitters_bounds(spark):
     rnd = random.Random(5)
     values = ["hot"] * 3000 + ["warm"] * 250 + ["edge"] * 160 + [f"v{rnd.randrange(5000)}" for _ in range(6590)]
