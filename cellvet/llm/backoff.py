@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from cellvet.udf import ship_by_value
 
@@ -70,12 +71,12 @@ class PartWords:
 
 
 def planes(values: np.ndarray) -> bytes:
-    """64-bit numbers byte by byte, lowest first: small ones then compress to almost nothing."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers byte by byte, lowest first, compressed: small ones come to almost nothing."""
+    return ZstdCompressor(level=1).compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def seen_elsewhere(words: PartWords, totals: dict[int, np.ndarray], order: int) -> tuple[list[np.ndarray], list]:
