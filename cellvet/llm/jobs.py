@@ -66,7 +66,8 @@ def piece_model() -> bytes:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of each document, and whether they give the text back: ``doc_id, n_tokens, lossless, token_ids``."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return pieces.encode_and_check(docs, piece_model()).select("doc_id", "n_tokens", "lossless", "token_ids")
+    encoded = pieces.encode_texts(docs, piece_model(), lossless="lossless")
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "lossless", "token_ids")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

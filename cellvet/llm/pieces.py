@@ -13,11 +13,14 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer, models, normalizers
 
@@ -33,8 +36,8 @@ UNIGRAM, BPE = 1, 2
 PROBES = ("", " ", "a", "Hello world", "  two  spaces ", "tab\tand\nlines\n", "naïve café", "日本語 текст", "🙂 \x00", "<s> ▁x")
 #: Texts of each task whose ids are compared with the original library's.
 CHECKED = 20
-#: Characters encoded at once, and distinct words that a task keeps with their ids.
-CHUNK, KNOWN_WORDS = 4 << 20, 1_000_000
+#: Bytes of text and new words encoded at once, and distinct words that a task keeps with their ids.
+CHUNK, WORDS_AT_ONCE, KNOWN_WORDS = 1 << 20, 5_000, 200_000
 
 
 def bpe_merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -84,11 +87,15 @@ class PieceCodec:
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: Sequence[str]) -> None:
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.int32)])
-        ends = self.starts[-1] + np.cumsum([len(ids) for ids in new])
-        self.starts = np.concatenate([self.starts, ends])
+        parts, sizes = [self.ids], []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            new = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            parts.append(np.fromiter(chain.from_iterable(new), np.int32))
+            sizes += map(len, new)
+        self.ids = np.concatenate(parts)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def normalise(self, text: str) -> str:
         if self.charsmap:
@@ -131,43 +138,48 @@ class PieceCodec:
                 raise ValueError(f"the rebuilt tokenizer differs from its model on {text[:80]!r}")
 
 
-def chunks(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about ``CHUNK`` characters, or one longer text."""
-    held, size = [], 0
-    for text in texts:
-        if held and size + len(text) > CHUNK:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text)
-    if held:
-        yield held
+def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``CHUNK`` bytes of text, or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + CHUNK, "right")))
+        yield batch.slice(start, end - start)
+        start = end
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", into: str = "token_ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model: bytes, text: str = "text", into: str = "token_ids", lossless: str | None = None
+) -> DataFrame:
     """``docs`` with the ids of each text as an array of int (null for null, empty for empty).
 
-    A column called ``into`` is replaced. Whole texts are encoded, however long.
+    ``lossless`` names a further column that tells whether decoding the ids gives the text back (true
+    for null). Columns with these names are replaced. Whole texts are encoded, however long.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one model file of a few MB
+    new = [T.StructField(into, T.ArrayType(T.IntegerType()))]
+    new += [T.StructField(lossless, T.BooleanType())] if lossless else []
+    kept = [f for f in docs.schema if f.name.lower() not in {n.name.lower() for n in new}]
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(shared.value)
         unchecked = True
-        for batch in batches:
-            texts = batch.fill_null("").to_pylist()
+        for part in (part for batch in batches for part in slices(batch, text)):
+            texts = part[text].fill_null("").to_pylist()
             if unchecked:
                 codec.check_parity(shared.value, [*PROBES, *texts[:CHECKED]])
                 unchecked = False
-            parts = [codec.encode(part) for part in chunks(texts)]
-            sizes = np.concatenate([[0], *[n for _, n in parts]])
-            missing = np.append(batch.is_null().to_numpy(False), False)
-            offsets = pa.array(np.cumsum(sizes), pa.int32(), mask=missing)
-            ids = np.concatenate([np.zeros(0, np.int32), *[i for i, _ in parts]])
-            yield pa.ListArray.from_arrays(offsets, pa.array(ids))
+            ids, sizes = codec.encode(texts)
+            missing = np.append(part[text].is_null().to_numpy(False), False)
+            offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32(), mask=missing)
+            columns = [part[f.name] for f in kept] + [pa.ListArray.from_arrays(offsets, pa.array(ids))]
+            if lossless:
+                own = np.split(ids, np.cumsum(sizes)[:-1])
+                columns.append(pa.array([codec.decode(i.tolist()) == t for i, t in zip(own, texts, strict=True)]))
+            yield pa.record_batch(columns, [f.name for f in [*kept, *new]])
 
-    return docs.withColumn(into, encode(F.col(f"`{text}`")))
+    return docs.mapInArrow(encode, T.StructType([*kept, *new]))
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids: str = "token_ids", into: str = "text") -> DataFrame:
@@ -182,10 +194,3 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "token_ids", into: str
             yield pa.array([None if row is None else codec.decode(row) for row in rows], pa.string())
 
     return docs.withColumn(into, decode(F.col(f"`{ids}`")))
-
-
-def encode_and_check(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``, their number ``n_tokens``, and ``lossless``: they give the text back."""
-    both = decode_ids(encode_texts(docs, model, text), model, into="_decoded")
-    same = F.col("_decoded").eqNullSafe(F.col(f"`{text}`"))
-    return both.withColumns({"n_tokens": F.size("token_ids"), "lossless": same}).drop("_decoded")

@@ -37,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and whether they give its text back."""
-    return pieces.encode_and_check(docs, jobs.piece_model()).drop("text")
+    return pieces.encode_texts(docs, jobs.piece_model(), lossless="lossless").drop("text")
 
 
 STAGES = [

@@ -74,10 +74,11 @@ def test_mix_of_odd_rows(odd_docs):
 
 def test_ids_are_the_original_library_s(spark, odd_docs):
     model = jobs.piece_model()
-    rows = pieces.encode_and_check(odd_docs, model).select("text", "token_ids", "lossless", "n_tokens").collect()
+    encoded = pieces.encode_texts(odd_docs, model, lossless="size")
+    rows = pieces.decode_ids(encoded, model, into="back").select("text", "token_ids", "size", "back").collect()
     original = SentencePieceProcessor(model_proto=model)
     for row in rows:
-        assert row.lossless and row.token_ids == (None if row.text is None else original.encode(row.text))
+        assert row.size and row.back == row.text and row.token_ids == (None if row.text is None else original.encode(row.text))
     # ids that no text gives: bytes that are no UTF-8
     for ids in ([3 + 0xC3, 3 + 0x41], [3 + 0xE2, 3 + 0x82, 300], [1, 300, 0, 3 + 0xFF]):
         assert pieces.PieceCodec(model).decode(ids) == original.decode(ids)
