@@ -123,9 +123,11 @@ def balanced_draw(rows: DataFrame, block: int = 20_000) -> DataFrame:
     while True:
         counts = left.groupBy("grp").agg(F.ceil(F.count("*") / block).alias("blocks"))
         dealt = left.join(counts, "grp").select(
-            *rows.columns, (F.col("draw") % F.col("blocks")).alias("part"), (F.col("blocks") == 1).alias("last")
+            *rows.columns, F.concat_ws("-", "grp", F.col("draw") % F.col("blocks")).alias("part"),
+            (F.col("blocks") == 1).alias("last"),
         )
-        flown = dealt.groupBy("grp", "part").applyInPandas(fly, dealt.schema).select(*rows.columns).checkpoint()
+        # one key for both, or all blocks of a source would share the task that the join gave it
+        flown = dealt.groupBy("part").applyInPandas(fly, dealt.schema).select(*rows.columns).checkpoint()
         settled = flown.where("p in (0, 1)")
         done = settled if done is None else done.unionByName(settled)
         left = flown.where("p not in (0, 1)")

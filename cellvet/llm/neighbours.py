@@ -200,7 +200,8 @@ def nearest(
     ).unionByName(probed.join(blocks, "list").select(
         "list", every("c_blocks").alias("c"), block("q_blocks").alias("q"), F.lit(True).alias("asks"), "id", "vector"
     ))
-    found = sides.groupBy("list", "c", "q").applyInArrow(
+    # one key for all three, or all blocks of a list would share the task that the join gave it
+    found = sides.withColumn("pair", F.concat_ws("-", "list", "c", "q")).groupBy("pair").applyInArrow(
         scan_groups(dims, k, settings.doubt), "query_id long, id long, score double"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
