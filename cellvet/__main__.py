@@ -62,9 +62,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.cmd == "audit-all":
         from cellvet.jobs.audits import run_campaign_directory
 
-        outcome = run_campaign_directory(spark, args.data_dir, args.results_dir, run_ms, campaign_tree=args.campaigns)
-        for path, result in sorted(outcome.items()):
-            print(f"{path}: {result}")
+        outcomes = run_campaign_directory(spark, args.data_dir, args.results_dir, run_ms, campaign_tree=args.campaigns)
+        for o in sorted(outcomes, key=lambda o: o.campaign):
+            print(" ".join([f"{o.campaign}: {o.status}", *o.reasons]))
     else:
         JOBS[args.name](spark, args.data_dir).write.parquet(args.out_dir)
 

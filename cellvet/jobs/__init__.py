@@ -26,6 +26,9 @@ JOBS = {
     "failing_value_top": audits.failing_value_top,
     "sampled_failure_rates": audits.sampled_failure_rates,
     "audit_against_last_run": audits.audit_against_last_run,
+    "audit_run_outcomes": audits.audit_run_outcomes,
+    "site_failure_episodes": audits.site_failure_episodes,
+    "site_format_repairs": audits.site_format_repairs,
     "wide_layout_audit": audits.wide_layout_audit,
     "discover_campaign_files": campaigns.discover_campaign_files,
     "parse_campaign_docs": campaigns.parse_campaign_docs,
@@ -37,6 +40,7 @@ JOBS = {
     "campaign_directory_audit": campaigns.campaign_directory_audit,
     "field_rule_coverage": campaigns.field_rule_coverage,
     "customer_format_audit": audits.customer_format_audit,
+    "rule_change_impact": campaigns.rule_change_impact,
     "campaign_scorecards": campaigns.campaign_scorecards,
     "where_scope_counts": campaigns.where_scope_counts,
     "current_cell_values": cells.current_cell_values,
@@ -75,6 +79,7 @@ JOBS = {
     "stream_history_ingest": streams.stream_history_ingest,
     "stream_window_failures": streams.stream_window_failures,
     "stream_current_audit": streams.stream_current_audit,
+    "contact_site_disagreements": links.contact_site_disagreements,
     "link_integrity": links.link_integrity,
     "contact_duplicate_groups": links.contact_duplicate_groups,
     "site_contact_components": links.site_contact_components,

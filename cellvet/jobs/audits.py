@@ -7,16 +7,18 @@ Each job takes ``(spark, data_dir)``: ``data_dir`` holds the cell exports (``sit
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellvet.functions.regex import anchored
 from cellvet.functions.text import field_name
-from cellvet.jobs.campaigns import campaign_rejections
 from cellvet.operators import history as H
 from cellvet.operators.audit import (
     audit_failures,
+    audit_many,
     audit_verdicts,
     cell_rows,
     layout_failures,
@@ -24,6 +26,8 @@ from cellvet.operators.audit import (
     wide_failures,
 )
 from cellvet.operators.current import cells_to_wide
+from cellvet.operators.episodes import failure_episodes
+from cellvet.operators.repairs import repair_cells
 from cellvet.operators.sinks import save_failures, save_results, write_split
 from cellvet.plans.checks import check_column
 from cellvet.session import scratch_path
@@ -35,7 +39,7 @@ from cellvet.operators.summary import (
     report_lines,
     summary_cells,
 )
-from cellvet.plans.campaign import Campaign, CampaignError, campaign_files, load_campaign
+from cellvet.plans.campaign import Campaign, load_campaign, load_campaigns
 from cellvet.sources.cells import Catalog, default_catalog, scan_location
 
 # Campaign documents used by the standard audits of the customer register.
@@ -93,12 +97,9 @@ def audit_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = 177500000000
 
 def optional_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site format and activity campaigns where a field declared not mandatory may be absent."""
-    parts = []
-    for path in (SITE_FORMAT, SITE_ACTIVITY):
-        camp, cells, _ = campaign_and_cells(spark, data_dir, path)
-        s = failure_summary(audit_failures(cells, camp, optional=True))
-        parts.append(s.select(F.lit(path).alias("campaign"), "check_id", "n_failed", "failed_keys"))
-    return parts[0].unionByName(parts[1])
+    camps = [campaign_and_cells(spark, data_dir, path)[0] for path in (SITE_FORMAT, SITE_ACTIVITY)]
+    fails = audit_many(default_catalog(data_dir).cells_for(spark, camps[0].table), camps, optional=True)
+    return failure_summary(fails, by=("campaign", "check_id"))
 
 
 def scoped_check_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,6 +441,22 @@ SELECT check_id, count(*) AS n_failed FROM f GROUP BY check_id
 """
 
 
+def save_and_report(fails: DataFrame, camp: Campaign, results_dir: str, run_ms: int, out=print) -> str:
+    """Save the failures of one audit and print its report; returns the folder of its result cells.
+
+    Everything goes apart from the audited table, and rerunning the run replaces it for readers:
+    the failure rows partitioned by check id under ``<results_dir>/failures``, the summary as
+    result cells (one per failing check) under ``<results_dir>/cells``, and the short report, one
+    line per failing check, to ``out``. ``fails`` is read three times, so persist it.
+    """
+    root = results_dir.rstrip("/")
+    save_failures(fails, f"{root}/failures", camp.table, run_ms, camp.path)
+    cells = summary_cells(failure_summary(fails), camp.table, run_ms)
+    saved = save_results(cells, f"{root}/cells", camp.table, run_ms, camp.path)
+    print_report(failure_report(fails, k=10), out=out)
+    return saved
+
+
 def run_audit(
     spark: SparkSession,
     data_dir: str,
@@ -449,57 +466,132 @@ def run_audit(
     out=print,
     campaign_tree: str | None = None,
 ) -> DataFrame:
-    """Audit one campaign, save its result cells for run ``run_ms`` and print the report.
+    """Audit one campaign, save its results for run ``run_ms`` and print the report.
 
     The campaign is validated before any scan (an invalid one raises ``CampaignError``). The
-    failures are computed once and kept (memory, then disk) for three outputs, all apart from
-    the audited table (rerunning the run replaces it for readers): the failure rows partitioned
-    by check id under ``<results_dir>/failures``, the summary as result cells (one per failing
-    check) under ``<results_dir>/cells``, and the short report printed one line per failing
-    check. Returns the saved result cells.
+    failures are computed once and kept (memory, then disk) for all outputs, see
+    :func:`save_and_report`. Returns the saved result cells.
     """
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, campaign_path, campaign_tree)
     fails = audit_failures(cells, camp).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        root = results_dir.rstrip("/")
-        save_failures(fails, f"{root}/failures", camp.table, run_ms, camp.path)
-        summary = failure_summary(fails)
-        saved = save_results(summary_cells(summary, camp.table, run_ms), f"{root}/cells", camp.table, run_ms, camp.path)
-        print_report(failure_report(fails, k=10), out=out)
+        return spark.read.parquet(save_and_report(fails, camp, results_dir, run_ms, out))
     finally:
         fails.unpersist()
-    return spark.read.parquet(saved)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """How one campaign of a directory run ended.
+
+    ``status`` is ``saved``, ``rejected`` (before any scan) or ``failed`` (while running), with the
+    ``reasons`` of the last two; ``n_failed`` counts the failed verdicts of a saved audit.
+    """
+
+    campaign: str
+    status: str
+    reasons: list[str]
+    n_failed: int | None = None
 
 
 def run_campaign_directory(
-    spark: SparkSession, data_dir: str, results_dir: str, run_ms: int, out=print, campaign_tree: str | None = None
-) -> dict[str, str]:
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str,
+    run_ms: int,
+    out=print,
+    campaign_tree: str | None = None,
+    docs_name: str = "campaign_docs",
+) -> list[Outcome]:
     """Run every sound campaign of every campaign folder; one failure never stops the others.
 
-    Rejected campaigns are printed with their problems before anything is scanned. Returns the
-    outcome per campaign path (``saved``, ``rejected: ...`` or ``failed: ...``).
+    Campaigns come from the folder tree ``campaign_tree``, else from the export ``docs_name``.
+    Broken ones are rejected, with their problems printed, before anything is scanned. Campaigns on
+    one table share a scan; should it fail, each of them runs alone, so that only the culprit fails.
     """
 
     cat = default_catalog(data_dir, campaign_tree)
-    outcome: dict[str, str] = {}
-    for r in campaign_rejections(cat.docs(spark), cat.tables).collect():
-        msg = r["problem"] + (f" (check {r['check_id']})" if r["check_id"] is not None else "")
-        outcome[r["campaign"]] = outcome.get(r["campaign"], "rejected:") + " " + msg
-        out(f"rejected {r['campaign']}: {msg}")
-    selected = [r["path"] for r in campaign_files(cat.docs(spark)).where("selected").collect()]
-    for path in sorted(selected):
-        if path in outcome:
-            continue
+    campaigns, rejected = load_campaigns(cat.docs(spark, docs_name))
+    problems = rejected.groupBy("campaign").agg(F.array_sort(F.collect_set("problem")).alias("problems")).collect()
+    outcomes = [Outcome(r["campaign"], "rejected", r["problems"]) for r in problems]
+    by_table: dict[str, list[Campaign]] = {}
+    for camp in campaigns:
+        if cat.knows(camp.table):
+            by_table.setdefault(camp.table, []).append(camp)
+        else:
+            outcomes.append(Outcome(camp.path, "failed", ["table"]))
+    for o in outcomes:
+        out(f"{o.status} {o.campaign}: {', '.join(o.reasons)}")
+
+    def run_one(camp: Campaign, fails: DataFrame) -> Outcome:
+        save_and_report(fails, camp, results_dir, run_ms, out)
+        return Outcome(camp.path, "saved", [], fails.count())
+
+    for table, camps in sorted(by_table.items()):
+        try:
+            shared = audit_many(cat.cells_for(spark, table), camps).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                done = [run_one(camp, shared.where(F.col("campaign") == camp.path)) for camp in camps]
+            finally:
+                shared.unpersist()
+        except Exception as e:  # whatever stopped one campaign must not stop the others
+            out(f"{table}: running each campaign alone after {type(e).__name__}")
+            done = [_run_alone(spark, cat, camp, run_one, out) for camp in camps]
+        outcomes += done
+    return outcomes
+
+
+def _run_alone(spark: SparkSession, cat: Catalog, camp: Campaign, run_one, out) -> Outcome:
+    try:
+        fails = audit_failures(cat.cells_for(spark, camp.table), camp).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            run_audit(spark, data_dir, path, results_dir, run_ms, out=out, campaign_tree=campaign_tree)
-            outcome[path] = "saved"
-        except (CampaignError, ValueError) as e:
-            outcome[path] = f"rejected: {e}"
-        except Exception as e:  # a failing campaign must not stop the others
-            outcome[path] = f"failed: {type(e).__name__}: {e}"
-            out(f"failed {path}: {e}")
-    return outcome
+            return run_one(camp, fails)
+        finally:
+            fails.unpersist()
+    except Exception as e:  # recorded as this campaign's outcome
+        out(f"failed {camp.path}: {e}")
+        return Outcome(camp.path, "failed", [type(e).__name__])
+
+
+def audit_run_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    campaign_tree: str | None = None,
+    results_dir: str | None = None,
+    run_ms: int = 1782864000000,
+) -> DataFrame:
+    """Run a whole campaign tree and tell how each campaign ended: ``campaign, status, reasons, n_failed``.
+
+    Without a tree, the next release of the campaigns (``campaign_release``) is run. Results go to
+    ``results_dir``, or to a new folder under the shared one.
+    """
+    results = results_dir or scratch_path(spark, "results")
+    outcomes = run_campaign_directory(
+        spark, data_dir, results, run_ms, campaign_tree=campaign_tree, docs_name="campaign_release"
+    )
+    rows = [(o.campaign, o.status, o.reasons, o.n_failed) for o in outcomes]
+    return spark.createDataFrame(rows, "campaign string, status string, reasons array<string>, n_failed bigint")
+
+
+def site_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site began and stopped failing each check of the site format campaign."""
+    camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    return failure_episodes(cells, camp)
+
+
+def site_format_repairs(
+    spark: SparkSession, data_dir: str, ts_ms: int = 1782864000000, dest: str | None = None
+) -> DataFrame:
+    """Corrected cells for site values that fail only through white space or letter case.
+
+    They are written to the new folder ``dest`` (by default under the shared folder) in the form of
+    a cell export, ready to load, with the replaced text beside them; returned with values as text.
+    """
+    camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    dest = dest or scratch_path(spark, "repairs")
+    repair_cells(cells, camp, ts_ms).withColumn("value", F.col("value").cast("binary")).write.parquet(dest)
+    return spark.read.parquet(dest).withColumn("value", F.col("value").cast("string"))
 
 
 def run_campaign(spark: SparkSession, campaign: dict, k: int = 10, optional: bool = False, scoped: bool = False):

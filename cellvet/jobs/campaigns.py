@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellvet.functions.text import field_name
-from cellvet.operators.audit import audit_many
+from cellvet.operators.audit import audit_many, count_where
 from cellvet.operators.current import row_values
 from cellvet.operators.summary import failure_summary
 from cellvet.plans.campaign import (
+    Campaign,
     valid_campaign_paths,
     campaign_files,
     campaign_problems,
@@ -211,62 +212,69 @@ def rejected_campaigns(spark: SparkSession, data_dir: str, campaign_tree: str |
     return rejected.select("campaign", "problem", "check_id", "table_name", "n_rows")
 
 
+def _by_known_table(catalog: Catalog, docs: DataFrame) -> dict[str, list[Campaign]]:
+    """The sound campaigns of ``docs`` on tables of the catalog, by table."""
+    by_table: dict[str, list[Campaign]] = {}
+    for c in load_campaigns(docs)[0]:
+        if catalog.knows(c.table):
+            by_table.setdefault(c.table, []).append(c)
+    return by_table
+
+
 def campaign_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check of every sound campaign, clean ones included: rows, failures, pass rate.
+    """Every check of every sound campaign, clean ones included: verdicts, failures, pass rate.
 
     Per table one scan and one aggregation by row key; the counters of all checks are then
     summed in a single global aggregation (partial per task), never one row per verdict.
+    Checks that share field and id give one verdict each.
     """
     cat = default_catalog(data_dir)
-    campaigns, _ = load_campaigns(cat.docs(spark))
-    by_table: dict[str, list] = {}
-    for c in campaigns:
-        if cat.knows(c.table):
-            by_table.setdefault(c.table, []).append(c)
-    parts = []
-    for table, cs in sorted(by_table.items()):
-        checks = [(camp, c) for camp in cs for c in camp.checks]
-        rv = row_values(cat.cells_for(spark, table), fields_of([c for _, c in checks]))
-        groups: dict[tuple[str, str, str], list] = {}
-        for camp, c in checks:
-            groups.setdefault((camp.path, c.field, c.check_id), []).append(c)
-        keys = sorted(groups)
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
-        for i, k in enumerate(keys):
-            fails = sum(
-                (F.when(~check_column(c, rv.value_of), 1).otherwise(0) for c in groups[k]), F.lit(0)
-            )
-            aggs.append(F.sum(fails).alias(f"f{i}"))
-        totals = rv.df.agg(*aggs)
-        stacked = F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(k[0]).alias("campaign"),
-                        F.lit(k[1]).alias("field"),
-                        F.lit(k[2]).alias("check_id"),
-                        F.col(f"f{i}").cast("bigint").alias("n_failed"),
-                    )
-                    for i, k in enumerate(keys)
-                ]
-            )
-        )
-        parts.append(totals.select("n_rows", stacked))
-    if not parts:
-        return spark.createDataFrame(
-            [], "campaign string, field string, check_id string, n_rows bigint, n_failed bigint, pass_rate double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "campaign",
-        "field",
-        "check_id",
-        "n_rows",
-        "n_failed",
-        (F.lit(1.0) - F.col("n_failed") / F.col("n_rows")).alias("pass_rate"),
+    empty = "campaign string, field string, check_id string, n_rows bigint, n_failed bigint"
+    out = spark.createDataFrame([], empty)
+    for table, camps in sorted(_by_known_table(cat, cat.docs(spark)).items()):
+        rv = row_values(cat.cells_for(spark, table), fields_of([c for camp in camps for c in camp.checks]))
+        verdicts = {
+            (camp.path, c.field, c.check_id, i): {"n_rows": F.lit(True), "n_failed": ~check_column(c, rv.value_of)}
+            for camp in camps
+            for i, c in enumerate(camp.checks)
+        }
+        counts = count_where(rv.df, ("campaign", "field", "check_id", "position"), verdicts)
+        out = out.unionByName(counts.drop("position"))
+    totals = out.groupBy("campaign", "field", "check_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_failed").alias("n_failed")
     )
+    return totals.withColumn("pass_rate", F.lit(1.0) - F.try_divide("n_failed", "n_rows"))
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str, release: str = "campaign_release") -> DataFrame:
+    """What the next version of the campaigns changes: rows that would newly fail or stop failing.
+
+    ``campaign, field, check_id, n_before, n_after, n_new, n_fixed`` for every check of either
+    version, matched by file path. ``release`` names the export of the next campaign tree. Both
+    versions are judged on the same rows, from one scan per table.
+    """
+    cat = default_catalog(data_dir)
+    now = _by_known_table(cat, cat.docs(spark))
+    then = _by_known_table(cat, cat.docs(spark, release))
+    empty = "campaign string, field string, check_id string, n_before bigint, n_after bigint, n_new bigint, n_fixed bigint"
+    out = spark.createDataFrame([], empty)
+    for table in sorted(now.keys() | then.keys()):
+        versions = (now.get(table, []), then.get(table, []))
+        checks = [c for camps in versions for camp in camps for c in camp.checks]
+        rv = row_values(cat.cells_for(spark, table), fields_of(checks))
+        fails: dict[tuple, list[Column]] = {}
+        for version, camps in enumerate(versions):
+            for camp in camps:
+                for c in camp.checks:
+                    either = fails.setdefault((camp.path, c.field, c.check_id), [F.lit(False), F.lit(False)])
+                    either[version] = either[version] | ~check_column(c, rv.value_of)
+        changes = {
+            key: {"n_before": old, "n_after": new, "n_new": new & ~old, "n_fixed": old & ~new}
+            for key, (old, new) in fails.items()
+        }
+        out = out.unionByName(count_where(rv.df, ("campaign", "field", "check_id"), changes))
+    counts = ("n_before", "n_after", "n_new", "n_fixed")
+    return out.groupBy("campaign", "field", "check_id").agg(*[F.sum(n).alias(n) for n in counts])
 
 
 def where_scope_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +337,7 @@ __all__ = [
     "misspelt_rule_fields",
     "parse_campaign_docs",
     "rejected_campaigns",
+    "rule_change_impact",
     "uncovered_fields",
     "validate_campaign_docs",
     "where_scope_counts",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellvet.operators import history as H
-from cellvet.operators.sinks import read_failures, read_results
-from cellvet.sources.cells import CELL_SCHEMA, default_catalog
+from cellvet.operators.sinks import read_failures, read_results, saved_runs
+from cellvet.sources.cells import default_catalog
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,27 +18,25 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.observations(H.parse_results(_results(spark, data_dir)))
 
 
-def saved_run_history(spark: SparkSession, results_dir: str) -> DataFrame:
-    """Result cells saved by audit runs under ``results_dir`` as a typed history.
+def saved_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that audits saved, from exports of their runs, result cells and failing rows.
 
-    ``campaign, table_name, check_id, run_ms, n_failed, keys, n_keys, n_rows_saved``: the newest
-    attempt of every run, parsed like exported result cells, with the number of failure rows
-    saved for the same campaign, run and check (equal to ``n_failed`` for a complete run).
+    See :func:`cellvet.operators.history.saved_history`; :func:`results_folder_history` reads the
+    folders that audits write themselves.
     """
+    cat = default_catalog(data_dir)
+    runs, cells, rows = (spark.read.parquet(cat.path_of(n)) for n in ("saved_runs", "saved_cells", "saved_failures"))
+    return H.saved_history(H.counting_saves(runs), cells, rows)
+
+
+def results_folder_history(spark: SparkSession, results_dir: str) -> DataFrame:
+    """The same history from a folder that audits saved to (see ``run_audit``)."""
     root = results_dir.rstrip("/")
-    cells = read_results(spark, f"{root}/cells")
-    parsed = H.parse_results(cells.select(*CELL_SCHEMA.fieldNames()))
-    tagged = cells.select("campaign", F.col("row_key").alias("table_name"), "qualifier").distinct()
-    history = parsed.join(tagged, ["table_name", "qualifier"]).select(
-        "campaign", "table_name", "check_id", "run_ms", "n_failed", "keys", "n_keys"
-    )
-    rows = read_failures(spark, f"{root}/failures").groupBy("campaign", "run_ms", "check_id").agg(
-        F.count(F.lit(1)).alias("n_rows_saved")
-    )
-    return history.join(rows, ["campaign", "run_ms", "check_id"], "left").select(
-        "campaign", "table_name", "check_id", "run_ms", "n_failed", "keys", "n_keys",
-        F.coalesce("n_rows_saved", F.lit(0)).cast("bigint").alias("n_rows_saved"),
-    )
+    attempt = F.lit(1).alias("attempt")
+    saves = saved_runs(spark, f"{root}/cells").select("campaign", F.col("table").alias("table_name"), "run_ms", attempt)
+    cells = read_results(spark, f"{root}/cells").withColumnRenamed("table", "table_name").select("*", attempt)
+    rows = read_failures(spark, f"{root}/failures").withColumnRenamed("table", "table_name").select("*", attempt)
+    return H.saved_history(saves, cells, rows)
 
 
 def parse_result_history(spark: SparkSession, data_dir: str) -> DataFrame:

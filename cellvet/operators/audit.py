@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellvet.functions.regex import compiles
@@ -34,6 +34,13 @@ def validate_patterns(spark, checks: Sequence[Check]) -> None:
         raise CampaignError(f"invalid pattern(s): {bad}")
 
 
+def require_plain_checks(campaign: Campaign) -> None:
+    """Raise :class:`CampaignError` unless every check has its own id and depends on its field alone."""
+    ids = [c.check_id for c in campaign.checks]
+    if len(set(ids)) < len(ids) or any(c.kind != "regex" for c in campaign.checks):
+        raise CampaignError(f"campaign {campaign.path}: needs regex checks with distinct ids")
+
+
 def cell_rows(cells: DataFrame, campaign: Campaign | Sequence[Check], as_of_ms: int | None = None,
               with_changed_ms: bool = False, split_scan: bool = False):
     """Current values of every field the checks read, one row per row key of the cells."""
@@ -142,3 +149,21 @@ def layout_failures(
     else:
         raise CampaignError(f"unknown layout {layout!r}")
     return failures(df, campaign.checks, value_of, key=key_col, **opts)
+
+
+def count_where(rows: DataFrame, keys: Sequence[str], conditions: dict[tuple, dict[str, Column]]) -> DataFrame:
+    """For each key tuple of ``conditions``, how many rows meet each of its named conditions.
+
+    One global aggregation with a partial step per task, whatever the number of checks; nothing is
+    exploded. Returns ``keys...`` and one count per condition name.
+    """
+    found = list(conditions.items())
+    counts = [F.count_if(c).alias(f"{n}_{i}") for i, (_, cs) in enumerate(found) for n, c in cs.items()]
+    lines = [
+        F.struct(
+            *[F.lit(v).alias(k) for k, v in zip(keys, values)],
+            *[F.col(f"{n}_{i}").alias(n) for n in cs],
+        )
+        for i, (values, cs) in enumerate(found)
+    ]
+    return rows.agg(*counts).select(F.inline(F.array(*lines)))

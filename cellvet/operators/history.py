@@ -194,3 +194,42 @@ def key_history(obs: DataFrame) -> DataFrame:
         F.min("run_ms").alias("first_run_ms"),
         F.max("run_ms").alias("last_run_ms"),
     )
+
+
+SAVE = ("campaign", "table_name", "run_ms")
+
+
+def counting_saves(runs: DataFrame) -> DataFrame:
+    """The last finished attempt of each campaign, table and run; clocks play no part."""
+    return runs.groupBy(*SAVE).agg(F.max("attempt").alias("attempt"))
+
+
+def saved_history(saves: DataFrame, cells: DataFrame, failing_rows: DataFrame) -> DataFrame:
+    """What audits saved as one typed history: ``campaign, table_name, run_ms, check_id, n_failed, keys, n_rows``.
+
+    ``saves`` names the attempts that count (:func:`counting_saves`); cells and failing rows of any
+    other attempt are left out. ``n_failed`` and ``keys`` come from a check's result cell, ``n_rows``
+    counts the failing rows saved beside it, repeats included; a side that is missing counts zero.
+    A save that found no failure gives one row without a check id.
+    """
+    key = [*SAVE, "attempt"]
+    of_cells = (
+        cells.where(parseable(cells))
+        .select(
+            *key,
+            _qual_part(1).alias("check_id"),
+            _qual_part(3).cast("bigint").alias("n_failed"),
+            F.sort_array(split_keys(decode_utf8("value"))).alias("keys"),
+        )
+        .groupBy(*key, "check_id")
+        .agg(F.max(F.struct("n_failed", "keys")).alias("cell"))
+    )
+    of_rows = failing_rows.groupBy(*key, "check_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    found = of_cells.join(of_rows, [*key, "check_id"], "full_outer")
+    return saves.join(found, key, "left").select(
+        *SAVE,
+        "check_id",
+        F.coalesce("cell.n_failed", F.lit(0)).cast("bigint").alias("n_failed"),
+        F.coalesce("cell.keys", F.array().cast("array<string>")).alias("keys"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+    )

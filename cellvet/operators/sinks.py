@@ -21,9 +21,10 @@ from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellvet.operators.folders import latest_attempts, read_latest, write_attempt
+from cellvet.operators.folders import commits, latest_attempts, read_latest, write_attempt
 from cellvet.sources.cells import CELL_SCHEMA
 
 
@@ -51,6 +52,17 @@ def save_failures(fails: DataFrame, dest: str, table: str, run_ms: int, campaign
     return write_attempt(rows, dest, run_location(table, run_ms, campaign), partition_by=["check_id"])
 
 
+def saved_runs(spark: SparkSession, dest: str) -> DataFrame:
+    """``campaign, table, run_ms`` of every finished save under ``dest``, also of those without a row."""
+    part = r"\Acampaign=(.*)/table=(.*)/run_ms=(.*)\z"
+    location = F.col("location")
+    return commits(spark, dest.rstrip("/")).select(location).distinct().select(
+        F.url_decode(F.regexp_extract(location, part, 1)).alias("campaign"),
+        F.url_decode(F.regexp_extract(location, part, 2)).alias("table"),
+        F.regexp_extract(location, part, 3).cast("bigint").alias("run_ms"),
+    )
+
+
 def read_failures(spark: SparkSession, dest: str) -> DataFrame:
     """Every saved run's failure rows under ``dest`` (newest attempt of each run)."""
     schema = T.StructType(

@@ -158,13 +158,14 @@ def _unwrapped_body(body: Column) -> Column:
     return F.when(wrapped, inner).otherwise(body)
 
 
-def is_one_json_value(body: Column) -> Column:
-    """Whether the text is one JSON value and nothing else, by the strict grammar.
+def is_one_json_object(body: Column) -> Column:
+    """Whether the text is one JSON object and nothing else, by the strict grammar.
 
     Spark's other JSON functions also take single quotes and ignore what follows the first value.
     """
     alone = F.concat(F.lit("["), body, F.lit("]"))
-    return F.coalesce(F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1), F.lit(False))
+    one = F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1)
+    return F.coalesce(one & body.rlike(r"\A\s*\{"), F.lit(False))
 
 
 def parsed_campaigns(docs: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def parsed_campaigns(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("file_name").startswith(CAMPAIGN_PREFIX)).select(
         F.col("path").alias("campaign"),
         "dir_path",
-        is_one_json_value(body).alias("is_json"),
+        is_one_json_object(body).alias("is_json"),
         F.from_json(_unwrapped_body(body), CAMPAIGN_JSON_SCHEMA).alias("doc"),
     )
 

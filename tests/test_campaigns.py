@@ -107,12 +107,12 @@ def test_load_campaign(docs):
 
 
 def test_only_one_whole_json_value_is_a_campaign(spark):
-    from cellvet.plans.campaign import is_one_json_value
+    from cellvet.plans.campaign import is_one_json_object
 
     # made-up bodies; the first two are JSON
     bodies = ['{"a": 1}', ' {"a": [1, 2]}\n', "{'a': 1}", '{"a": 1} end', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "", None]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
-    assert [r.i for r in df.where(is_one_json_value(df["body"])).orderBy("i").collect()] == [0, 1]
+    assert [r.i for r in df.where(is_one_json_object(df["body"])).orderBy("i").collect()] == [0, 1]
 
 
 def test_a_tree_with_a_bad_file_runs_without_other_campaigns(spark, sf_small, tmp_path):
@@ -130,5 +130,5 @@ def test_a_tree_with_a_bad_file_runs_without_other_campaigns(spark, sf_small, tm
     (tree / "edq_bad.json").write_text("{'location': 1}")
     said = []
     out = run_campaign_directory(spark, str(data), str(tmp_path / "out"), 5, said.append, str(tree))
-    outcome = {path.rsplit("/", 1)[-1]: what for path, what in out.items()}
-    assert outcome == {"edq_good.json": "saved", "edq_bad.json": "rejected: json"}
+    outcome = {o.campaign.rsplit("/", 1)[-1]: (o.status, o.reasons) for o in out}
+    assert outcome == {"edq_good.json": ("saved", []), "edq_bad.json": ("rejected", ["json"])}

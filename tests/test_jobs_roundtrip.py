@@ -27,9 +27,10 @@ def test_run_audit_round_trip(spark, sf_small, scratch_dir):
 
 def test_directory_run_isolates_rejected(spark, sf_small, scratch_dir):
     out = audits.run_campaign_directory(spark, sf_small, os.path.join(scratch_dir, "r"), 7, out=lambda s: None)
-    assert out["/campaigns/site/edq_site_format.json"] == "saved"
-    assert out["/campaigns/user/edq_user_postal.json"].startswith("rejected")
-    assert out["/campaigns/contact/edq_contact_broken.json"].startswith("rejected")
+    status = {o.campaign: o.status for o in out}
+    assert status["/campaigns/site/edq_site_format.json"] == "saved"
+    assert status["/campaigns/user/edq_user_postal.json"] == "rejected"
+    assert status["/campaigns/contact/edq_contact_broken.json"] == "rejected"
 
 
 def test_campaigns_from_a_folder_tree(spark, sf_small, scratch_dir):
@@ -51,21 +52,21 @@ def test_campaigns_from_a_folder_tree(spark, sf_small, scratch_dir):
     out = audits.run_campaign_directory(
         spark, sf_small, os.path.join(scratch_dir, "r"), 9, out=lambda s: None, campaign_tree=tree
     )
-    saved = sorted(p for p, r in out.items() if r == "saved")
+    saved = sorted(o.campaign for o in out if o.status == "saved")
     assert [p.split(tree)[-1] for p in saved] == ["/site/edq_siret.json", "/site/old/edq_siret.json"]
     got = read_results(spark, os.path.join(scratch_dir, "r", "cells")).select("qualifier").distinct().count()
     assert got == 1  # both campaigns hold the same rule and count
 
 
-def test_saved_run_history(spark, sf_small, scratch_dir):
-    from cellvet.jobs.history import saved_run_history
+def test_results_folder_history(spark, sf_small, scratch_dir):
+    from cellvet.jobs.history import results_folder_history
 
     dest = os.path.join(scratch_dir, "results")
     for run in (100, 200):
         audits.run_audit(spark, sf_small, audits.SITE_FORMAT, dest, run, out=lambda s: None)
     summary = {r.check_id: (r.n_failed, r.failed_keys) for r in audits.site_format_audit(spark, sf_small).collect()}
-    hist = saved_run_history(spark, dest).collect()
+    hist = results_folder_history(spark, dest).collect()
     assert sorted({r.run_ms for r in hist}) == [100, 200]
     for r in hist:
         assert r.campaign == audits.SITE_FORMAT and r.table_name == "crm:Site"
-        assert (r.n_failed, r.keys) == summary[r.check_id] and r.n_rows_saved == r.n_failed
+        assert (r.n_failed, r.keys) == summary[r.check_id] and r.n_rows == r.n_failed
