@@ -178,6 +178,7 @@ def encode_texts(
                 own = np.split(ids, np.cumsum(sizes)[:-1])
                 columns.append(pa.array([codec.decode(i.tolist()) == t for i, t in zip(own, texts, strict=True)]))
             yield pa.record_batch(columns, [f.name for f in [*kept, *new]])
+        pa.default_memory_pool().release_unused()  # the worker lives on, idle, beside later stages
 
     return docs.mapInArrow(encode, T.StructType([*kept, *new]))
 
