@@ -107,7 +107,8 @@ def test_directory_audit_and_scorecards(spark, sf_small, exports):
         for field, cid in set(declared):
             if len(fields_of_id[cid]) == 1:
                 n = fails.get(cid, (0, []))[0]
-                score.append((path, field, cid, n_rows, n, 1 - n / n_rows))
+                verdicts = n_rows * declared.count((field, cid))
+                score.append((path, field, cid, verdicts, n, 1 - n / verdicts))
     got = {tuple(r)[:3]: tuple(r)[3:] for r in campaigns.campaign_scorecards(spark, sf_small).collect()}
     for row in score:
         g = got[row[:3]]
