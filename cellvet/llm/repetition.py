@@ -43,14 +43,16 @@ class RepetitionLimits:
     The base rules ask for ``min_words`` words and let at most ``max_window_percent`` of them lie in
     repeated three-word windows. The suffix-array rules look at repeats of ``span_words`` words or
     more: they may cover ``max_span_percent`` of the words, and none may be longer than
-    ``max_repeat_percent`` of the document.
+    ``max_repeat_percent`` of the document. Two copies cover twice the length of a repeat, so the last
+    limit says something of its own only below half of the one before; both lie far below what the
+    base rules let through.
     """
 
     min_words: int = 50
     max_window_percent: int = 50
     span_words: int = 10
-    max_span_percent: int = 45
-    max_repeat_percent: int = 25
+    max_span_percent: int = 10
+    max_repeat_percent: int = 4
 
 
 def covered(starts: np.ndarray, lengths: np.ndarray | int, n: int) -> int:
