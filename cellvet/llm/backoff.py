@@ -166,7 +166,7 @@ def document_scores(words: PartWords, totals: dict[int, np.ndarray], settings: B
             score = np.where(words.place >= n - 1, score + np.log(settings.discount), score)
         score = np.where(seen > 0, np.log(np.maximum(seen, 1)) - np.log(np.maximum(context, 1)), score)
         context = np.roll(seen, 1)  # of the n-gram that ends one word earlier
-    return np.bincount(words.document, score, len(words.sizes))
+    return np.bincount(words.document, score, len(words.sizes)).astype(np.float64)  # no words: whole numbers
 
 
 def answer(settings: BackoffSettings):

@@ -7,8 +7,11 @@ spread, and a candidate is given up as soon as its partial product is too small
 query's best ones but by rare luck (``doubt`` standard deviations). What is left is scored with the
 original vectors in double precision.
 
-Only the centres are fitted on a bounded sample; every vector is indexed. Lists are cut into blocks of
-candidates and of queries, and each pair of blocks is one task's group, so no list is ever too large.
+There is about one list for each block of candidates, so their number grows with the table. How many
+a query probes is measured: as many as it takes to find the wanted share of true neighbours among sampled
+vectors. Only the centres and this number come from the bounded sample; every vector is indexed. Lists are
+cut into blocks of candidates and of queries, and each pair of blocks is one task's group, so no list is
+ever too large.
 """
 
 from __future__ import annotations
@@ -33,12 +36,15 @@ FEW = 0.1
 
 @dataclass(frozen=True)
 class ProbeSettings:
-    """``lists`` centres are fitted on at most ``sample`` vectors; each query probes ``probes`` lists."""
+    """Centres are fitted on at most ``sample`` vectors, of which ``asked`` serve as queries to find how many
+    lists hold the share ``recall`` of all neighbours."""
 
-    lists: int = 32
-    probes: int = 26
+    recall: float = 0.97
     sample: int = 20_000
+    asked: int = 500
     doubt: float = 2.5
+    fewest_lists: int = 32
+    most_lists: int = 1_000
 
 
 def fit_centres(x: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
@@ -55,22 +61,49 @@ def nearest_list(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * (x @ centres.T), axis=1)
 
 
+def probes_needed(x: np.ndarray, centres: np.ndarray, k: int, settings: ProbeSettings) -> int:
+    """How many lists a query must probe to meet the wanted share of its ``k`` nearest in the sample."""
+    q = x[: settings.asked]
+    products = q @ x.T
+    np.fill_diagonal(products, -np.inf)
+    k = min(k, len(x) - 1)
+    if k < 1:
+        return 1
+    near = np.argpartition(-products, k - 1, axis=1)[:, :k]
+    order = np.argsort(np.argsort(-(q @ centres.T), axis=1), axis=1)  # place of each list for each query
+    places = np.take_along_axis(order, nearest_list(x, centres)[near], axis=1)
+    return 1 + int(np.quantile(places, settings.recall, method="higher"))
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims)
 
 
-def list_numbers(centres: np.ndarray, probes: int):
-    """Column function: the lists of a vector, best first: by distance for 1 probe, else by product."""
+def own_list(centres: np.ndarray):
+    """Column function: the list that a candidate belongs to."""
+
+    @F.arrow_udf("int")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            yield pa.array(nearest_list(matrix(vectors, centres.shape[1]), centres).astype(np.int32))
+
+    return number
+
+
+def probed_lists(centres: np.ndarray, held: np.ndarray, probes: int, k: int):
+    """Column function: the lists that a query probes, best first; more than ``probes`` where these hold
+    fewer than ``k`` candidates beside the query itself."""
 
     @F.arrow_udf("array<int>")
     def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            x = matrix(vectors, centres.shape[1])
-            best = nearest_list(x, centres)[:, None] if probes == 1 else np.argsort(-(x @ centres.T), axis=1)[:, :probes]
-            offsets = np.arange(len(x) + 1, dtype=np.int32) * best.shape[1]
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(best.ravel().astype(np.int32)))
+            order = np.argsort(-(matrix(vectors, centres.shape[1]) @ centres.T), axis=1).astype(np.int32)
+            short = (np.cumsum(held[order], axis=1) <= k).sum(axis=1)
+            sizes = np.minimum(np.maximum(probes, short + 1), len(centres))
+            chosen = order[np.arange(len(centres)) < sizes[:, None]]
+            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(chosen))
 
     return numbers
 
@@ -172,23 +205,30 @@ def nearest(
 
     Nearest first by inner product, equal scores by the smaller id. Rows with the query's own id are
     no candidates. Rows without id, with null or zero vectors, with null or non-finite components, or
-    with fewer components than the longest vector take no part. Of repeated rows one takes part; of
+    with another number of components than most vectors have (ties: the larger) take no part. Of repeated rows one takes part; of
     different vectors with one id, each does as a candidate and the smallest as a query.
     """
     one = [F.col(f"`{row_id}`").cast("long").alias("id"), F.col(f"`{vector}`").alias("vector")]
     fine = f"`{row_id}` is not null and {usable(vector)}"
     index = vectors.where(fine).select(*one).distinct()
-    dims = index.agg(F.max(F.size("vector"))).first()[0]
-    if dims is None:
+    lengths = index.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), F.desc("dims")).first()
+    if lengths is None:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, `{row_id}` long, score double")
+    dims, n_rows = lengths
     index = index.where(F.size("vector") == dims)
     asked = queries.where(fine).select(*one).where(F.size("vector") == dims)
     asked = asked.groupBy("id").agg(F.min("vector").alias("vector"))
     sample = index.orderBy(F.xxhash64("id"), "id", "vector").limit(settings.sample).select("vector").toArrow()
-    centres = fit_centres(matrix(sample["vector"], dims), settings.lists)
-
-    owned = index.withColumn("list", F.get(list_numbers(centres, 1)("vector"), F.lit(0)))
-    probed = asked.withColumn("list", F.explode(list_numbers(centres, max(2, settings.probes))("vector")))
+    x = matrix(sample["vector"], dims)
+    lists = int(np.clip(n_rows // CANDIDATES, settings.fewest_lists, settings.most_lists))
+    centres = fit_centres(x, lists)
+    probes = probes_needed(x, centres, k, settings)
+
+    owned = index.withColumn("list", own_list(centres)("vector"))
+    held = np.zeros(len(centres), np.int64)
+    for row in owned.groupBy("list").count().collect():  # at most ``most_lists`` rows
+        held[row["list"]] = row["count"]
+    probed = asked.withColumn("list", F.explode(probed_lists(centres, held, probes, k)("vector")))
     # few rows: one per list, with the number of blocks on either side
     blocks = owned.groupBy("list").agg(F.ceil(F.count("*") / CANDIDATES).alias("c_blocks")).join(
         probed.groupBy("list").agg(F.ceil(F.count("*") / QUERIES).alias("q_blocks")), "list"

@@ -119,6 +119,9 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
         assert all(abs(score[i] - s) < 1e-9 for _, i, s in found)
         hits += len({i for _, i, _ in found} & set(best))
     assert hits / 20 / len(got) >= 0.9
+    longer = table.union(spark.createDataFrame([(9006, [9.0] * 25)], table.schema))  # one malformed vector
+    again = neighbours.nearest(longer, longer.where("vec_id = 0"), 20).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in again] == got[0]
     few = table.where("vec_id < 5")
     assert neighbours.nearest(few, few.where("vec_id = 0"), 20).count() == 4
     assert neighbours.nearest(few.where("false"), few, 20).count() == 0
