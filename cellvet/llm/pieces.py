@@ -3,9 +3,8 @@
 A SentencePiece model file is read as what it is, a protocol buffer, and rebuilt from its parts: the
 normaliser (compiled character map, removal of extra spaces), the ``▁`` that stands for a space and
 opens a text, the pieces with unigram scores or byte-pair merges, and bytes for unknown characters.
-Where no piece of the model runs on from one word into the next, each distinct word is encoded once,
-in batches on several threads, and texts are put together from their words. Each task first checks
-that both libraries give the same ids, on probe texts and on the first texts of its own input.
+Whole texts are encoded in batches on several threads; a task holds no more than one batch. Each task
+first checks that both libraries give the same ids, on probe texts and on the first texts of its own input.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +34,8 @@ UNIGRAM, BPE = 1, 2
 PROBES = ("", " ", "a", "Hello world", "  two  spaces ", "tab\tand\nlines\n", "naïve café", "日本語 текст", "🙂 \x00", "<s> ▁x")
 #: Texts of each task whose ids are compared with the original library's.
 CHECKED = 20
-#: Bytes of text and new words encoded at once, and distinct words that a task keeps with their ids.
-CHUNK, WORDS_AT_ONCE, KNOWN_WORDS = 1 << 20, 5_000, 200_000
+#: Bytes of text that are encoded at once.
+CHUNK = 1 << 18
 
 
 def bpe_merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -72,30 +70,12 @@ class PieceCodec:
         codecs.register_error(BAD_BYTES, lambda error: ("\uFFFD", error.start + 1))
         charsmap = self.norm.precompiled_charsmap
         self.charsmap = normalizers.Precompiled(charsmap) if charsmap else None
-        across = any(SPACE in p.lstrip(SPACE) for p in normal)
-        self.words = None if across else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.bytes = [
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
             else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL
             else spec.unk_surface.encode() if p.type == UNKNOWN else b""
             for p in proto.pieces
         ]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def _learn(self, words: Sequence[str]) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        parts, sizes = [self.ids], []
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            some = words[start : start + WORDS_AT_ONCE]
-            new = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(np.fromiter(chain.from_iterable(new), np.int32))
-            sizes += map(len, new)
-        self.ids = np.concatenate(parts)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def normalise(self, text: str) -> str:
         if self.charsmap:
@@ -108,20 +88,9 @@ class PieceCodec:
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and how many each text has."""
-        words: list[str] = []
-        ends = [0]
-        for text in map(self.normalise, texts):
-            words += self.words.findall(text) if self.words else [text]
-            ends.append(len(words))
-        if len(self.known) > KNOWN_WORDS or not self.words:
-            self._forget()
-        if new := list(set(words).difference(self.known)):
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.starts[at + 1] - self.starts[at]
-        upto = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.starts[at] - upto[:-1], sizes) + np.arange(upto[-1])]
-        return ids, np.diff(upto[ends])
+        found = self.tokenizer.encode_batch_fast([self.normalise(t) for t in texts], add_special_tokens=False)
+        ids = [np.array(e.ids, np.int32) for e in found]
+        return np.concatenate([np.zeros(0, np.int32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids; each byte that is no UTF-8 becomes U+FFFD."""
