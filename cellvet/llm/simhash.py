@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from cellvet.llm.groups import linked_groups
 from cellvet.llm.rows import take_rows, text_key
-from cellvet.operators.components import connected_components
 from cellvet.session import ensure_checkpoint_dir
 from cellvet.udf import ship_by_value
 
@@ -178,8 +178,7 @@ def near_duplicates(
     ).checkpoint()
     firsts = marked.groupBy("fp").agg(F.min("row_id").alias("first")).checkpoint()
     links = similar_fingerprints(firsts, distance).checkpoint()
-    ends = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
-    groups = connected_components(ends.select("node", F.col("node").alias("label")), links)
+    groups = linked_groups(links)
     named = firsts.join(groups, firsts["fp"] == groups["node"], "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
