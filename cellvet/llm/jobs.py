@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellvet.llm import backoff, byte_repeats, line_runs, mixing, neighbours, pieces, repetition, shards, simhash, url_rules
+from cellvet.llm import backoff, byte_repeats, line_runs, mixing, neighbours, phrases, pieces, repetition, shards, simhash, url_rules
 
 #: Sites that the crawl takes and leaves out.
 CRAWL_RULES = (
@@ -26,6 +26,8 @@ CRAWL_RULES = (
 MIX_WEIGHTS = (3, 1, 2)
 #: Bytes of text in a shard of the training corpus, at most.
 SHARD_BYTES = 64 << 20
+#: Phrases listed for each language.
+PHRASES = 2_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +104,8 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How usual each document's wording is in the corpus: ``doc_id, n_words, log_score, mean_score``."""
     scored = backoff.score_documents(table(spark, data_dir, "documents"))
     return scored.withColumn("mean_score", F.try_divide("log_score", "n_words"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of each language of the corpus."""
+    return phrases.mine_phrases(table(spark, data_dir, "documents").select("lang", "text"), PHRASES)
