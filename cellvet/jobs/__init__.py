@@ -3,7 +3,7 @@
 Every job takes ``(spark, data_dir)`` and returns a DataFrame; ``JOBS`` maps job names to them.
 """
 
-from cellvet.jobs import audits, campaigns, cells, history, learning, links, profiles, streams, upserts
+from cellvet.jobs import audits, campaigns, cells, history, learning, links, patterns, profiles, streams, upserts
 
 JOBS = {
     "site_format_audit": audits.site_format_audit,
@@ -27,6 +27,12 @@ JOBS = {
     "sampled_failure_rates": audits.sampled_failure_rates,
     "audit_against_last_run": audits.audit_against_last_run,
     "audit_run_outcomes": audits.audit_run_outcomes,
+    "site_cell_store": audits.site_cell_store,
+    "where_condition_proposals": patterns.where_condition_proposals,
+    "checks_failing_together": patterns.checks_failing_together,
+    "contact_field_dependencies": patterns.contact_field_dependencies,
+    "failure_level_changes": patterns.failure_level_changes,
+    "monthly_failing_rows": patterns.monthly_failing_rows,
     "site_failure_episodes": audits.site_failure_episodes,
     "site_format_repairs": audits.site_format_repairs,
     "wide_layout_audit": audits.wide_layout_audit,

@@ -7,6 +7,7 @@ Each job takes ``(spark, data_dir)``: ``data_dir`` holds the cell exports (``sit
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,12 +26,14 @@ from cellvet.operators.audit import (
     validate_patterns,
     wide_failures,
 )
+from cellvet.operators.cell_store import CellStore
 from cellvet.operators.current import cells_to_wide
 from cellvet.operators.episodes import failure_episodes
 from cellvet.operators.repairs import repair_cells
-from cellvet.operators.sinks import save_failures, save_results, write_split
+from cellvet.operators.folders import write_attempt
+from cellvet.operators.sinks import save_failures, save_results
 from cellvet.plans.checks import check_column
-from cellvet.session import scratch_path
+from cellvet.session import ensure_checkpoint_dir, scratch_path
 from cellvet.operators.summary import (
     failure_counts,
     failure_report,
@@ -59,35 +62,66 @@ def campaign_and_cells(
     return camp, cat.cells_for(spark, camp.table), cat
 
 
-def audit_summary(spark: SparkSession, data_dir: str, path: str, **opts) -> DataFrame:
-    """``check_id, n_failed, failed_keys`` of one campaign over its table."""
+def audit_summary(spark: SparkSession, data_dir: str, path: str, results_dir: str | None = None, **opts) -> DataFrame:
+    """``check_id, n_failed, failed_keys`` of one campaign over its table.
+
+    The run is saved under ``results_dir`` (by default a new folder in the shared one) and its report printed,
+    see :func:`save_and_report`.
+    """
     camp, cells, _ = campaign_and_cells(spark, data_dir, path)
-    return failure_summary(audit_failures(cells, camp, **opts)).select("check_id", "n_failed", "failed_keys")
+    return saved_summary(spark, audit_failures(cells, camp, **opts), camp, results_dir)
+
+
+def saved_summary(spark: SparkSession, fails: DataFrame, camp: Campaign, results_dir: str | None = None) -> DataFrame:
+    """Save and report the failures of an audit as a run of this moment; its summary, read from the saved rows."""
+    schema = "row_key string, field string, check_id string"
+    fails = fails.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, _ = save_and_report(fails, camp, results_dir or scratch_path(spark, "audits"), time.time_ns() // 1_000_000)
+    finally:
+        fails.unpersist()
+    return failure_summary(spark.read.schema(schema).parquet(rows)).select("check_id", "n_failed", "failed_keys")
 
 
-def site_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_format_audit(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Sites against the site format campaign: per check, how many sites fail and which."""
-    return audit_summary(spark, data_dir, SITE_FORMAT)
+    return audit_summary(spark, data_dir, SITE_FORMAT, results_dir)
 
 
-def site_activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_activity_audit(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Site activity flags, with the cross-field rule that an undeleted site must be active."""
-    return audit_summary(spark, data_dir, SITE_ACTIVITY)
+    return audit_summary(spark, data_dir, SITE_ACTIVITY, results_dir)
 
 
-def site_address_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_address_audit(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Site postal codes, towns and labels (too long or spanning lines)."""
-    return audit_summary(spark, data_dir, SITE_ADDRESS)
+    return audit_summary(spark, data_dir, SITE_ADDRESS, results_dir)
 
 
-def contact_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_name_audit(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Contact surnames and phones against the contact campaign (document under a named root)."""
-    return audit_summary(spark, data_dir, CONTACT_NAMES)
+    return audit_summary(spark, data_dir, CONTACT_NAMES, results_dir)
 
 
-def user_phone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_phone_audit(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """User phones and management codes; one rule is on a misspelt field, one id is used twice."""
-    return audit_summary(spark, data_dir, USER_PHONE)
+    return audit_summary(spark, data_dir, USER_PHONE, results_dir)
+
+
+def site_cell_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, results_dir: str | None = None,
+    from_ms: int = 1780000000000,
+) -> DataFrame:
+    """Merge the site export into the store under ``store_dir`` and audit the sites from there.
+
+    The store keeps what audits as of ``from_ms`` or later need. By default it and the results of the site
+    format audit go to new folders in the shared one. Returns the cells of the store.
+    """
+    camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    store = CellStore(spark, store_dir or scratch_path(spark, "site-cells"), from_ms)
+    store.merge(cells)
+    saved_summary(spark, audit_failures(store.cells(), camp), camp, results_dir)
+    return store.cells()
 
 
 def audit_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = 1775000000000) -> DataFrame:
@@ -126,9 +160,12 @@ def failure_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The short report of the site format campaign: one line per failing check."""
+    """The short report of the site format campaign: one line per failing check, also printed."""
     camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
-    return report_lines(failure_report(audit_failures(cells, camp), k=10))
+    ensure_checkpoint_dir(spark)
+    report = failure_report(audit_failures(cells, camp), k=10).checkpoint()  # one row per check
+    print_report(report)
+    return report_lines(report)
 
 
 def save_audit_results_cells(spark: SparkSession, data_dir: str, run_ms: int = 1782864000000) -> DataFrame:
@@ -233,24 +270,23 @@ def _failing_ids(camp: Campaign, value_of):
     return F.array_compact(F.array(*[F.when(~check_column(c, value_of), F.lit(c.check_id)) for c in camp.checks]))
 
 
-def write_quarantine(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> None:
-    """Write clean site records to one table and quarantined ones (with reasons) to another."""
-
-    rows = quarantine_failing_rows(spark, data_dir)
-    write_split(rows, F.col("status") == "clean", clean_path, quarantine_path)
+def quarantine_failing_rows(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Every site as clean or quarantined, with its distinct failing check ids.
 
-
-def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every site as clean or quarantined, with its distinct failing check ids."""
+    The two kinds are written to tables of their own, ``status=clean`` and ``status=quarantine`` in a new attempt
+    folder under ``results_dir``.
+    """
 
     camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
     rv = cell_rows(cells, camp)
     failed = F.array_sort(F.array_distinct(_failing_ids(camp, rv.value_of)))
-    return rv.df.select("row_key", failed.alias("failed_checks")).select(
+    rows = rv.df.select("row_key", failed.alias("failed_checks")).select(
         "row_key",
         F.when(F.size("failed_checks") == 0, "clean").otherwise("quarantine").alias("status"),
         "failed_checks",
     )
+    folder = write_attempt(rows, results_dir or scratch_path(spark, "site-split"), "sites", partition_by=["status"])
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def row_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,8 +477,8 @@ SELECT check_id, count(*) AS n_failed FROM f GROUP BY check_id
 """
 
 
-def save_and_report(fails: DataFrame, camp: Campaign, results_dir: str, run_ms: int, out=print) -> str:
-    """Save the failures of one audit and print its report; returns the folder of its result cells.
+def save_and_report(fails: DataFrame, camp: Campaign, results_dir: str, run_ms: int, out=print) -> tuple[str, str]:
+    """Save the failures of one audit and print its report; the folders of its failure rows and result cells.
 
     Everything goes apart from the audited table, and rerunning the run replaces it for readers:
     the failure rows partitioned by check id under ``<results_dir>/failures``, the summary as
@@ -450,11 +486,11 @@ def save_and_report(fails: DataFrame, camp: Campaign, results_dir: str, run_ms:
     line per failing check, to ``out``. ``fails`` is read three times, so persist it.
     """
     root = results_dir.rstrip("/")
-    save_failures(fails, f"{root}/failures", camp.table, run_ms, camp.path)
+    rows = save_failures(fails, f"{root}/failures", camp.table, run_ms, camp.path)
     cells = summary_cells(failure_summary(fails), camp.table, run_ms)
     saved = save_results(cells, f"{root}/cells", camp.table, run_ms, camp.path)
     print_report(failure_report(fails, k=10), out=out)
-    return saved
+    return rows, saved
 
 
 def run_audit(
@@ -476,7 +512,7 @@ def run_audit(
     camp, cells, _ = campaign_and_cells(spark, data_dir, campaign_path, campaign_tree)
     fails = audit_failures(cells, camp).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return spark.read.parquet(save_and_report(fails, camp, results_dir, run_ms, out))
+        return spark.read.parquet(save_and_report(fails, camp, results_dir, run_ms, out)[1])
     finally:
         fails.unpersist()
 

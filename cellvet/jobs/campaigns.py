@@ -162,11 +162,13 @@ def field_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_directory_audit(spark: SparkSession, data_dir: str, campaign_tree: str | None = None) -> DataFrame:
     """Every sound campaign of every folder over its table, one failure summary per campaign.
 
-    Campaigns on the same table share one scan and one shuffle. Rejected campaigns are listed
-    by :func:`rejected_campaigns` and never stop the others.
+    Campaigns on the same table share one scan and one shuffle. Rejected campaigns are printed with
+    their reasons (see also :func:`rejected_campaigns`) and never stop the others.
     """
     cat = default_catalog(data_dir, campaign_tree)
-    campaigns, _ = load_campaigns(cat.docs(spark))
+    campaigns, rejected = load_campaigns(cat.docs(spark))
+    for row in rejected.collect():  # one row per problem of a campaign file
+        print("rejected :", *row)
     by_table: dict[str, list] = {}
     for c in campaigns:
         if cat.knows(c.table):

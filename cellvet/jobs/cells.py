@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellvet.operators import cells as C
 from cellvet.operators.current import cells_to_records, cells_to_wide, current_cells
+from cellvet.operators.folders import write_attempt
 from cellvet.session import scratch_path
 from cellvet.sources.cells import default_catalog, read_cells
 
@@ -42,15 +43,14 @@ def contact_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells_to_wide(_cells(spark, data_dir, "contact_cells"), {f"d:{q}": q for q in CONTACT_FIELDS})
 
 
-def invalid_utf8_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site and contact cells whose bytes are not UTF-8, with a readable rendering."""
-    both = all_sources(spark, data_dir, ("site", "contact"))
-    return C.invalid_utf8_cells(both, by=("source",))
-
+def invalid_utf8_cells(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Site and contact cells whose bytes are not UTF-8, with a readable rendering.
 
-def write_invalid_utf8_quarantine(spark: SparkSession, data_dir: str, dest: str) -> None:
-    """Write the site and contact cells that are not UTF-8 to a quarantine table."""
-    invalid_utf8_cells(spark, data_dir).write.parquet(dest)
+    They are written to the table ``quarantine`` under ``results_dir`` (by default a new folder) and read back.
+    """
+    both = all_sources(spark, data_dir, ("site", "contact"))
+    bad = C.invalid_utf8_cells(both, by=("source",))
+    return spark.read.parquet(write_attempt(bad, results_dir or scratch_path(spark, "invalid-cells"), "quarantine"))
 
 
 def duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellvet.operators import history as H
+from cellvet.operators.folders import write_attempt
 from cellvet.operators.sinks import read_failures, read_results, saved_runs
+from cellvet.session import scratch_path
 from cellvet.sources.cells import default_catalog
 
 
@@ -39,18 +41,16 @@ def results_folder_history(spark: SparkSession, results_dir: str) -> DataFrame:
     return H.saved_history(saves, cells, rows)
 
 
-def parse_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per saved result cell: table, check, run, count and listed keys."""
+def parse_result_history(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """One typed row per saved result cell: table, check, run, count and listed keys.
+
+    Cells that do not parse go to the table ``quarantine`` under ``results_dir`` (by default a new folder).
+    """
+    write_attempt(unparsed_result_cells(spark, data_dir), results_dir or scratch_path(spark, "parsed"), "quarantine")
     p = H.parse_results(_results(spark, data_dir))
     return p.select("table_name", "qualifier", "check_id", "run_ms", "n_failed", "keys", "n_keys")
 
 
-def write_parsed_history(spark: SparkSession, data_dir: str, dest: str, quarantine: str) -> None:
-    """Write the typed history to ``dest`` and the cells that do not parse to ``quarantine``."""
-    parse_result_history(spark, data_dir).write.parquet(dest)
-    unparsed_result_cells(spark, data_dir).write.parquet(quarantine)
-
-
 def unparsed_result_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result cells that are not in the saved-result form (the quarantine of the parser)."""
     return H.unparsed_results(_results(spark, data_dir))

@@ -33,11 +33,15 @@ def write_attempt(df: DataFrame, root: str, location: str, partition_by: Sequenc
     """Write ``df`` as the newest attempt of ``location`` under ``root``; returns its folder."""
     root, attempt = root.rstrip("/"), f"attempt={uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(f"{root}/{location}/{attempt}")
-    spark = df.sparkSession
+    record_attempt(df.sparkSession, root, location, attempt)
+    return f"{root}/{location}/{attempt}"
+
+
+def record_attempt(spark: SparkSession, root: str, location: str, attempt: str) -> None:
+    """Name a finished attempt as the current one of its location."""
     last = commits(spark, root).agg(F.max("seq")).first()[0] or 0
     row = [F.lit(location).alias("location"), F.lit(attempt).alias("attempt"), F.lit(last + 1).cast("bigint").alias("seq")]
     spark.range(1).coalesce(1).select(*row).write.mode("append").parquet(f"{root}/commits")
-    return f"{root}/{location}/{attempt}"
 
 
 def latest_attempts(spark: SparkSession, root: str) -> dict[str, str]:
