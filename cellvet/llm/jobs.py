@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellvet.llm import backoff, byte_repeats, line_runs, mixing, neighbours, phrases, pieces, repetition, shards, simhash, url_rules
+from cellvet.session import scratch_path
 
 #: Sites that the crawl takes and leaves out.
 CRAWL_RULES = (
@@ -53,10 +54,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of each document: ``doc_id, n_bytes, shard, shard_bytes``."""
-    docs = table(spark, data_dir, "documents")
-    sizes = docs.select("doc_id", F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("content"))
-    return shards.assign_shards(sizes, SHARD_BYTES, "n_bytes", ["doc_id", "content"]).drop("content")
+    """Write the documents into shards of the training corpus: ``doc_id, n_bytes, shard, shard_bytes`` as found there."""
+    docs = table(spark, data_dir, "documents").withColumn("n_bytes", F.octet_length("text"))
+    folder = scratch_path(spark, "shards")
+    shards.write_shards(docs, folder, SHARD_BYTES, "n_bytes", by=["doc_id", "text"])
+    found = shards.read_shards(spark, folder, docs.schema).select("doc_id", "n_bytes", "shard")
+    held = found.groupBy("shard").agg(F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("shard_bytes"))
+    return found.join(held, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def piece_model() -> bytes:

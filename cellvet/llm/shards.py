@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellvet.session import ensure_checkpoint_dir
 
@@ -106,3 +107,9 @@ def write_shards(rows: DataFrame, path: str, limit: int, size: str, by: Sequence
     """Write ``rows`` to a new folder ``path`` with one folder per shard (``shard=<bits>``)."""
     sharded = assign_shards(rows, limit, size, by).drop("shard_bytes")
     sharded.repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_shards`` wrote, with ``shard``; ``schema`` is that of the rows."""
+    rows = spark.read.schema(StructType([*schema.fields]).add("shard", "string")).parquet(path)
+    return rows.withColumn("shard", F.coalesce("shard", F.lit("")))  # a folder can't be named by no bits
