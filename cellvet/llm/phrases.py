@@ -8,15 +8,20 @@ scan is. It leaves when it has seen every shard once, so every count is exact.
 Tasks must know which phrases take part. They get a table of fixed size that says, by hash, at which step a
 phrase reached the threshold. Entries never change once set. So phrases that share an entry may join too
 early, but still see each shard exactly once; what comes of them is a few more counts, never a wrong one.
+
+Once all pairs of words are counted, longer phrases can only lie where frequent pairs overlap. Just these runs
+of words are written to the shared folder and scanned from then on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -32,7 +37,7 @@ BREAK = b"\xff"
 #: A-Z become a-z, tabs spaces, and what ends a piece a line break.
 CHARS = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if chr(c) in ".,;:!?\n\v\f\r" else c for c in range(256))
 #: Bytes of text that a task counts at once.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 #: Ids in a bitmap of Spark's bitmap functions.
 BITS = 32_768
 NEVER = 255
@@ -62,21 +67,51 @@ def phrase_hash(lang: str, phrase: str) -> Column:
     )
 
 
+def distinct_phrases(word: np.ndarray, at: np.ndarray, size: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the phrases of ``size`` words at ``at``: the place of one of each kind, and how many there are."""
+    key, bound = word[at], n_words
+    for i in range(1, size):
+        if bound * n_words >= 1 << 63:
+            kinds, key = np.unique(key, return_inverse=True)
+            bound = len(kinds)
+        key, bound = key * n_words + word[at + i], bound * n_words
+    return np.unique(key, return_index=True, return_counts=True)[1:]
+
+
+def split_words(texts: list[bytes]) -> tuple[list[bytes], list[bytes], np.ndarray]:
+    """All words in order, the distinct ones, and which of these each one is; 0 is the end of a piece."""
+    words = b"\n".join(texts).translate(CHARS).replace(b"\n", b" " + BREAK + b" ").split()
+    spelt = list(dict.fromkeys([BREAK, *words]))
+    names = dict(zip(spelt, range(len(spelt)), strict=True))
+    return words, spelt, np.fromiter(map(names.__getitem__, words), np.int64, len(words))
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, words, repeat(SEED)), np.uint64, len(words))
+
+
+def overlapping_pairs(lang: str, texts: list[bytes], reached: np.ndarray) -> bytes:
+    """The runs of words in ``texts`` that consist of frequent pairs, one a line."""
+    words, spelt, word = split_words(texts)
+    hashes = word_hashes(spelt)[word]
+    pair = turn(turn(np.uint64(xxh64_intdigest(lang.encode(), SEED)), hashes[:-1]), hashes[1:])
+    frequent = (word[:-1] > 0) & (word[1:] > 0) & (reached[pair & np.uint64(len(reached) - 1)] != NEVER)
+    kept = np.flatnonzero(np.append(frequent, False) | np.append(False, frequent))
+    ends = np.diff(kept, append=len(words) + 1) > 1
+    return b"".join([words[i] + (b"\n" if end else b" ") for i, end in zip(kept.tolist(), ends.tolist(), strict=True)])
+
+
 def count_chunk(lang: str, texts: list[bytes], reached: np.ndarray, step: int, settings: PhraseSettings) -> Iterator[tuple]:
     """``size, phrases, counts`` of all phrases in ``texts`` that take part in this step."""
-    joined = (b"\n".join(texts)).translate(CHARS).replace(b"\n", b" " + BREAK + b" ")
-    words = [w for w in joined.split(b" ") if w]
-    names = {w: i for i, w in enumerate(dict.fromkeys([BREAK, *words]))}  # the break is word 0
-    word = np.fromiter(map(names.__getitem__, words), np.int64, len(words))
-    spelt = list(names)
+    words, spelt, word = split_words(texts)
     if step < settings.shards:
         counts = np.bincount(word, minlength=len(spelt))
         yield 1, spelt[1:], counts[1:]
         yield 0, [b""], counts[1:].sum(keepdims=True)
-    hashes = np.fromiter((xxh64_intdigest(w, SEED) for w in spelt), np.uint64, len(spelt))[word]
+    hashes = word_hashes(spelt)[word]
     mask, first = np.uint64(len(reached) - 1), np.uint64(xxh64_intdigest(lang.encode(), SEED))
     at = np.flatnonzero(word)  # where phrases of the present size start
-    code, h = word[at], turn(first, hashes[at])
+    h = turn(first, hashes[at])
     since = reached[h & mask]
     for size in range(2, settings.longest + 1):
         # both the phrase from here and the one from the next word on must have reached the threshold
@@ -86,41 +121,53 @@ def count_chunk(lang: str, texts: list[bytes], reached: np.ndarray, step: int, s
         fits &= (at[after] == at + 1) & (since[after] != NEVER)
         left, right = np.flatnonzero(fits), after[fits]
         start = np.maximum(since[left], since[right]).astype(np.int64)
-        last = word[at[left] + size - 1]
-        _, place, code = np.unique(code[left] * len(spelt) + last, return_index=True, return_inverse=True)
         at, h = at[left], turn(h[left], hashes[at[left] + size - 1])
-        counted = start[place] + settings.shards >= step  # else it has seen every shard
-        counts = np.bincount(code, minlength=len(place))[counted]
-        begins = at[place[counted]].tolist()
-        if begins:
-            yield size, [b" ".join(words[i : i + size]) for i in begins], counts
+        counted = at[start + settings.shards >= step]  # the others have seen every shard
+        if len(counted):
+            place, counts = distinct_phrases(word, counted, size, len(spelt))
+            yield size, [b" ".join(words[i : i + size]) for i in counted[place].tolist()], counts
         since = reached[h & mask]
 
 
-def count_step(reached: pa.Buffer, step: int, settings: PhraseSettings):
-    """``mapInArrow`` function: texts (``lang, body``) to the counts of one step."""
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:
+    """Texts (``lang, shard, body``) of one language and shard, about ``CHUNK`` bytes at once."""
+    held: dict[tuple[str, int], list[bytes]] = {}
+    sizes: dict[tuple[str, int], int] = {}
+    for batch in batches:
+        for *key, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            key = tuple(key)
+            held.setdefault(key, []).append(body)
+            sizes[key] = sizes.get(key, 0) + len(body)
+            if sizes[key] >= CHUNK:
+                sizes.pop(key)
+                yield *key, held.pop(key)
+    for key, texts in held.items():
+        yield *key, texts
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def keep_runs(reached: Broadcast):
+    """``mapInArrow`` function: texts to what longer phrases can lie in."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(reached.value, np.uint8)
-        held: dict[str, list[bytes]] = {}
-        sizes: dict[str, int] = {}
+        for lang, shard, texts in chunks(batches):
+            runs = overlapping_pairs(lang, texts, table)
+            yield pa.record_batch([pa.array([lang]), pa.array([shard], pa.int32()), pa.array([runs])], ["lang", "shard", "body"])
+
+    return keep
+
 
-        def flush(lang: str) -> Iterator[pa.RecordBatch]:
-            sizes.pop(lang)
-            for size, phrases, counts in count_chunk(lang, held.pop(lang), table, step, settings):
+def count_step(reached: Broadcast, step: int, settings: PhraseSettings):
+    """``mapInArrow`` function: texts to the counts of one step."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(reached.value, np.uint8)
+        for lang, _, texts in chunks(batches):
+            for size, phrases, counts in count_chunk(lang, texts, table, step, settings):
                 n = len(phrases)
                 columns = [pa.array([lang] * n, pa.string()), pa.array([size] * n, pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)]
                 yield pa.record_batch(columns, ["lang", "size", "phrase", "n"])
 
-        for batch in batches:
-            for lang, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.setdefault(lang, []).append(body)
-                sizes[lang] = sizes.get(lang, 0) + len(body)
-                if sizes[lang] >= CHUNK:
-                    yield from flush(lang)
-        for lang in list(held):
-            yield from flush(lang)
-
     return count
 
 
@@ -142,13 +189,16 @@ def frequent_phrases(docs: DataFrame, lang: str, text: str, settings: PhraseSett
     spark: SparkSession = docs.sparkSession
     folder = scratch_path(spark, "phrases")
     body = F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b""))
-    texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), body.alias("body"))
+    shard = F.pmod(F.xxhash64(body), F.lit(settings.shards)).cast("int")
+    texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), shard.alias("shard"), body.alias("body"))
     table = np.full(1 << settings.table_bits, NEVER, np.uint8)
     known, last, step = None, 0, 0
     while step < settings.shards or step <= last + settings.shards:
-        shard = texts.where(F.pmod(F.xxhash64("body"), F.lit(settings.shards)) == step % settings.shards)
         reached = spark.sparkContext.broadcast(table.tobytes())
-        found = shard.mapInArrow(count_step(reached, step, settings), COUNTS)
+        if step == 2 * settings.shards:  # all pairs of words are counted
+            texts.mapInArrow(keep_runs(reached), texts.schema).write.parquet(f"{folder}/runs")
+            texts = spark.read.schema(texts.schema).parquet(f"{folder}/runs")
+        found = texts.where(F.col("shard") == step % settings.shards).mapInArrow(count_step(reached, step, settings), COUNTS)
         found = found.withColumns({"born": F.lit(step), "reached": F.lit(None).cast("int")})
         both = found if known is None else known.unionByName(found)
         total = both.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), F.min("born").alias("born"), F.min("reached").alias("reached"))
