@@ -84,6 +84,13 @@ def assign_shards(rows: DataFrame, limit: int, size: str, by: Sequence[str] | No
     larger by itself. Every row gets a shard, repeated rows too; an empty table has none. Columns of the
     input with the two names are replaced. The rows are written once to the shared checkpoint folder.
     """
+    named = name_shards(rows, limit, size, by)
+    held = named.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return named.join(held, "shard").select("row.*", "shard", "shard_bytes")
+
+
+def name_shards(rows: DataFrame, limit: int, size: str, by: Sequence[str] | None) -> DataFrame:
+    """``row, n_bytes, shard`` for each row; see ``assign_shards``."""
     ensure_checkpoint_dir(rows.sparkSession)
     kept = [f"`{c}`" for c in rows.columns if c.lower() not in ("shard", "shard_bytes")]
     hashed = F.xxhash64(*[f"`{c}`" for c in by or rows.columns])
@@ -96,16 +103,16 @@ def assign_shards(rows: DataFrame, limit: int, size: str, by: Sequence[str] | No
         here = directory.where(F.col("cell_depth") == end)
         if end > STRIDE and here.isEmpty():
             continue
+        if end == STRIDE:
+            here = F.broadcast(here)  # 2 to the power of STRIDE cells at most
         part = placed.join(here, prefix(placed["address"], end) == here["cell"])
         named = part if named is None else named.unionByName(part)
-    named = named.select("row", "n_bytes", bucket_name(F.col("address"), F.col("depth")).alias("shard"))
-    held = named.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
-    return named.join(held, "shard").select("row.*", "shard", "shard_bytes")
+    return named.select("row", "n_bytes", bucket_name(F.col("address"), F.col("depth")).alias("shard"))
 
 
 def write_shards(rows: DataFrame, path: str, limit: int, size: str, by: Sequence[str] | None = None) -> None:
     """Write ``rows`` to a new folder ``path`` with one folder per shard (``shard=<bits>``)."""
-    sharded = assign_shards(rows, limit, size, by).drop("shard_bytes")
+    sharded = name_shards(rows, limit, size, by).select("row.*", "shard")
     sharded.repartition("shard").write.partitionBy("shard").parquet(path)
 
 
