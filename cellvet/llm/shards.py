@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellvet.session import ensure_checkpoint_dir
+from cellvet.session import ensure_checkpoint_dir, scratch_path
 
 #: Address bits that are counted in one pass over the table.
 STRIDE = 16
@@ -82,7 +82,7 @@ def assign_shards(rows: DataFrame, limit: int, size: str, by: Sequence[str] | No
     ``shard`` holds the address bits that all rows of the shard share (``0``, ``10``, ...; empty when one
     shard holds the whole table). No shard holds more than ``limit`` bytes, but for a single row that is
     larger by itself. Every row gets a shard, repeated rows too; an empty table has none. Columns of the
-    input with the two names are replaced. The rows are written once to the shared checkpoint folder.
+    input with the two names are replaced. The rows are written once to the shared folder.
     """
     named = name_shards(rows, limit, size, by)
     held = named.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
@@ -96,7 +96,9 @@ def name_shards(rows: DataFrame, limit: int, size: str, by: Sequence[str] | None
     hashed = F.xxhash64(*[f"`{c}`" for c in by or rows.columns])
     n_bytes = F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long").alias("n_bytes")
     # where a copy is stored must not change between the passes
-    placed = rows.select(F.struct(*kept).alias("row"), n_bytes, address(hashed).alias("address")).checkpoint()
+    folder = scratch_path(rows.sparkSession, "addressed-rows")
+    rows.select(F.struct(*kept).alias("row"), n_bytes, address(hashed).alias("address")).write.parquet(folder)
+    placed = rows.sparkSession.read.parquet(folder)
     directory = split_depths(placed.select("address", "n_bytes"), limit)
     named = None
     for end in range(STRIDE, BITS + 1, STRIDE):  # only buckets that overflowed have cells beyond the first
