@@ -97,7 +97,7 @@ def name_shards(rows: DataFrame, limit: int, size: str, by: Sequence[str] | None
     n_bytes = F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long").alias("n_bytes")
     # where a copy is stored must not change between the passes
     folder = scratch_path(rows.sparkSession, "addressed-rows")
-    rows.select(F.struct(*kept).alias("row"), n_bytes, address(hashed).alias("address")).write.parquet(folder)
+    rows.select(F.struct(*kept).alias("row"), n_bytes, address(hashed).alias("address")).write.option("compression", "zstd").parquet(folder)
     placed = rows.sparkSession.read.parquet(folder)
     directory = split_depths(placed.select("address", "n_bytes"), limit)
     named = None
@@ -115,7 +115,7 @@ def name_shards(rows: DataFrame, limit: int, size: str, by: Sequence[str] | None
 def write_shards(rows: DataFrame, path: str, limit: int, size: str, by: Sequence[str] | None = None) -> None:
     """Write ``rows`` to a new folder ``path`` with one folder per shard (``shard=<bits>``)."""
     sharded = name_shards(rows, limit, size, by).select("row.*", "shard")
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
+    sharded.repartition("shard").write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
