@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellvet.jobs.audits import CONTACT_NAMES, campaign_and_cells
-from cellvet.operators import history, levels
+from cellvet.jobs.audits import CONTACT_NAMES, SITE_FORMAT, campaign_and_cells
+from cellvet.jobs.cells import all_sources
+from cellvet.operators import history, kinds, levels
+from cellvet.operators.audit import cell_rows
+from cellvet.operators.breakdown import failure_breakdown
+from cellvet.operators.current import row_values
 from cellvet.operators.conditions import condition_counts, joint_failures
 from cellvet.operators.dependencies import field_dependencies
+from cellvet.operators.drift import format_drift
 from cellvet.plans.campaign import load_campaigns
+from cellvet.plans.checks import fields_of
 from cellvet.session import scratch_path
 from cellvet.sources.cells import default_catalog
 
@@ -54,3 +60,22 @@ def monthly_failing_rows(spark: SparkSession, data_dir: str, summary_dir: str |
     parsed = history.parse_results(default_catalog(data_dir).cells(spark, "result_cells"))
     levels.monthly_sketches(parsed).write.parquet(folder)
     return levels.shared_failing_rows(spark.read.parquet(folder))
+
+
+def contact_failure_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One example of each kind of failing contact value, and how many contacts have one like it."""
+    camp, cells, _ = campaign_and_cells(spark, data_dir, CONTACT_NAMES)
+    rows = cell_rows(cells, camp)
+    return kinds.failure_kinds(rows.df, camp.checks, rows.value_of)
+
+
+def site_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site format failures by managing system and month of last change, with subtotals."""
+    camp, cells, _ = campaign_and_cells(spark, data_dir, SITE_FORMAT)
+    rows = row_values(cells, [*fields_of(camp.checks), "d:tGerance"], with_changed_ms=True)
+    return failure_breakdown(rows.df, camp.checks, rows.value_of, rows.value_of("d:tGerance"), F.col("changed_ms"))
+
+
+def field_format_drift(spark: SparkSession, data_dir: str, since_ms: int = 1780000000000) -> DataFrame:
+    """How far the formats written since ``since_ms`` differ from earlier ones, for every field of every table."""
+    return format_drift(all_sources(spark, data_dir), since_ms)

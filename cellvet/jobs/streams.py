@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellvet.jobs.audits import SITE_FORMAT
+from cellvet.jobs.links import PLACEHOLDER_SITE
 from cellvet.plans.campaign import load_campaign
 from cellvet.session import scratch_path
 from cellvet.sources.cells import default_catalog
 from cellvet.streaming.current_audit import current_counts, start_current_audit
 from cellvet.streaming.history_ingest import ingested_history, start_history_ingest
+from cellvet.streaming.site_disagreements import current_disagreements, start_site_disagreements
 from cellvet.streaming.window_failures import start_window_failures, window_counts
 
 
@@ -49,6 +51,19 @@ def stream_current_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_counts(spark, f"{work}/out")
 
 
+def stream_contact_site_disagreements(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Contacts managed by another system than their site, from both tables' cells as streams.
+
+    Changes and progress are kept under ``work_dir`` (by default a new folder in the shared one); a later call
+    with the same folder reads only new files.
+    """
+    cat = default_catalog(data_dir)
+    work = work_dir or scratch_path(spark, "site-disagreements")
+    contacts, sites = cat.path_of("contact_cells"), cat.path_of("site_cells")
+    _run(start_site_disagreements(spark, contacts, sites, f"{work}/out", f"{work}/checkpoint", PLACEHOLDER_SITE))
+    return current_disagreements(spark, f"{work}/out")
+
+
 # Expected-result SQL (DuckDB): the batch equivalent of the windowed stream, every cell of a checked
 # field checked alone and counted in the UTC day of its ts.
 STREAM_WINDOW_FAILURES_SQL = r"""
