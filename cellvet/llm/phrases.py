@@ -21,6 +21,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ BREAK = b"\xff"
 #: A-Z become a-z, tabs spaces, and what ends a piece a line break.
 CHARS = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if chr(c) in ".,;:!?\n\v\f\r" else c for c in range(256))
 #: Bytes of text that a task counts at once.
-CHUNK = 1 << 20
+CHUNK = 4 << 20
 #: Ids in a bitmap of Spark's bitmap functions.
 BITS = 32_768
 NEVER = 255
@@ -78,36 +79,36 @@ def distinct_phrases(word: np.ndarray, at: np.ndarray, size: int, n_words: int)
     return np.unique(key, return_index=True, return_counts=True)[1:]
 
 
-def split_words(texts: list[bytes]) -> tuple[list[bytes], list[bytes], np.ndarray]:
-    """All words in order, the distinct ones, and which of these each one is; 0 is the end of a piece."""
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and which of these each word of the texts is; 0 is the end of a piece."""
     words = b"\n".join(texts).translate(CHARS).replace(b"\n", b" " + BREAK + b" ").split()
-    spelt = list(dict.fromkeys([BREAK, *words]))
-    names = dict(zip(spelt, range(len(spelt)), strict=True))
-    return words, spelt, np.fromiter(map(names.__getitem__, words), np.int64, len(words))
+    encoded = pa.array([BREAK, *words], pa.binary()).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()[1:].astype(np.int64)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, words, repeat(SEED)), np.uint64, len(words))
+def word_hashes(spelt: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, spelt.to_numpy(zero_copy_only=False), repeat(SEED)), np.uint64, len(spelt))
 
 
 def overlapping_pairs(lang: str, texts: list[bytes], reached: np.ndarray) -> bytes:
     """The runs of words in ``texts`` that consist of frequent pairs, one a line."""
-    words, spelt, word = split_words(texts)
+    spelt, word = split_words(texts)
     hashes = word_hashes(spelt)[word]
     pair = turn(turn(np.uint64(xxh64_intdigest(lang.encode(), SEED)), hashes[:-1]), hashes[1:])
     frequent = (word[:-1] > 0) & (word[1:] > 0) & (reached[pair & np.uint64(len(reached) - 1)] != NEVER)
     kept = np.flatnonzero(np.append(frequent, False) | np.append(False, frequent))
-    ends = np.diff(kept, append=len(words) + 1) > 1
-    return b"".join([words[i] + (b"\n" if end else b" ") for i, end in zip(kept.tolist(), ends.tolist(), strict=True)])
+    ends = np.diff(kept, append=len(word) + 1) > 1
+    words = spelt.to_numpy(zero_copy_only=False)[word[kept]].tolist()
+    return b"".join([w + (b"\n" if end else b" ") for w, end in zip(words, ends.tolist(), strict=True)])
 
 
 def count_chunk(lang: str, texts: list[bytes], reached: np.ndarray, step: int, settings: PhraseSettings) -> Iterator[tuple]:
     """``size, phrases, counts`` of all phrases in ``texts`` that take part in this step."""
-    words, spelt, word = split_words(texts)
+    spelt, word = split_words(texts)
     if step < settings.shards:
         counts = np.bincount(word, minlength=len(spelt))
         yield 1, spelt[1:], counts[1:]
-        yield 0, [b""], counts[1:].sum(keepdims=True)
+        yield 0, pa.array([b""]), counts[1:].sum(keepdims=True)
     hashes = word_hashes(spelt)[word]
     mask, first = np.uint64(len(reached) - 1), np.uint64(xxh64_intdigest(lang.encode(), SEED))
     at = np.flatnonzero(word)  # where phrases of the present size start
@@ -115,17 +116,15 @@ def count_chunk(lang: str, texts: list[bytes], reached: np.ndarray, step: int, s
     since = reached[h & mask]
     for size in range(2, settings.longest + 1):
         # both the phrase from here and the one from the next word on must have reached the threshold
-        after = np.searchsorted(at, at + 1)
-        fits = (after < len(at)) & (since != NEVER)
-        after[~fits] = 0
-        fits &= (at[after] == at + 1) & (since[after] != NEVER)
-        left, right = np.flatnonzero(fits), after[fits]
-        start = np.maximum(since[left], since[right]).astype(np.int64)
+        left = np.flatnonzero((np.diff(at) == 1) & (since[:-1] != NEVER) & (since[1:] != NEVER))
+        start = np.maximum(since[left], since[left + 1]).astype(np.int64)
         at, h = at[left], turn(h[left], hashes[at[left] + size - 1])
         counted = at[start + settings.shards >= step]  # the others have seen every shard
         if len(counted):
             place, counts = distinct_phrases(word, counted, size, len(spelt))
-            yield size, [b" ".join(words[i : i + size]) for i in counted[place].tolist()], counts
+            first_words = counted[place]
+            parts = [spelt.take(pa.array(word[first_words + i])) for i in range(size)]
+            yield size, pc.binary_join_element_wise(*parts, b" "), counts
         since = reached[h & mask]
 
 
@@ -165,7 +164,7 @@ def count_step(reached: Broadcast, step: int, settings: PhraseSettings):
         for lang, _, texts in chunks(batches):
             for size, phrases, counts in count_chunk(lang, texts, table, step, settings):
                 n = len(phrases)
-                columns = [pa.array([lang] * n, pa.string()), pa.array([size] * n, pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)]
+                columns = [pa.array([lang] * n, pa.string()), pa.array([size] * n, pa.int32()), phrases.cast(pa.string()), pa.array(counts)]
                 yield pa.record_batch(columns, ["lang", "size", "phrase", "n"])
 
     return count
