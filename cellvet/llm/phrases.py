@@ -125,7 +125,8 @@ def count_chunk(lang: str, texts: list[bytes], reached: np.ndarray, step: int, s
             first_words = counted[place]
             parts = [spelt.take(pa.array(word[first_words + i])) for i in range(size)]
             yield size, pc.binary_join_element_wise(*parts, b" "), counts
-        since = reached[h & mask]
+        # a shared entry may be older than the phrase, which joined only after its parts
+        since = np.maximum(reached[h & mask], start.astype(np.uint8))
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:

@@ -47,6 +47,14 @@ def test_phrases_match_brute_force(spark, shards, table_bits):
     assert len(got) > 20
 
 
+def test_phrases_that_share_table_entries_are_counted_whole(spark):
+    rng = random.Random(8)
+    docs = [("en", " ".join(f"w{4 * i + k}" for k in range(4)) + f" . {j}") for i in range(500) for j in range(rng.randrange(5, 9))]
+    rng.shuffle(docs)
+    got = mine_phrases(spark.createDataFrame(docs, "lang string, text string"), 600, settings=PhraseSettings(5, 5, 3, 15)).collect()
+    assert sorted(map(tuple, got)) == mine_by_hand(docs, 5, 5, 600)
+
+
 def test_phrases_of_odd_rows(spark, odd_docs):
     settings = PhraseSettings(least=3, shards=2)
     got = mine_phrases(odd_docs, 5, lang="source", settings=settings).collect()
