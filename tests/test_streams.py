@@ -9,8 +9,10 @@ from cellvet.operators.audit import audit_failures
 from cellvet.operators.summary import failure_counts
 from cellvet.plans.campaign import Campaign, Check
 from cellvet.sources.cells import CELL_SCHEMA, read_cells
+from cellvet.streaming.common import KEY_GROUPS
 from cellvet.streaming.current_audit import current_counts, start_current_audit
 from cellvet.streaming.history_ingest import ingested_history, start_history_ingest
+from cellvet.streaming.site_disagreements import current_disagreements, start_site_disagreements
 from cellvet.streaming.window_failures import start_window_failures, window_counts
 
 
@@ -94,3 +96,21 @@ def test_window_drops_cells_later_than_the_delay(spark, scratch_dir):
     run(start_window_failures(spark, stage + "/*/*", SITE_RULES, out, ck))
     got = sorted((r.window_start.day, r.n_cells, r.n_failed) for r in window_counts(spark, out).collect())
     assert got == [(16, 1, 1), (21, 1, 0)]
+
+
+def test_streams_keep_many_row_keys_in_one_state_entry(spark, scratch_dir):
+    # made-up cells of more row keys than there are groups; every third contact differs from its site
+    keys = spark.range(3 * KEY_GROUPS).selectExpr("cast(id as string) row_key", "if(id % 3 = 0, 'LYRA', 'ORION') system")
+    cells = lambda field, value: keys.selectExpr("row_key", "'d' family", f"'{field}' qualifier", f"cast({value} as binary) value", "5L ts")
+    sites, contacts, out = (os.path.join(scratch_dir, name) for name in ("sites", "contacts", "out"))
+    cells("tGerance", "'ORION'").coalesce(1).write.parquet(sites)
+    cells("tGerance", "system").union(cells("IdSite", "row_key")).coalesce(1).write.parquet(contacts)
+    audit = start_current_audit(spark, contacts, SITE_RULES, f"{out}/audit", f"{scratch_dir}/ck1")
+    run(audit)
+    live = start_site_disagreements(spark, contacts, sites, f"{out}/live", f"{scratch_dir}/ck2", placeholder="none")
+    run(live)
+    for query in (audit, live):
+        assert all(s["numRowsTotal"] <= KEY_GROUPS for p in query.recentProgress for s in p["stateOperators"])
+    n = 3 * KEY_GROUPS
+    assert {r.check_id: r.n_failed for r in current_counts(spark, f"{out}/audit").collect()} == {"1": n, "3": n, "4": n}
+    assert current_disagreements(spark, f"{out}/live").count() == KEY_GROUPS
