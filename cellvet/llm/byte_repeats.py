@@ -251,14 +251,14 @@ def repeated_spans(text: bytes, ats: np.ndarray, once: pa.ListScalar, length: in
 
 
 def cut_repeated_bytes(
-    docs: DataFrame, length: int = 200, batches: int = 2, row_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, length: int = 200, batches: int = 4, row_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``row_id, n_bytes, spans, rest`` for each row: what was cut from its UTF-8 bytes, and what is left.
 
     Every byte goes that lies in a string of ``length`` bytes which also starts anywhere else; strings
     never span two documents, and are judged on the input, not on what is left. Spans are disjoint and
     don't touch. Null texts are empty. Repeated rows are documents of their own, so long enough ones
-    are cut whole. The documents are indexed in ``batches`` steps.
+    are cut whole. The documents are indexed in ``batches`` steps; from the third on, levels of the index merge.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "byte-repeats")

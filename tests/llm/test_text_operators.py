@@ -1,5 +1,6 @@
 """Text operators against brute-force versions, on small made-up documents and on odd rows."""
 
+import glob
 import hashlib
 import math
 import random
@@ -53,6 +54,13 @@ def test_repeated_bytes_of_odd_rows(spark, odd_docs):
     assert byte_repeats.cut_repeated_bytes(odd_docs.where("false")).count() == 0
 
 
+def test_levels_of_the_byte_index_merge_by_default(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(byte_repeats, "scratch_path", lambda spark, name: f"{scratch_dir}/{name}")
+    assert byte_repeats.cut_repeated_bytes(frame(spark, made_up_texts(3)), 48).count() == len(made_up_texts(3))
+    batches = len(glob.glob(f"{scratch_dir}/*/suffixes/batch=*"))
+    assert len(glob.glob(f"{scratch_dir}/*/level-*")) > batches > 2
+
+
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(7)  # made-up lines, many of them short or blank
     short = ["\n".join(rng.choice(["}", "", "ab", " c d ", "12345", "one two", "a longer line", "é" * 9, "\t"]) for _ in range(12)) for _ in range(40)]
