@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellvet.operators.current import current_cells
+from cellvet.session import ensure_checkpoint_dir, scratch_path
 
 
 def combinations(fields: Column, repeats) -> Column:
@@ -31,28 +32,47 @@ def field_dependencies(cells: DataFrame, least_repeated: float = 0.1, most_excep
 
     The search goes by levels: a value that one row alone holds can neither repeat nor break anything, in a
     pair no more than by itself, so only repeated values are combined. Rows are counted by the fields they hold.
+    Repeated values are numbered first, and fields go by their place in the alphabet, so that combinations are
+    grouped by a few numbers.
     """
-    current = current_cells(cells).select("row_key", "field", "value")
-    shared = current.groupBy("field", "value").count().where("count > 1").select("field", "value", F.lit(True).alias("repeats"))
-    marked = current.join(shared, ["field", "value"], "left")
-    entry = F.struct("field", "value", F.coalesce("repeats", F.lit(False)).alias("repeats"))
-    rows = marked.groupBy("row_key").agg(F.array_sort(F.collect_list(entry)).alias("fields"))
+    spark = cells.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = scratch_path(spark, "dependencies")
+    current_cells(cells).select("row_key", "field", "value").write.parquet(f"{folder}/current")
+    current = spark.read.schema("row_key string, field string, value string").parquet(f"{folder}/current")
+    names = [r.field for r in current.select("field").distinct().orderBy("field").collect()]
+    place = F.array_position(F.lit(names) if names else F.array().cast("array<string>"), F.col("field")).cast("int")
+    current = current.select("row_key", place.alias("field"), "value")
+    # written before they are numbered, so that a task that runs again gives the same numbers
+    shared = current.groupBy("field", "value").count().where("count > 1").select("field", "value").checkpoint()
+    marked = current.join(shared.withColumn("code", F.monotonically_increasing_id()), ["field", "value"], "left")
+    rows = marked.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("field", "code"))).alias("fields"))
+    rows.select("fields").write.parquet(f"{folder}/rows")
+    rows = spark.read.schema("fields array<struct<field: int, code: long>>").parquet(f"{folder}/rows")
 
-    names = lambda d: F.transform(d, lambda a: a["field"])
+    # the fields of a combination: one or two that determine, and the dependent one
+    of = [F.col("c.d")[0]["field"].alias("a"), F.get("c.d", F.lit(1))["field"].alias("b"), F.col("c.x.field").alias("x")]
     held = F.transform("fields", lambda x: F.struct(x["field"].alias("field")))
     kinds = rows.groupBy(held.alias("fields")).count()
     sizes = kinds.select("count", F.explode(combinations(F.col("fields"), lambda x: F.lit(True))).alias("c"))
-    sizes = sizes.groupBy(names(F.col("c.d")).alias("determinant"), F.col("c.x.field").alias("dependent")).agg(F.sum("count").alias("n_rows"))
+    sizes = sizes.groupBy(*of).agg(F.sum("count").alias("n_rows"))
 
-    found = rows.select(F.explode(combinations(F.col("fields"), lambda x: x["repeats"])).alias("c")).select(
-        names(F.col("c.d")).alias("determinant"), F.transform("c.d", lambda a: a["value"]).alias("given"),
-        F.col("c.x.field").alias("dependent"), F.col("c.x.value").alias("value"),
+    found = rows.select(F.explode(combinations(F.col("fields"), lambda x: x["code"].isNotNull())).alias("c")).select(
+        *of, F.col("c.d")[0]["code"].alias("given"), F.get("c.d", F.lit(1))["code"].alias("given_too"), F.col("c.x.code").alias("value")
     )
-    values = found.groupBy("determinant", "dependent", "given", "value").count()
-    groups = values.groupBy("determinant", "dependent", "given").agg(F.sum("count").alias("size"), F.max("count").alias("most"))
-    broken = groups.where("size > 1").groupBy("determinant", "dependent").agg(
+    values = found.groupBy("a", "b", "x", "given", "given_too", "value").count()
+    # dependent values without a number are all different
+    most = F.max(F.when(F.col("value").isNull(), 1).otherwise(F.col("count")))
+    groups = values.groupBy("a", "b", "x", "given", "given_too").agg(F.sum("count").alias("size"), most.alias("most"))
+    broken = groups.where("size > 1").groupBy("a", "b", "x").agg(
         F.sum("size").alias("n_repeated"), F.sum(F.col("size") - F.col("most")).alias("n_exceptions")
     )
+    name = lambda c: F.element_at(F.lit(names) if names else F.array().cast("array<string>"), F.col(c))
+    named = lambda df: df.select(
+        F.when(F.col("b").isNull(), F.array(name("a"))).otherwise(F.array(name("a"), name("b"))).alias("determinant"),
+        name("x").alias("dependent"), *df.columns[3:],
+    )
+    sizes, broken = named(sizes), named(broken)
     counted = sizes.join(broken, ["determinant", "dependent"], "left").na.fill(0, ["n_repeated", "n_exceptions"])
     holds = (F.col("n_repeated") >= least_repeated * F.col("n_rows")) & (F.col("n_exceptions") <= most_exceptions * F.col("n_repeated"))
     judged = counted.withColumn("holds", holds)

@@ -13,6 +13,7 @@ import pytest
 from test_bruteforce import current_values, java_like
 
 from cellvet.jobs import audits, patterns
+from cellvet.operators import dependencies
 from cellvet.operators.dependencies import field_dependencies
 from cellvet.operators.levels import failure_levels, level_starts, monthly_sketches, shared_failing_rows
 from cellvet.plans.campaign import load_campaigns
@@ -88,6 +89,13 @@ def test_dependencies_match_brute_force(spark, sf_small):
     assert got == dependencies_by_hand(list(contacts(sf_small).values()))
 
 
+def test_dependencies_combine_numbers_instead_of_texts(spark, sf_small, monkeypatch, scratch_dir):
+    monkeypatch.setattr(dependencies, "scratch_path", lambda spark, name: f"{scratch_dir}/{name}")
+    assert patterns.contact_field_dependencies(spark, sf_small).count() > 0
+    rows = spark.read.parquet(f"{scratch_dir}/dependencies/rows")
+    assert rows.schema.simpleString() == "struct<fields:array<struct<field:int,code:bigint>>>"
+
+
 def test_planted_dependencies_are_found(spark):
     rng = random.Random(2)
     rows = []
