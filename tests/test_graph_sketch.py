@@ -1,8 +1,9 @@
 """Connected components against union-find, heavy hitters against exact shares."""
 
+import glob
 import random
 
-
+from cellvet.operators import components
 from cellvet.operators.components import component_sizes, connected_components
 from cellvet.operators.profile import heavy_hitters
 
@@ -48,6 +49,15 @@ def test_a_long_chain_is_one_component(spark):
         assert [r.component for r in got.select("component").distinct().collect()] == [0]
 
 
+def test_rounds_together_work_on_little_more_than_all_links(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(components, "scratch_path", lambda spark, name: f"{scratch_dir}/{name}")
+    chain = spark.range(1, 3000).selectExpr("id src", "id - 1 dst")
+    got = connected_components(spark.range(3000).selectExpr("id node", "id label"), chain)
+    assert got.where("component = 0").count() == 3000
+    links = [spark.read.parquet(path).count() for path in glob.glob(f"{scratch_dir}/components/links-*")]
+    assert max(links) == 2 * 2999 and sum(links) < 3 * max(links)
+
+
 def test_heavy_hitters_bounds(spark):
     rnd = random.Random(5)
     values = ["hot"] * 3000 + ["warm"] * 250 + ["edge"] * 160 + [f"v{rnd.randrange(5000)}" for _ in range(6590)]
