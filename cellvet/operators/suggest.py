@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from cellvet.functions.text import value_shape
 from cellvet.operators.profile import join_shape_counts, shape_counts
+from cellvet.session import scratch_path
 from cellvet.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -110,12 +111,23 @@ def anomaly_scores(current: DataFrame, by=("source",)) -> DataFrame:
     """Score every current value: ``-log2(shape share) + |length z-score|``; higher is stranger.
 
     Shape counts are joined back without a hot key (common shapes broadcast, bounded in number);
-    per-field length statistics are one row per field.
+    per-field length statistics are one row per field. A value is as long as its shape, so these come from
+    the shape counts. Values with their shapes are worked out once and written to the shared folder.
     """
-    shaped = current.select(*by, "row_key", "field", "value", value_shape("value").alias("shape"), F.length("value").alias("len"))
-    counts = shape_counts(shaped, by)
-    lengths = shaped.groupBy(*by, "field").agg(F.avg("len").alias("mean_len"), F.stddev_pop("len").alias("sd_len"))
-    scored = join_shape_counts(shaped, counts, by).join(lengths, [*by, "field"])
+    spark = current.sparkSession
+    folder = scratch_path(spark, "anomalies")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    shaped = store(current.select(*by, "row_key", "field", "value", value_shape("value").alias("shape")), "shapes")
+    counts = store(shape_counts(shaped, by), "counts")
+    sized = counts.where("shape is not null").groupBy(*by, "field", F.length("shape").alias("len")).agg(F.sum("n_shape").alias("n"))
+    means = sized.groupBy(*by, "field").agg((F.sum(F.col("n") * F.col("len")) / F.sum("n")).alias("mean_len"))
+    spread = F.sqrt(F.sum(F.col("n") * (F.col("len") - F.col("mean_len")) ** 2) / F.sum("n"))
+    lengths = sized.join(means, [*by, "field"]).groupBy(*by, "field", "mean_len").agg(spread.alias("sd_len"))
+    scored = join_shape_counts(shaped, counts, by).withColumn("len", F.length("shape")).join(F.broadcast(lengths), [*by, "field"])
     z = F.when(F.col("sd_len") > 0, F.abs(F.col("len") - F.col("mean_len")) / F.col("sd_len")).otherwise(F.lit(0.0))
     return scored.select(
         *by,

@@ -89,3 +89,13 @@ def test_link_integrity_rows(spark, scratch_dir):
         ("contact", "c3", "d:IdSite", "s7", "missing"),
         ("site", "s2", "l:Contact", "c9", "missing"),
     ]
+
+
+def test_anomaly_scores_work_out_current_values_once(spark):
+    from cellvet.operators.suggest import anomaly_scores
+
+    rows = [("s", f"r{i}", "d:Code", "A1" if i else "long one") for i in range(9)]
+    scores = anomaly_scores(spark.createDataFrame(rows, "source string, row_key string, field string, value string"))
+    assert scores.inputFiles() and all("/anomalies-" in path for path in scores.inputFiles())
+    best = scores.orderBy("score", ascending=False).first()
+    assert (best.row_key, round(best.length_z, 6)) == ("r0", 2.828427)
