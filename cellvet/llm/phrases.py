@@ -9,6 +9,9 @@ Tasks must know which phrases take part. They get a table of fixed size that say
 phrase reached the threshold. Entries never change once set. So phrases that share an entry may join too
 early, but still see each shard exactly once; what comes of them is a few more counts, never a wrong one.
 
+Most phrases are rare, so spelling them out would be most of the work. Until a phrase reaches the threshold it is
+counted by its hash alone, which can only overstate the count. Then it is spelt out and counted for one more cycle.
+
 Once all pairs of words are counted, longer phrases can only lie where frequent pairs overlap. Just these runs
 of words are written to the shared folder and scanned from then on.
 """
@@ -33,8 +36,6 @@ from cellvet.udf import ship_by_value
 ship_by_value(__name__)
 
 SEED = 42  # of Spark's xxhash64
-#: Stands for the end of a piece of text among its words; no UTF-8 text holds this byte.
-BREAK = b"\xff"
 #: A-Z become a-z, tabs spaces, and what ends a piece a line break.
 CHARS = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if chr(c) in ".,;:!?\n\v\f\r" else c for c in range(256))
 #: Bytes of text that a task counts at once.
@@ -42,7 +43,9 @@ CHUNK = 4 << 20
 #: Ids in a bitmap of Spark's bitmap functions.
 BITS = 32_768
 NEVER = 255
-COUNTS = "lang string, size int, phrase string, n long"
+#: Phrases are told apart by hash while they may be rare, else by how they are spelt.
+COUNTS = "key long, spelt struct<lang: string, size: int, phrase: string>, n long"
+SPELT = pa.struct([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string())])
 
 
 @dataclass(frozen=True)
@@ -56,18 +59,10 @@ class PhraseSettings:
 
 
 def turn(h: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """The hash of a phrase and one more word; see ``phrase_hash``."""
+    """The hash of a phrase and one more word."""
     return (h << np.uint64(13) | h >> np.uint64(51)) ^ x
 
 
-def phrase_hash(lang: str, phrase: str) -> Column:
-    """The same hash by built-in functions: words are turned in one by one."""
-    return F.aggregate(
-        F.transform(F.split(phrase, " "), lambda w: F.xxhash64(w)), F.xxhash64(lang),
-        lambda h, x: F.shiftleft(h, 13).bitwiseOR(F.shiftrightunsigned(h, 51)).bitwiseXOR(x),
-    )
-
-
 def distinct_phrases(word: np.ndarray, at: np.ndarray, size: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Of the phrases of ``size`` words at ``at``: the place of one of each kind, and how many there are."""
     key, bound = word[at], n_words
@@ -81,65 +76,90 @@ def distinct_phrases(word: np.ndarray, at: np.ndarray, size: int, n_words: int)
 
 def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The distinct words, and which of these each word of the texts is; 0 is the end of a piece."""
-    words = b"\n".join(texts).translate(CHARS).replace(b"\n", b" " + BREAK + b" ").split()
-    encoded = pa.array([BREAK, *words], pa.binary()).dictionary_encode()
+    text = b"\n".join([b"", *texts]).translate(CHARS)
+    chars = np.frombuffer(text, np.uint8)
+    solid, end = chars != 32, chars == 10
+    first = solid.copy()  # of a word, or the end of a piece
+    first[1:] &= ~solid[:-1] | end[:-1] | end[1:]
+    offsets = np.zeros(np.count_nonzero(first) + 1, np.int32)
+    np.cumsum(np.add.reduceat(solid, np.flatnonzero(first), dtype=np.int32), out=offsets[1:])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text.translate(None, b" "))]
+    encoded = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers).dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy()[1:].astype(np.int64)
 
 
-def word_hashes(spelt: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, spelt.to_numpy(zero_copy_only=False), repeat(SEED)), np.uint64, len(spelt))
+def hash_words(lang: str, spelt: pa.Array) -> tuple[np.uint64, np.ndarray]:
+    """What the hashes of a language's phrases start from, and the hash of each word."""
+    hashes = map(xxh64_intdigest, spelt.to_numpy(zero_copy_only=False), repeat(SEED))
+    return np.uint64(xxh64_intdigest(lang.encode(), SEED)), np.fromiter(hashes, np.uint64, len(spelt))
 
 
 def overlapping_pairs(lang: str, texts: list[bytes], reached: np.ndarray) -> bytes:
     """The runs of words in ``texts`` that consist of frequent pairs, one a line."""
     spelt, word = split_words(texts)
-    hashes = word_hashes(spelt)[word]
-    pair = turn(turn(np.uint64(xxh64_intdigest(lang.encode(), SEED)), hashes[:-1]), hashes[1:])
-    frequent = (word[:-1] > 0) & (word[1:] > 0) & (reached[pair & np.uint64(len(reached) - 1)] != NEVER)
-    kept = np.flatnonzero(np.append(frequent, False) | np.append(False, frequent))
+    first, hashes = hash_words(lang, spelt)
+    at = np.flatnonzero((word[:-1] > 0) & (word[1:] > 0))
+    pair = turn(turn(first, hashes[word[at]]), hashes[word[at + 1]])
+    at = at[reached[pair & np.uint64(len(reached) - 1)] != NEVER]
+    inside = np.zeros(len(word), bool)
+    inside[at] = inside[at + 1] = True
+    kept = np.flatnonzero(inside)
     ends = np.diff(kept, append=len(word) + 1) > 1
-    words = spelt.to_numpy(zero_copy_only=False)[word[kept]].tolist()
-    return b"".join([w + (b"\n" if end else b" ") for w, end in zip(words, ends.tolist(), strict=True)])
+    spaced = pa.concat_arrays([pc.binary_join_element_wise(spelt, end, b"") for end in (b" ", b"\n")])
+    words = spaced.take(pa.array(word[kept] + len(spelt) * ends))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(kept)], pa.int32()), words), b"")[0].as_py()
+
 
+def spelt_counts(lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    n = len(phrases)
+    names = pa.StructArray.from_arrays([pa.array([lang] * n, pa.string()), pa.array([size] * n, pa.int32()), phrases.cast(pa.string())], fields=list(SPELT))
+    return pa.record_batch([pa.nulls(n, pa.int64()), names, pa.array(counts)], ["key", "spelt", "n"])
 
-def count_chunk(lang: str, texts: list[bytes], reached: np.ndarray, step: int, settings: PhraseSettings) -> Iterator[tuple]:
-    """``size, phrases, counts`` of all phrases in ``texts`` that take part in this step."""
+
+def count_chunk(lang: str, texts: list[bytes], reached: np.ndarray, step: int, settings: PhraseSettings) -> Iterator[pa.RecordBatch]:
+    """Counts of all phrases in ``texts`` that take part in this step."""
     spelt, word = split_words(texts)
-    if step < settings.shards:
-        counts = np.bincount(word, minlength=len(spelt))
-        yield 1, spelt[1:], counts[1:]
-        yield 0, pa.array([b""]), counts[1:].sum(keepdims=True)
-    hashes = word_hashes(spelt)[word]
-    mask, first = np.uint64(len(reached) - 1), np.uint64(xxh64_intdigest(lang.encode(), SEED))
+    first, hashes = hash_words(lang, spelt)
     at = np.flatnonzero(word)  # where phrases of the present size start
-    h = turn(first, hashes[at])
-    since = reached[h & mask]
-    for size in range(2, settings.longest + 1):
-        # both the phrase from here and the one from the next word on must have reached the threshold
-        left = np.flatnonzero((np.diff(at) == 1) & (since[:-1] != NEVER) & (since[1:] != NEVER))
-        start = np.maximum(since[left], since[left + 1]).astype(np.int64)
-        at, h = at[left], turn(h[left], hashes[at[left] + size - 1])
-        counted = at[start + settings.shards >= step]  # the others have seen every shard
+    if step < settings.shards:
+        yield spelt_counts(lang, 0, pa.array([b""]), np.array([len(at)]))
+    h = turn(first, hashes[word[at]])
+    start = np.full(len(at), -1, np.int16)  # the step after which they joined
+    for size in range(1, settings.longest + 1):
+        if size > 1:
+            # both the phrase from here and the one from the next word on must have reached the threshold
+            left = np.flatnonzero((np.diff(at) == 1) & (since[:-1] != NEVER) & (since[1:] != NEVER))
+            start = np.maximum(since[left], since[left + 1])
+            at, h = at[left], turn(h[left], hashes[word[at[left] + size - 1]])
+        since = start  # the longest are spelt at once, as no others depend on them
+        if size < settings.longest:
+            # a shared entry may be older than the phrase, which joined only after its parts
+            since = np.maximum(reached[h & np.uint64(len(reached) - 1)], start)
+            # those that joined longer ago have seen every shard
+            keys, counts = np.unique(h[(since == NEVER) & (start + settings.shards >= step)], return_counts=True)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.nulls(len(keys), SPELT), pa.array(counts)], ["key", "spelt", "n"])
+        counted = at[(since != NEVER) & (since + settings.shards >= step)]
         if len(counted):
             place, counts = distinct_phrases(word, counted, size, len(spelt))
-            first_words = counted[place]
-            parts = [spelt.take(pa.array(word[first_words + i])) for i in range(size)]
-            yield size, pc.binary_join_element_wise(*parts, b" "), counts
-        # a shared entry may be older than the phrase, which joined only after its parts
-        since = np.maximum(reached[h & mask], start.astype(np.uint8))
+            parts = [spelt.take(pa.array(word[counted[place] + i])) for i in range(size)]
+            yield spelt_counts(lang, size, pc.binary_join_element_wise(*parts, b" "), counts)
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:
-    """Texts (``lang, shard, body``) of one language and shard, about ``CHUNK`` bytes at once."""
+    """Texts (``lang, shard, body``) of one language and shard, about ``CHUNK`` bytes at once; at most twice that is held."""
     held: dict[tuple[str, int], list[bytes]] = {}
     sizes: dict[tuple[str, int], int] = {}
+    total = 0
     for batch in batches:
-        for *key, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for row in zip(*batch.columns, strict=True):  # not all texts of a batch at once, which may be large
+            *key, body = (value.as_py() for value in row)
             key = tuple(key)
             held.setdefault(key, []).append(body)
             sizes[key] = sizes.get(key, 0) + len(body)
-            if sizes[key] >= CHUNK:
-                sizes.pop(key)
+            total += len(body)
+            if sizes[key] >= CHUNK or total >= 2 * CHUNK:
+                key = max(sizes, key=sizes.get)
+                total -= sizes.pop(key)
                 yield *key, held.pop(key)
     for key, texts in held.items():
         yield *key, texts
@@ -163,25 +183,24 @@ def count_step(reached: Broadcast, step: int, settings: PhraseSettings):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(reached.value, np.uint8)
         for lang, _, texts in chunks(batches):
-            for size, phrases, counts in count_chunk(lang, texts, table, step, settings):
-                n = len(phrases)
-                columns = [pa.array([lang] * n, pa.string()), pa.array([size] * n, pa.int32()), phrases.cast(pa.string()), pa.array(counts)]
-                yield pa.record_batch(columns, ["lang", "size", "phrase", "n"])
+            yield from count_chunk(lang, texts, table, step, settings)
 
     return count
 
 
-def mark_reached(table: np.ndarray, counts: DataFrame, step: int) -> bool:
-    """Enter phrases that reached the threshold at ``step``; whether there were any."""
-    own = phrase_hash("lang", "phrase").bitwiseAND(len(table) - 1)
-    bitmaps = counts.select(own.alias("slot")).groupBy(F.shiftright("slot", 15).alias("block")).agg(
+def mark_reached(table: np.ndarray, keys: DataFrame, step: int) -> bool:
+    """Enter phrases that reached the threshold at ``step``; whether that changed the table."""
+    slots = keys.select(F.col("key").bitwiseAND(len(table) - 1).alias("slot"))
+    bitmaps = slots.groupBy(F.shiftright("slot", 15).alias("block")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(BITS - 1)).alias("bits")
     ).collect()  # at most one bit per entry of the table
+    changed = False
     for block, bits in bitmaps:
-        new = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool)
         part = table[block * BITS : (block + 1) * BITS]
-        part[new & (part == NEVER)] = step
-    return bool(bitmaps)
+        new = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool) & (part == NEVER)
+        part[new] = step
+        changed |= bool(new.any())
+    return changed
 
 
 def frequent_phrases(docs: DataFrame, lang: str, text: str, settings: PhraseSettings) -> DataFrame:
@@ -192,26 +211,29 @@ def frequent_phrases(docs: DataFrame, lang: str, text: str, settings: PhraseSett
     shard = F.pmod(F.xxhash64(body), F.lit(settings.shards)).cast("int")
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), shard.alias("shard"), body.alias("body"))
     table = np.full(1 << settings.table_bits, NEVER, np.uint8)
-    known, last, step = None, 0, 0
+    rare, last, step = None, 0, 0
     while step < settings.shards or step <= last + settings.shards:
         reached = spark.sparkContext.broadcast(table.tobytes())
         if step == 2 * settings.shards:  # all pairs of words are counted
             texts.mapInArrow(keep_runs(reached), texts.schema).write.parquet(f"{folder}/runs")
             texts = spark.read.schema(texts.schema).parquet(f"{folder}/runs")
         found = texts.where(F.col("shard") == step % settings.shards).mapInArrow(count_step(reached, step, settings), COUNTS)
-        found = found.withColumns({"born": F.lit(step), "reached": F.lit(None).cast("int")})
-        both = found if known is None else known.unionByName(found)
-        total = both.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), F.min("born").alias("born"), F.min("reached").alias("reached"))
-        enough = F.col("n") >= settings.least
+        found = found.withColumn("born", F.lit(step))
+        both = found if rare is None else rare.unionByName(found)
+        total = both.groupBy("key", "spelt").agg(F.sum("n").alias("n"), F.min("born").alias("born"))
         # rare phrases go once they have seen every shard
-        total = total.where(enough | (F.col("size") == 0) | (F.col("born") + settings.shards - 1 > step))
-        total.withColumn("reached", F.when(enough, F.coalesce("reached", F.lit(step)))).write.parquet(f"{folder}/{step}")
+        spelt, enough = F.col("spelt").isNotNull(), F.col("n") >= settings.least
+        total.where(spelt | enough | (F.col("born") + settings.shards - 1 > step)).write.parquet(f"{folder}/{step}")
         reached.destroy()
-        known = spark.read.parquet(f"{folder}/{step}")
-        if mark_reached(table, known.where(F.col("size").between(1, settings.longest - 1) & (F.col("reached") == step)), step):
+        counted = spark.read.parquet(f"{folder}/{step}")
+        rare = counted.where(~spelt & ~enough)
+        if mark_reached(table, counted.where(~spelt & enough), step):
             last = step
         step += 1
-    return known.where((F.col("n") >= settings.least) | (F.col("size") == 0)).select("lang", "size", "phrase", "n")
+    steps = spark.read.parquet(*[f"{folder}/{i}" for i in range(step)]).where(spelt)
+    total = steps.groupBy("spelt").agg(F.sum("n").alias("n")).select("spelt.*", "n")
+    total.where(enough | (F.col("size") == 0)).write.parquet(f"{folder}/frequent")
+    return spark.read.parquet(f"{folder}/frequent")
 
 
 def score_phrases(frequent: DataFrame) -> DataFrame:

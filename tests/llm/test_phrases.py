@@ -3,9 +3,10 @@ import re
 from collections import Counter
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pytest
 
-from cellvet.llm.phrases import PhraseSettings, mine_phrases
+from cellvet.llm.phrases import NEVER, PhraseSettings, count_chunk, hash_words, mine_phrases, split_words, turn
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -55,6 +56,18 @@ def test_phrases_that_share_table_entries_are_counted_whole(spark):
     assert sorted(map(tuple, got)) == mine_by_hand(docs, 5, 5, 600)
 
 
+def test_only_phrases_that_reached_the_threshold_are_spelt():
+    texts, table = [b"New York is new, rare words"] * 3, np.full(1 << 15, NEVER, np.uint8)
+    rows = lambda step: [r for batch in count_chunk("en", texts, table, step, PhraseSettings()) for r in batch.to_pylist()]
+    assert [r["spelt"] for r in rows(0) if r["spelt"]] == [{"lang": "en", "size": 0, "phrase": ""}]
+    assert sorted(r["n"] for r in rows(0) if r["key"] is not None) == [3, 3, 3, 3, 6]
+    spelt, _ = split_words([b"new york"])
+    first, hashes = hash_words("en", spelt)
+    table[turn(first, hashes[1:]) & np.uint64(len(table) - 1)] = 0
+    assert {(r["spelt"]["phrase"], r["n"]) for r in rows(1) if r["spelt"]} == {("", 18), ("new", 6), ("york", 3)}
+    assert sorted(r["n"] for r in rows(1) if r["key"] is not None) == [3, 3, 3, 3]  # three rare words and "new york"
+
+
 def test_phrases_of_odd_rows(spark, odd_docs):
     settings = PhraseSettings(least=3, shards=2)
     got = mine_phrases(odd_docs, 5, lang="source", settings=settings).collect()
