@@ -2,26 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellvet.operators.current import current_cells
 from cellvet.session import ensure_checkpoint_dir, scratch_path
 
 
-def combinations(fields: Column, repeats) -> Column:
+#: Sets of values that a task counts; bounds what it holds in memory, however many fields the rows have.
+SETS_PER_TASK = 1_000_000
+
+
+def combinations(fields: Column) -> Column:
     """All determinants (one or two of ``fields``) with each further field as ``determinant, dependent``.
 
-    ``fields`` is an array of structs with ``field``, in order. Only those for which ``repeats`` holds are used as
-    determinants.
+    ``fields`` is an array of structs with ``field``, in order.
     """
-    able = F.filter(fields, repeats)
-    single = F.transform(able, lambda a: F.array(a))
-    pair = F.flatten(F.transform(able, lambda a: F.transform(F.filter(able, lambda b: b["field"] > a["field"]), lambda b: F.array(a, b))))
+    single = F.transform(fields, lambda a: F.array(a))
+    pair = F.flatten(F.transform(fields, lambda a: F.transform(F.filter(fields, lambda b: b["field"] > a["field"]), lambda b: F.array(a, b))))
     further = lambda d: F.filter(fields, lambda x: ~F.exists(d, lambda a: a["field"] == x["field"]))
     return F.flatten(F.transform(F.concat(single, pair), lambda d: F.transform(further(d), lambda x: F.struct(d.alias("d"), x.alias("x")))))
 
 
+def value_sets(rows: DataFrame) -> DataFrame:
+    """``a, b, c, n``: how many rows hold two values, or three, together; for two, ``c`` is null.
+
+    ``rows`` has ``values``, an array of numbers, negative for values that no other row has. At most one value
+    of a set is of these. A row makes many sets, so rows are dealt out by the number of sets and not by their bytes.
+    """
+    size = F.size("values").cast("long")
+    total = rows.agg(F.sum((size - 1) * size * (size + 1))).first()[0] or 0
+    after = lambda array, place: F.slice(array, F.col(place) + 2, F.size(array))
+    one = rows.repartition(total // 6 // SETS_PER_TASK + 1).select("values", F.posexplode("values").alias("i", "a"))
+    two = one.select("a", after("values", "i").alias("rest")).select("a", "rest", F.posexplode("rest").alias("j", "b"))
+    none = F.array(F.lit(None).cast("long"))
+    three = two.where("a >= 0 or b >= 0").select("a", "b", F.explode(F.concat(none, after("rest", "j"))).alias("c"))
+    return three.where("c is null or c >= 0 or (a >= 0 and b >= 0)").groupBy("a", "b", "c").agg(F.count("*").alias("n"))
+
+
 def field_dependencies(cells: DataFrame, least_repeated: float = 0.1, most_exceptions: float = 0.01) -> DataFrame:
     """How well fields determine others: ``determinant, dependent, n_rows, n_repeated, n_exceptions, holds, minimal``.
 
@@ -32,8 +50,9 @@ def field_dependencies(cells: DataFrame, least_repeated: float = 0.1, most_excep
 
     The search goes by levels: a value that one row alone holds can neither repeat nor break anything, in a
     pair no more than by itself, so only repeated values are combined. Rows are counted by the fields they hold.
-    Repeated values are numbered first, and fields go by their place in the alphabet, so that combinations are
-    grouped by a few numbers.
+    Repeated values are numbered first, so that combinations are grouped by a few numbers. A number also tells the
+    field: divided by the number of fields, it leaves the field's place in the alphabet. Values that occur together
+    are counted once, whichever of them is the dependent one.
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
@@ -45,7 +64,8 @@ def field_dependencies(cells: DataFrame, least_repeated: float = 0.1, most_excep
     current = current.select("row_key", place.alias("field"), "value")
     # written before they are numbered, so that a task that runs again gives the same numbers
     shared = current.groupBy("field", "value").count().where("count > 1").select("field", "value").checkpoint()
-    marked = current.join(shared.withColumn("code", F.monotonically_increasing_id()), ["field", "value"], "left")
+    numbered = shared.withColumn("code", F.monotonically_increasing_id() * len(names) + F.col("field") - 1)
+    marked = current.join(numbered, ["field", "value"], "left")
     rows = marked.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("field", "code"))).alias("fields"))
     rows.select("fields").write.parquet(f"{folder}/rows")
     rows = spark.read.schema("fields array<struct<field: int, code: long>>").parquet(f"{folder}/rows")
@@ -54,17 +74,21 @@ def field_dependencies(cells: DataFrame, least_repeated: float = 0.1, most_excep
     of = [F.col("c.d")[0]["field"].alias("a"), F.get("c.d", F.lit(1))["field"].alias("b"), F.col("c.x.field").alias("x")]
     held = F.transform("fields", lambda x: F.struct(x["field"].alias("field")))
     kinds = rows.groupBy(held.alias("fields")).count()
-    sizes = kinds.select("count", F.explode(combinations(F.col("fields"), lambda x: F.lit(True))).alias("c"))
+    sizes = kinds.select("count", F.explode(combinations(F.col("fields"))).alias("c"))
     sizes = sizes.groupBy(*of).agg(F.sum("count").alias("n_rows"))
 
-    found = rows.select(F.explode(combinations(F.col("fields"), lambda x: x["code"].isNotNull())).alias("c")).select(
-        *of, F.col("c.d")[0]["code"].alias("given"), F.get("c.d", F.lit(1))["code"].alias("given_too"), F.col("c.x.code").alias("value")
-    )
-    values = found.groupBy("a", "b", "x", "given", "given_too", "value").count()
+    # a value without a number stands as its field below zero
+    sets = value_sets(rows.select(F.transform("fields", lambda x: F.coalesce(x["code"], -x["field"])).alias("values")))
+    field = lambda value: F.when(F.col(value) < 0, -F.col(value)).otherwise(F.col(value) % len(names) + 1).cast("int")
+    # each value of a set in turn is the dependent one, and the others determine it
+    turn = lambda i, j, k: F.struct(F.col(i).alias("given"), F.col(j).alias("given_too"), F.col(k).alias("value"))
+    turns = F.array(turn("a", "b", "c"), turn("a", "c", "b"), turn("b", "c", "a"))
+    found = sets.select(F.explode(turns).alias("turn"), "n").select("turn.*", "n")
+    found = found.where("value is not null and given >= 0 and (given_too is null or given_too >= 0)")
     # dependent values without a number are all different
-    most = F.max(F.when(F.col("value").isNull(), 1).otherwise(F.col("count")))
-    groups = values.groupBy("a", "b", "x", "given", "given_too").agg(F.sum("count").alias("size"), most.alias("most"))
-    broken = groups.where("size > 1").groupBy("a", "b", "x").agg(
+    most = F.max(F.when(F.col("value") < 0, 1).otherwise(F.col("n")))
+    groups = found.groupBy("given", "given_too", field("value").alias("x")).agg(F.sum("n").alias("size"), most.alias("most"))
+    broken = groups.where("size > 1").groupBy(field("given").alias("a"), field("given_too").alias("b"), "x").agg(
         F.sum("size").alias("n_repeated"), F.sum(F.col("size") - F.col("most")).alias("n_exceptions")
     )
     name = lambda c: F.element_at(F.lit(names) if names else F.array().cast("array<string>"), F.col(c))
@@ -75,12 +99,8 @@ def field_dependencies(cells: DataFrame, least_repeated: float = 0.1, most_excep
     sizes, broken = named(sizes), named(broken)
     counted = sizes.join(broken, ["determinant", "dependent"], "left").na.fill(0, ["n_repeated", "n_exceptions"])
     holds = (F.col("n_repeated") >= least_repeated * F.col("n_rows")) & (F.col("n_exceptions") <= most_exceptions * F.col("n_repeated"))
-    judged = counted.withColumn("holds", holds)
     # few rows from here on: one per combination of fields
-    alone = judged.where((F.size("determinant") == 1) & F.col("holds")).groupBy(F.col("dependent").alias("target")).agg(
-        F.collect_set(F.col("determinant")[0]).alias("enough")
-    )
-    smaller = F.coalesce(F.arrays_overlap("determinant", "enough"), F.lit(False)) & (F.size("determinant") == 2)
-    return judged.join(alone, judged["dependent"] == alone["target"], "left").select(
-        *counted.columns, "holds", (F.col("holds") & ~smaller).alias("minimal")
-    )
+    alone = F.when((F.size("determinant") == 1) & F.col("holds"), F.col("determinant")[0])
+    enough = F.collect_set(alone).over(Window.partitionBy("dependent"))
+    smaller = (F.size("determinant") == 2) & F.arrays_overlap("determinant", enough)
+    return counted.withColumn("holds", holds).withColumn("minimal", F.col("holds") & ~smaller)

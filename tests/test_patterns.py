@@ -111,6 +111,30 @@ def test_planted_dependencies_are_found(spark):
     assert got[("d:street", "d:town"), "d:code"][-1] and not got[("d:street", "d:town"), "d:region"][-1]
 
 
+def test_dependencies_of_odd_rows(spark):
+    cells = [(k, "d", f, v.encode(), 1) for k in "abc" for f, v in [("x", "1"), ("y", ""), ("z", k)]] * 2
+    cells += [("e", "d", "x", None, 1), ("e", "d", "y", b"", 1), ("f", "d", "x", None, 1), ("f", "d", "y", b"2", 1)]
+    cells += [(None, "d", "x", b"1", 1), (None, "d", "y", b"2", 1), ("g", None, "x", b"1", 1), ("g", "d", "y", b"", 1)]
+    frame = spark.createDataFrame(cells, "row_key string, family string, qualifier string, value binary, ts long")
+    got = {(tuple(r[0]), r[1]): tuple(r[2:]) for r in field_dependencies(frame).collect()}
+    full = [{"d:x": "1", "d:y": "", "d:z": k} for k in "abc"]
+    # null values are all different, and cells without a row key make one row
+    rest = [{"d:x": "null 1", "d:y": ""}, {"d:x": "null 2", "d:y": "2"}, {"d:x": "1", "d:y": "2"}, {"d:y": ""}]
+    assert got == dependencies_by_hand(full + rest)
+    assert field_dependencies(frame.where("false")).count() == 0
+
+
+def test_rows_are_dealt_out_by_the_sets_they_make(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "SETS_PER_TASK", 100)
+    rows = spark.range(60).selectExpr("cast(array(-1, 4, id % 2 + 5, -4) as array<long>) as values")
+    sets = dependencies.value_sets(rows)
+    assert "RoundRobinPartitioning(7)" in sets._jdf.queryExecution().toString()  # 60 rows of 10 sets
+    want = {(-1, 4, None): 60, (4, -4, None): 60}
+    for v in (5, 6):
+        want |= {(-1, v, None): 30, (4, v, None): 30, (v, -4, None): 30, (-1, 4, v): 30, (4, v, -4): 30}
+    assert {tuple(r[:3]): r.n for r in sets.collect()} == want
+
+
 def cheapest_split(counts):
     """All splits of a short series: least cost, then fewest levels, then earliest changes."""
     x, n, found = [math.log(1 + c) for c in counts], len(counts), []
