@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellvet.functions.text import field_name
 from cellvet.operators import history as H
 from cellvet.operators.current import row_values
 from cellvet.operators.sinks import VersionedTable
@@ -61,10 +62,11 @@ def merge_result_history(spark: SparkSession, root: str, result_cells: DataFrame
 
 def _fingerprints(cells: DataFrame) -> DataFrame:
     """Per row: distinct cells and an order-free hash of them (exact repeats change nothing)."""
-    h = F.xxhash64("family", "qualifier", "value", "ts")
-    return cells.groupBy("row_key").agg(
-        F.count_distinct(h).alias("n_cells"),
-        F.sum_distinct(h.cast("decimal(38,0)")).alias("fp"),
+    h = F.xxhash64("family", "qualifier", "value", "ts").alias("h")
+    distinct = cells.groupBy("row_key", h).agg(F.max("ts").alias("ts"))
+    return distinct.groupBy("row_key").agg(
+        F.count("*").alias("n_cells"),
+        F.sum(F.col("h").cast("decimal(38,0)")).alias("fp"),
         F.max("ts").alias("changed_ms"),
     )
 
@@ -74,26 +76,28 @@ def upsert_verdicts(spark: SparkSession, root: str, cells: DataFrame, campaign:
 
     Rows whose cells changed since the last merge (a new version, a late cell with an old
     ``ts``, any new cell) are found by comparing per-row fingerprints; only those rows are
-    re-checked, and their verdicts replace the old ones.
+    re-checked, and their verdicts replace the old ones. The new fingerprints are saved first and
+    read back, so that they are worked out once.
     """
     state = VersionedTable(spark, f"{root}/rows")
     target = VersionedTable(spark, f"{root}/verdicts")
-    fps = _fingerprints(cells)
     old_state = state.read()
     old_target = target.read()
-    if old_state is None or old_target is None or target.latest_version() != state.latest_version():
-        changed = fps.select("row_key")
-        keep = None
-    else:
-        changed = fps.join(old_state, ["row_key", "n_cells", "fp"], "left_anti").select("row_key")
+    last, last_target = state.latest_version() or 0, target.latest_version() or 0
+    # above both, so that equal numbers always mean that a merge wrote both tables
+    version = max(last, last_target) + 1
+    state.write_version(_fingerprints(cells), version)
+    changed = state.read(version)
+    keep = None
+    if old_state is not None and old_target is not None and last == last_target:
+        changed = changed.join(old_state, ["row_key", "n_cells", "fp"], "left_anti")
         keep = old_target.join(changed, "row_key", "left_anti")
-    todo = cells.join(changed, "row_key", "left_semi")
-    rv = row_values(todo, fields_of(campaign.checks), with_changed_ms=True)
-    fresh = verdicts(rv.df, campaign.checks, rv.value_of, keep=["changed_ms"]).select(
+    fields = fields_of(campaign.checks)
+    # rows without any of these fields are among the changed ones, so other cells needn't be read for them
+    rv = row_values(cells.where(field_name().isin(fields)), fields)
+    rows = changed.where("row_key is not null").select("row_key", "changed_ms").join(rv.df, "row_key", "left")
+    fresh = verdicts(rows, campaign.checks, rv.value_of, keep=["changed_ms"]).select(
         "row_key", "field", "check_id", "passed", "changed_ms"
     )
-    table = fresh if keep is None else keep.unionByName(fresh)
-    version = (state.latest_version() or 0) + 1
-    target.write_version(table, version)
-    state.write_version(fps, version)
+    target.write_version(fresh if keep is None else keep.unionByName(fresh), version)
     return target.read(version)

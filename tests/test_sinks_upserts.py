@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cellvet.operators.sinks import VersionedTable, read_failures, read_results, save_failures, save_results
-from cellvet.operators.upserts import merge_result_history, upsert_verdicts
+from cellvet.operators.upserts import _fingerprints, merge_result_history, upsert_verdicts
 from cellvet.plans.campaign import Campaign, Check
 from cellvet.sources.cells import CELL_SCHEMA
 
@@ -87,3 +87,26 @@ def test_verdict_upsert_matches_full_evaluation(spark, scratch_dir):
     assert len(got) == 6
     again = {(r.row_key, r.check_id): (r.passed, r.changed_ms) for r in upsert_verdicts(spark, root, cells, camp).collect()}
     assert again == got
+
+
+def test_verdict_upsert_of_odd_rows_and_after_a_stop(spark, scratch_dir):
+    camp = Campaign("c", "HBase", "t", (Check("d:n", "1", "regex", "[0-9]+"),))
+    first = [("a", "n", "12", 10), ("a", "n", "12", 10), ("b", "other", "x", 20), (None, "n", "5", 10), ("e", "n", "7", 5)]
+    later = [("a", "other", "y", 30), ("b", "n", "5", 7), ("e", "n", "7", 5)]
+    merge = lambda rows: sorted(map(tuple, upsert_verdicts(spark, scratch_dir, cells_of(spark, rows), camp).collect()))
+    assert merge(first) == [("a", "d:n", "1", True, 10), ("b", "d:n", "1", False, 20), ("e", "d:n", "1", True, 5)]
+    want = [("a", "d:n", "1", True, 30), ("b", "d:n", "1", True, 20), ("e", "d:n", "1", True, 5)]
+    assert merge(first + later) == want
+    for name in ("rows", "verdicts"):  # made up: what a merge leaves that stopped between its two tables
+        table = VersionedTable(spark, os.path.join(scratch_dir, name))
+        table.commit(table.read().limit(0))
+        assert merge(first + later) == want
+
+
+def test_fingerprints_take_each_cell_once(spark):
+    cells = cells_of(spark, [("a", "n", "12", 10), ("a", "n", "12", 10), ("a", "n", "12", 11), ("b", "n", "", 1)])
+    prints = _fingerprints(cells)
+    assert {r.row_key: (r.n_cells, r.changed_ms) for r in prints.collect()} == {"a": (2, 11), "b": (1, 1)}
+    want = cells.distinct().groupBy("row_key").agg(F.sum(F.xxhash64("family", "qualifier", "value", "ts").cast("decimal(38,0)")))
+    assert sorted(map(tuple, prints.select("row_key", "fp").collect())) == sorted(map(tuple, want.collect()))
+    assert "Expand" not in prints._jdf.queryExecution().toString()  # which would shuffle each cell twice
